@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import keys, urls
-from starloom.operators.joins import DEFAULT_POLICY, JoinPolicy, anti_join
+from starloom.operators.joins import DEFAULT_POLICY, JoinPolicy, anti_join, small_enough
 from starloom.sources.tables import Warehouse
 
 
@@ -98,53 +98,100 @@ def new_rows(
     events: DataFrame,
     existing: DataFrame,
     policy: JoinPolicy = DEFAULT_POLICY,
-    existing_rows: int | None = None,
+    existing_bytes: int | None = None,
 ) -> DataFrame:
     """Rows to append to dimension ``name``: unseen natural keys with new keys."""
     spec = SPECS[name]
     seen = observed_keys(name, events)
-    if existing_rows is None:
-        existing_rows = existing.count()
-    unseen = anti_join(seen, existing, list(spec.natural), policy, existing_rows=existing_rows)
+    unseen = anti_join(seen, existing, list(spec.natural), policy, existing_bytes=existing_bytes)
     return unseen.select(surrogate_key(spec).alias(spec.key), *[c for c in spec.columns if c != spec.key])
 
 
-def key_collisions(
-    rows: DataFrame, existing: DataFrame, key: str, rows_count: int, policy: JoinPolicy = DEFAULT_POLICY
+def key_check(
+    rows: DataFrame,
+    existing: DataFrame,
+    key: str,
+    policy: JoinPolicy = DEFAULT_POLICY,
+    existing_bytes: int | None = None,
 ) -> DataFrame:
-    """Keys of ``rows`` that repeat among themselves or already exist."""
-    repeated = rows.groupBy(key).count().filter(F.col("count") > 1).select(key)
-    new_keys = rows.select(key)
-    if rows_count <= policy.max_broadcast_rows:
-        new_keys = F.broadcast(new_keys)
-    taken = existing.select(key).join(new_keys, key, "left_semi")
-    return repeated.unionByName(taken)
+    """One row: new rows, their distinct keys, and new keys already stored.
 
+    A small stored table is broadcast against the new keys; a large one is
+    semi-joined to them and adaptive execution picks the strategy from the
+    measured size of the new keys.
+    """
+    new_keys = rows.select(F.col(key).cast("long").alias("key"))
+    stored = existing.select(F.col(key).cast("long").alias("key"))
+    if small_enough(stored, policy, stored_bytes=existing_bytes):
+        taken = new_keys.join(F.broadcast(stored), "key", "left_semi")
+    else:
+        taken = stored.join(new_keys, "key", "left_semi")
+    tagged = new_keys.withColumn("_stored", F.lit(False)).unionByName(taken.withColumn("_stored", F.lit(True)))
+    return tagged.agg(
+        F.count_if(~F.col("_stored")).alias("added"),
+        F.count_distinct(F.when(~F.col("_stored"), F.col("key"))).alias("distinct_keys"),
+        F.count_if(F.col("_stored")).alias("taken"),
+    )
 
-def append_new(
+
+class KeyCollision(RuntimeError):
+    pass
+
+
+def append_new_rows(
     wh: Warehouse,
-    name: str,
     events: DataFrame,
+    names: list[str] | None = None,
     policy: JoinPolicy = DEFAULT_POLICY,
-) -> tuple[DataFrame, int, int]:
-    """Append unseen natural keys of ``events`` to ``name``.
-
-    Returns (appended rows, rows before, rows added). Raises before writing if
-    a new key would collide with another key of the dimension.
+    count_before: bool = False,
+) -> tuple[dict[str, DataFrame], dict[str, int | None], dict[str, int]]:
+    """Append unseen natural keys of ``events`` to each dimension in ``names``.
+
+    One job counts the new rows of every dimension and checks their keys
+    (a collision raises before anything is written); then only dimensions
+    with new rows are written, one append each. Returns (appended rows,
+    rows before or None, rows added) per dimension.
     """
-    spec = SPECS[name]
-    existing = wh.read(name)
-    before = existing.count()
-    rows = new_rows(name, events, existing, policy, existing_rows=before).persist(StorageLevel.MEMORY_AND_DISK)
+    names = list(names or SPECS)
+    spark = wh.spark
+    existing = {n: wh.read(n) for n in names}
+    sizes = {n: wh.bytes(n) for n in names}
+    before = {n: (existing[n].count() if count_before else None) for n in names}
+    rows = {
+        n: new_rows(n, events, existing[n], policy, existing_bytes=sizes[n]).persist(StorageLevel.MEMORY_AND_DISK)
+        for n in names
+    }
     try:
-        added = rows.count()
-        if added and spec.name != "dim_date" and not key_collisions(rows, existing, spec.key, added, policy).isEmpty():
-            raise RuntimeError(f"surrogate key collision in {name}; refusing to store it")
-        if added:
-            appended = wh.append(name, rows, label="dim")
-        else:
-            appended = wh.spark.createDataFrame([], wh.schema(name))
+        checks = [
+            key_check(rows[n], existing[n], SPECS[n].key, policy, sizes[n]).select(F.lit(n).alias("dimension"), "*")
+            for n in names
+        ]
+        report = checks[0]
+        for c in checks[1:]:
+            report = report.unionByName(c)
+        added = {}
+        for r in report.collect():
+            n = r["dimension"]
+            added[n] = r["added"]
+            if n != "dim_date" and (r["distinct_keys"] != r["added"] or r["taken"]):
+                raise KeyCollision(f"surrogate key collision in {n}; refusing to store it")
+        appended = {
+            n: wh.append(n, rows[n], label="dim") if added[n] else spark.createDataFrame([], wh.schema(n))
+            for n in names
+        }
         return appended, before, added
     finally:
-        rows.unpersist()
+        for df in rows.values():
+            df.unpersist()
 
+
+def append_new(
+    wh: Warehouse,
+    name: str,
+    events: DataFrame,
+    policy: JoinPolicy = DEFAULT_POLICY,
+    count_before: bool = False,
+) -> tuple[DataFrame, int | None, int]:
+    """``append_new_rows`` for a single dimension."""
+    appended, before, added = append_new_rows(wh, events, [name], policy, count_before)
+    return appended[name], before[name], added[name]

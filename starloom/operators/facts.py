@@ -49,11 +49,15 @@ def unseen_views(
     facts: DataFrame,
     policy: JoinPolicy = DEFAULT_POLICY,
     candidate_rows: int | None = None,
+    existing_bytes: int | None = None,
 ) -> DataFrame:
     """Drop ids already stored in the fact table, however old the stored row.
 
     No time bound limits the lookup, so a repeat arriving days late is still
-    recognised.
+    recognised. When the batch's ids are few, the stored ids are semi-joined
+    to them (history is scanned, one column, but not shuffled).
     """
     stored = facts.select(F.col("view_id").alias("id"))
-    return anti_join(firsts, stored, ["id"], policy, candidate_rows=candidate_rows)
+    return anti_join(
+        firsts, stored, ["id"], policy, candidate_rows=candidate_rows, existing_bytes=existing_bytes
+    )

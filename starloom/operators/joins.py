@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 class JoinPolicy:
     # Largest row count a table may have to be shipped to every executor.
     max_broadcast_rows: int = 1_000_000
+    # Largest estimated size, from file sizes, of a stored table to ship.
+    max_broadcast_bytes: int = 64 * 1024 * 1024
 
 
 DEFAULT_POLICY = JoinPolicy()
@@ -29,12 +31,28 @@ def fits_broadcast(df: DataFrame, policy: JoinPolicy, known_rows: int | None = N
     return rows <= policy.max_broadcast_rows
 
 
+def small_enough(
+    df: DataFrame, policy: JoinPolicy, rows: int | None = None, stored_bytes: int | None = None
+) -> bool:
+    """Whether ``df`` may be broadcast.
+
+    Uses the known row count, else the measured stored size of the table it
+    reads, else counts (at most ``max_broadcast_rows + 1``) rows.
+    """
+    if rows is not None:
+        return rows <= policy.max_broadcast_rows
+    if stored_bytes is not None:
+        return stored_bytes <= policy.max_broadcast_bytes
+    return fits_broadcast(df, policy)
+
+
 def lookup(
     left: DataFrame,
     right: DataFrame,
     on: list[str] | tuple[str, ...],
     policy: JoinPolicy = DEFAULT_POLICY,
     right_rows: int | None = None,
+    right_bytes: int | None = None,
 ) -> DataFrame:
     """Left outer equi-join of ``left`` with a table unique on ``on``.
 
@@ -42,7 +60,7 @@ def lookup(
     of ``left`` is preserved because ``right`` is unique on the key.
     """
     on = list(on)
-    if fits_broadcast(right, policy, right_rows):
+    if small_enough(right, policy, right_rows, right_bytes):
         right = F.broadcast(right)
     return left.join(right, on, "left")
 
@@ -54,6 +72,7 @@ def anti_join(
     policy: JoinPolicy = DEFAULT_POLICY,
     existing_rows: int | None = None,
     candidate_rows: int | None = None,
+    existing_bytes: int | None = None,
 ) -> DataFrame:
     """Rows of ``candidates`` whose key is not in ``existing_keys``.
 
@@ -65,9 +84,11 @@ def anti_join(
     """
     on = list(on)
     keys = existing_keys.select(*on)
-    if existing_rows is not None and existing_rows <= policy.max_broadcast_rows:
+    if (existing_rows is not None or existing_bytes is not None) and small_enough(
+        keys, policy, existing_rows, existing_bytes
+    ):
         return candidates.join(F.broadcast(keys), on, "left_anti")
-    if fits_broadcast(candidates, policy, candidate_rows):
+    if small_enough(candidates, policy, candidate_rows):
         present = keys.join(F.broadcast(candidates.select(*on).distinct()), on, "left_semi").distinct()
         return candidates.join(F.broadcast(present), on, "left_anti")
     return candidates.join(keys, on, "left_anti")

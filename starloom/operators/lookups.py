@@ -14,42 +14,53 @@ from starloom.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup
 from starloom.schemas import FACT_COLUMNS
 
 
-def with_device_key(events: DataFrame, dim_device: DataFrame, policy=DEFAULT_POLICY, dim_rows=None) -> DataFrame:
+def with_device_key(events: DataFrame, dim_device: DataFrame, policy=DEFAULT_POLICY, dim_bytes=None) -> DataFrame:
     dim = dim_device.select("browser", "os", "device_type", "device_key")
-    return lookup(events, dim, ["browser", "os", "device_type"], policy, dim_rows)
+    return lookup(events, dim, ["browser", "os", "device_type"], policy, right_bytes=dim_bytes)
 
 
-def with_product_key(events: DataFrame, dim_product: DataFrame, policy=DEFAULT_POLICY, dim_rows=None) -> DataFrame:
-    return lookup(events, dim_product.select("product_id", "product_key"), ["product_id"], policy, dim_rows)
+def with_product_key(events: DataFrame, dim_product: DataFrame, policy=DEFAULT_POLICY, dim_bytes=None) -> DataFrame:
+    dim = dim_product.select("product_id", "product_key")
+    return lookup(events, dim, ["product_id"], policy, right_bytes=dim_bytes)
 
 
-def with_store_key(events: DataFrame, dim_store: DataFrame, policy=DEFAULT_POLICY, dim_rows=None) -> DataFrame:
-    return lookup(events, dim_store.select("store_id", "store_key"), ["store_id"], policy, dim_rows)
+def with_store_key(events: DataFrame, dim_store: DataFrame, policy=DEFAULT_POLICY, dim_bytes=None) -> DataFrame:
+    dim = dim_store.select("store_id", "store_key")
+    return lookup(events, dim, ["store_id"], policy, right_bytes=dim_bytes)
 
 
-def with_referrer_key(events: DataFrame, dim_referrer: DataFrame, policy=DEFAULT_POLICY, dim_rows=None) -> DataFrame:
+def with_referrer_key(events: DataFrame, dim_referrer: DataFrame, policy=DEFAULT_POLICY, dim_bytes=None) -> DataFrame:
     dim = dim_referrer.select("referrer_domain", "referrer_key")
-    return lookup(events, dim, ["referrer_domain"], policy, dim_rows)
+    return lookup(events, dim, ["referrer_domain"], policy, right_bytes=dim_bytes)
 
 
 def with_location_key(
-    events: DataFrame, dim_location: DataFrame, policy=DEFAULT_POLICY, dim_rows=None, keep_domain: bool = False
+    events: DataFrame, dim_location: DataFrame, policy=DEFAULT_POLICY, dim_bytes=None, keep_domain: bool = False
 ) -> DataFrame:
-    """Look up by IP alone; the stored domain may differ from the event's."""
+    """Look up by IP alone; the stored domain may differ from the event's.
+
+    The location table grows with every new address, so it is broadcast only
+    while its measured size allows; otherwise the join shuffles and adaptive
+    execution splits the partition of a hot address.
+    """
     cols = [F.col("ip_address").alias("ip"), "location_key"]
     if keep_domain:
         cols.append(F.col("domain").alias("location_domain"))
-    return lookup(events, dim_location.select(*cols), ["ip"], policy, dim_rows)
+    return lookup(events, dim_location.select(*cols), ["ip"], policy, right_bytes=dim_bytes)
 
 
 def with_all_keys(
     events: DataFrame,
     dims: dict[str, DataFrame],
     policy: JoinPolicy = DEFAULT_POLICY,
-    dim_rows: dict[str, int] | None = None,
+    dim_bytes: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Attach the five foreign keys to enriched events."""
-    n = dim_rows or {}
+    """Attach the five foreign keys to enriched events.
+
+    ``dim_bytes`` holds the measured stored size of each dimension; a
+    dimension without one is counted before deciding to broadcast it.
+    """
+    n = dim_bytes or {}
     out = with_product_key(events, dims["dim_product"], policy, n.get("dim_product"))
     out = with_store_key(out, dims["dim_store"], policy, n.get("dim_store"))
     out = with_location_key(out, dims["dim_location"], policy, n.get("dim_location"))

@@ -28,7 +28,7 @@ from starloom.operators.lookups import (
 from starloom.operators.parse import parse_messages, valid_events
 from starloom.schemas import DIMENSIONS, ERROR_CLASSES, EVENT_FIELDS, VALID
 from starloom.session import configure, ntz
-from starloom.sources.tables import read_table
+from starloom.sources.tables import read_table, table_bytes
 
 POSITION = ["topic", "partition", "offset"]
 DEFAULT_INGESTED_AT = datetime(2026, 4, 1)
@@ -172,28 +172,47 @@ def _dims(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, folder, n) for n in DIMENSIONS}
 
 
+def _dim_bytes(spark: SparkSession, folder: str) -> dict[str, int]:
+    return {n: table_bytes(spark, folder, n) for n in DIMENSIONS}
+
+
 def join_device_job(spark: SparkSession, folder: str) -> DataFrame:
-    keyed = with_device_key(enriched(spark, folder), read_table(spark, folder, "dim_device"))
+    keyed = with_device_key(
+        enriched(spark, folder), read_table(spark, folder, "dim_device"), dim_bytes=table_bytes(spark, folder, "dim_device")
+    )
     return keyed.select(*POSITION, "browser", "os", "device_type", "device_key")
 
 
 def join_product_job(spark: SparkSession, folder: str) -> DataFrame:
-    keyed = with_product_key(valid(spark, folder), read_table(spark, folder, "dim_product"))
+    keyed = with_product_key(
+        valid(spark, folder), read_table(spark, folder, "dim_product"), dim_bytes=table_bytes(spark, folder, "dim_product")
+    )
     return keyed.select(*POSITION, "product_id", "product_key")
 
 
 def join_store_job(spark: SparkSession, folder: str) -> DataFrame:
-    keyed = with_store_key(valid(spark, folder), read_table(spark, folder, "dim_store"))
+    keyed = with_store_key(
+        valid(spark, folder), read_table(spark, folder, "dim_store"), dim_bytes=table_bytes(spark, folder, "dim_store")
+    )
     return keyed.select(*POSITION, "store_id", "store_key")
 
 
 def join_referrer_job(spark: SparkSession, folder: str) -> DataFrame:
-    keyed = with_referrer_key(enriched(spark, folder), read_table(spark, folder, "dim_referrer"))
+    keyed = with_referrer_key(
+        enriched(spark, folder),
+        read_table(spark, folder, "dim_referrer"),
+        dim_bytes=table_bytes(spark, folder, "dim_referrer"),
+    )
     return keyed.select(*POSITION, "referrer_domain", "referrer_key")
 
 
 def join_location_job(spark: SparkSession, folder: str) -> DataFrame:
-    keyed = with_location_key(enriched(spark, folder), read_table(spark, folder, "dim_location"), keep_domain=True)
+    keyed = with_location_key(
+        enriched(spark, folder),
+        read_table(spark, folder, "dim_location"),
+        dim_bytes=table_bytes(spark, folder, "dim_location"),
+        keep_domain=True,
+    )
     return keyed.select(
         *POSITION, F.col("ip").alias("ip_address"), "domain", "location_key", "location_domain"
     )
@@ -201,7 +220,7 @@ def join_location_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_projection_job(spark: SparkSession, folder: str, ingested_at: datetime = DEFAULT_INGESTED_AT) -> DataFrame:
     """Every valid event shaped as a fact row, keys from the stored dimensions."""
-    keyed = with_all_keys(enriched(spark, folder), _dims(spark, folder), DEFAULT_POLICY)
+    keyed = with_all_keys(enriched(spark, folder), _dims(spark, folder), DEFAULT_POLICY, _dim_bytes(spark, folder))
     return fact_columns(keyed, ntz(ingested_at)).select(*FACT_PROJECTION_COLUMNS)
 
 
@@ -221,7 +240,7 @@ def surrogate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     for name in DIMENSIONS:
         spec = dimensions.SPECS[name]
         stored = read_table(spark, folder, name)
-        fresh = dimensions.new_rows(name, e, stored)
+        fresh = dimensions.new_rows(name, e, stored, existing_bytes=table_bytes(spark, folder, name))
         both = stored.select(*spec.columns).unionByName(fresh.select(*spec.columns))
         frames.append(
             both.select(

@@ -49,13 +49,10 @@ class LoadResult:
 
 
 def load_dimensions(
-    wh: Warehouse, enriched: DataFrame, policy: JoinPolicy = DEFAULT_POLICY
-) -> tuple[dict[str, DataFrame], dict[str, int], dict[str, int]]:
+    wh: Warehouse, enriched: DataFrame, policy: JoinPolicy = DEFAULT_POLICY, count_before: bool = False
+) -> tuple[dict[str, DataFrame], dict[str, int | None], dict[str, int]]:
     """Append unseen natural keys of enriched valid events to all six dimensions."""
-    appended, before, added = {}, {}, {}
-    for name in DIMENSIONS:
-        appended[name], before[name], added[name] = dimensions.append_new(wh, name, enriched, policy)
-    return appended, before, added
+    return dimensions.append_new_rows(wh, enriched, DIMENSIONS, policy, count_before)
 
 
 def load_batch(
@@ -72,7 +69,12 @@ def load_batch(
     firsts = None
     try:
         q_rows = quarantine.new_quarantine_rows(
-            bad_messages(parsed), wh.read("bad_product_view_records"), batch_id, ts, policy
+            bad_messages(parsed),
+            wh.read("bad_product_view_records"),
+            batch_id,
+            ts,
+            policy,
+            stored_bytes=wh.bytes("bad_product_view_records"),
         )
         quarantined = wh.append("bad_product_view_records", q_rows, label=f"batch-{batch_id}")
 
@@ -82,10 +84,15 @@ def load_batch(
         appended, before, added = load_dimensions(wh, enriched, policy)
 
         firsts = facts.first_per_id(enriched).persist(StorageLevel.MEMORY_AND_DISK)
-        fresh = facts.unseen_views(firsts, wh.read("fact_product_view"), policy, candidate_rows=firsts.count())
+        fresh = facts.unseen_views(
+            firsts,
+            wh.read("fact_product_view"),
+            policy,
+            existing_bytes=wh.bytes("fact_product_view"),
+        )
         dim_tables = {n: wh.read(n) for n in DIMENSIONS}
-        dim_rows = {n: before[n] + added[n] for n in DIMENSIONS}
-        keyed = with_all_keys(fresh, dim_tables, policy, dim_rows)
+        dim_bytes = {n: wh.bytes(n) for n in DIMENSIONS}
+        keyed = with_all_keys(fresh, dim_tables, policy, dim_bytes=dim_bytes)
         new_facts = fact_columns(keyed, ts).select(*FACT_COLUMNS)
         stored_facts = wh.append("fact_product_view", new_facts, label=f"batch-{batch_id}")
         return LoadResult(batch_id, ingested_at, quarantined, stored_facts, appended, before, added)

@@ -40,6 +40,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes on storage under ``path`` (one metadata call, no Spark job)."""
+    fs, jpath = _hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return 0
+    return int(fs.getContentSummary(jpath).getLength())
+
+
+def table_bytes(spark: SparkSession, folder: str, name: str) -> int:
+    """Stored size of a table handed to a job as ``<folder>/<name>.parquet``."""
+    return stored_bytes(spark, f"{folder.rstrip('/')}/{name}.parquet")
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds at least one committed parquet file."""
     fs, jpath = _hadoop_fs(spark, path)
@@ -73,6 +86,10 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return has_data_files(self.spark, self.path(name))
 
+    def bytes(self, name: str) -> int:
+        """Stored size of ``name``, an upper bound on what a broadcast of it ships."""
+        return stored_bytes(self.spark, self.path(name))
+
     def schema(self, name: str) -> T.StructType:
         return self.schemas[name]
 
@@ -97,13 +114,16 @@ class Warehouse:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{self.path(name)}/{label}-{stamp}-{uuid.uuid4().hex[:12]}"
 
-    def append(self, name: str, rows: DataFrame, label: str = "append") -> DataFrame:
+    def append(
+        self, name: str, rows: DataFrame, label: str = "append", schema: T.StructType | None = None
+    ) -> DataFrame:
         """Append ``rows`` as a new part of ``name``; return exactly those rows.
 
+        Rows are cast to ``schema`` (by default the table's declared schema).
         The returned DataFrame reads the files just committed, so it does not
         re-run the plan that produced them.
         """
-        schema = self.schemas.get(name)
+        schema = schema or self.schemas.get(name)
         if schema is not None:
             rows = rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         part = self.new_part(name, label)
