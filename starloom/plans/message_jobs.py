@@ -29,6 +29,7 @@ from starloom.operators.parse import parse_messages, valid_events
 from starloom.schemas import DIMENSIONS, ERROR_CLASSES, EVENT_FIELDS, VALID
 from starloom.session import configure, ntz
 from starloom.sources.tables import read_table, table_bytes
+from starloom.sources.topic import spread
 
 POSITION = ["topic", "partition", "offset"]
 DEFAULT_INGESTED_AT = datetime(2026, 4, 1)
@@ -36,7 +37,7 @@ DEFAULT_INGESTED_AT = datetime(2026, 4, 1)
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, folder, "product_view_messages")
+    return spread(read_table(spark, folder, "product_view_messages"))
 
 
 def parsed(spark: SparkSession, folder: str) -> DataFrame:

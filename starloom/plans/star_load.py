@@ -33,6 +33,7 @@ from starloom.operators.parse import bad_messages, parse_messages, valid_events
 from starloom.schemas import DIMENSIONS, FACT_COLUMNS
 from starloom.session import ntz
 from starloom.sources.tables import Warehouse
+from starloom.sources.topic import spread
 
 LOAD_COLUMNS = ["partition", "offset"] + facts.EVENT_COLUMNS + ["domain"]
 
@@ -64,7 +65,7 @@ def load_batch(
 ) -> LoadResult:
     """Load ``messages`` (topic, partition, offset, value) into the warehouse."""
     ts = ntz(ingested_at)
-    parsed = parse_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_messages(spread(messages)).persist(StorageLevel.MEMORY_AND_DISK)
     enriched = None
     firsts = None
     try:

@@ -17,6 +17,21 @@ from starloom.schemas import ENVELOPE_SCHEMA, TOPIC
 MAX_PER_BATCH = 10_000
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """Spread messages over all cores when the source gives fewer partitions.
+
+    Parsing dominates the load, so a source with fewer partitions than the
+    cluster has cores (a few Kafka partitions, one large file) is
+    redistributed round-robin once, before parsing. A source that already
+    yields enough partitions (a large table, many files) is left as it is,
+    with no shuffle.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
+
+
 def kafka_options(
     bootstrap_servers: str,
     topic: str = TOPIC,

@@ -1,0 +1,61 @@
+"""Report jobs equal their reference SQL run on DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import decimal
+import os
+
+import duckdb
+import pytest
+
+from starloom.plans import message_jobs as mj
+from starloom.plans import report_jobs as rj
+
+PAIRS = {
+    "quality_report": (rj.quality_report_job, rj.QUALITY_REPORT_SQL),
+    "no_duplicate_view_ids": (rj.no_duplicate_view_ids_job, rj.single_check_sql("no_duplicate_view_ids")),
+    "product_key_coverage_above_40pct": (
+        rj.product_key_coverage_job,
+        rj.single_check_sql("product_key_coverage_above_40pct"),
+    ),
+    "recent_rows": (rj.recent_rows_job, rj.RECENT_ROWS_SQL),
+    "flow_report": (rj.flow_report_job, rj.FLOW_REPORT_SQL),
+    "flow_throughput": (rj.flow_throughput_job, rj.FLOW_THROUGHPUT_SQL),
+    "flow_ingest_lag": (rj.flow_ingest_lag_job, rj.FLOW_INGEST_LAG_SQL),
+    "flow_rate": (rj.flow_rate_job, rj.FLOW_RATE_SQL),
+    "flow_bad_records": (rj.flow_bad_records_job, rj.FLOW_BAD_RECORDS_SQL),
+    "output_freshness": (rj.output_freshness_job, rj.OUTPUT_FRESHNESS_SQL),
+    "monitoring_sweep": (rj.monitoring_sweep_job, rj.MONITORING_SWEEP_SQL),
+    "dim_table_scan": (mj.dim_table_scan_job, mj.DIM_TABLE_SCAN_SQL),
+}
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    return v
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=lambda r: [(x is None, str(x)) for x in r])
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    folder = os.path.join(data_dir, request.param)
+    con = duckdb.connect()
+    for name in ("fact_product_view", "bad_product_view_records", "dim_location"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+    return folder, con
+
+
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_job_equals_sql(spark, tables, name):
+    folder, con = tables
+    job, sql = PAIRS[name]
+    df = job(spark, folder)
+    res = con.execute(sql)
+    assert [c[0] for c in res.description] == df.columns
+    assert _rows(df.collect()) == _rows(res.fetchall())
