@@ -26,10 +26,15 @@ def natural_key_text(*cols: Column) -> Column:
     return F.concat_ws(KEY_SEPARATOR, *cols) if len(cols) > 1 else cols[0]
 
 
+def hash_of(dimension: Column, natural_key: Column) -> Column:
+    """Stable non-negative 63-bit key of a natural key's text within a dimension."""
+    h = F.xxhash64(dimension, natural_key)
+    return F.when(h < 0, -(h + 1)).otherwise(h)
+
+
 def hash_key(dimension: str, *cols: Column) -> Column:
     """Stable non-negative 63-bit key for a natural key of ``dimension``."""
-    h = F.xxhash64(F.lit(dimension), natural_key_text(*cols))
-    return F.when(h < 0, -(h + 1)).otherwise(h)
+    return hash_of(F.lit(dimension), natural_key_text(*cols))
 
 
 def message_id(partition: Column, offset: Column) -> Column:

@@ -2,9 +2,14 @@
 
 Each dimension is fed by every valid event of a batch, including events the
 fact load later drops as repeats. Stored rows never change; the first write
-of a natural key wins. Keys of new rows are hashes of the natural key
-(``functions.keys``), so any split of the messages into batches yields the
-same keys.
+of a natural key wins. Keys of new rows are hashes of the dimension name and
+the natural key (``functions.keys``), so any split of the messages into
+batches yields the same keys; ``dim_date``'s key is the hour key itself.
+
+All six dimensions go through one generic operator on a long table of
+(dimension, natural_key, domain): one aggregation finds the distinct natural
+keys of every dimension, one anti-join drops the stored ones, one aggregation
+checks the new keys, and only dimensions that gained rows are written.
 """
 
 from __future__ import annotations
@@ -19,6 +24,8 @@ from starloom.functions import keys, urls
 from starloom.operators.joins import DEFAULT_POLICY, JoinPolicy, anti_join, small_enough
 from starloom.sources.tables import Warehouse
 
+SEP = keys.KEY_SEPARATOR
+
 
 @dataclass(frozen=True)
 class DimensionSpec:
@@ -29,8 +36,7 @@ class DimensionSpec:
 
     @property
     def columns(self) -> list[str]:
-        cols = [self.key] + [c for c in self.natural if c != self.key] + list(self.attributes)
-        return cols
+        return [self.key] + [c for c in self.natural if c != self.key] + list(self.attributes)
 
 
 SPECS: dict[str, DimensionSpec] = {
@@ -42,55 +48,121 @@ SPECS: dict[str, DimensionSpec] = {
     "dim_location": DimensionSpec("dim_location", "location_key", ("ip_address",), ("country_code", "domain")),
 }
 
+# Where each dimension's natural key comes from in an enriched event.
+EVENT_NATURAL_KEY: dict[str, tuple[str, ...]] = {
+    "dim_device": ("browser", "os", "device_type"),
+    "dim_date": ("date_key",),
+    "dim_product": ("product_id",),
+    "dim_store": ("store_id",),
+    "dim_referrer": ("referrer_domain",),
+    "dim_location": ("ip",),
+}
+
+
+def key_text(cols: list[Column]) -> Column:
+    """A natural key as one string: the value, or the labels joined by a unit separator."""
+    if len(cols) == 1:
+        return cols[0].cast("string")
+    return F.concat_ws(SEP, *cols)
 
-def observed_keys(name: str, events: DataFrame) -> DataFrame:
-    """Distinct non-NULL natural keys (with attributes) seen in enriched events.
 
-    ``events`` are enriched valid events with ``partition`` and ``offset``.
-    Every builder is a hash aggregate with a map-side partial step, so a hot
-    key costs one row per task before the shuffle.
+def observations(events: DataFrame, names: list[str]) -> DataFrame:
+    """Distinct non-NULL natural keys per dimension: (dimension, natural_key, domain).
+
+    ``domain`` is set for dim_location only: the page domain of the address's
+    first event by (partition, offset). Both aggregations have a map-side
+    partial step, so a hot key costs one row per task before the shuffle.
     """
-    if name == "dim_device":
-        return events.select("browser", "os", "device_type").distinct()
-    if name == "dim_date":
-        days = events.filter(F.col("date_key").isNotNull()).select("date_key").distinct()
-        dk = F.col("date_key")
-        return days.select(
-            "date_key",
-            (dk / 1000000).cast("int").alias("year"),
-            ((dk / 10000) % 100).cast("int").alias("month"),
-            ((dk / 100) % 100).cast("int").alias("day"),
-            (dk % 100).cast("int").alias("hour"),
+    parts = []
+    plain = [n for n in names if n != "dim_location"]
+    if plain:
+        entries = F.array(
+            *[
+                F.struct(F.lit(n).alias("dimension"), key_text([F.col(c) for c in EVENT_NATURAL_KEY[n]]).alias("nk"))
+                for n in plain
+            ]
         )
-    if name == "dim_product":
-        return events.filter(F.col("product_id").isNotNull()).select("product_id").distinct()
-    if name == "dim_store":
-        return events.filter(F.col("store_id").isNotNull()).select("store_id").distinct()
-    if name == "dim_referrer":
-        return events.filter(F.col("referrer_domain").isNotNull()).select("referrer_domain").distinct()
-    if name == "dim_location":
+        seen = events.select(F.inline(entries)).filter(F.col("nk").isNotNull()).distinct()
+        parts.append(
+            seen.select("dimension", F.col("nk").alias("natural_key"), F.lit(None).cast("string").alias("domain"))
+        )
+    if "dim_location" in names:
         first = (
             events.filter(F.col("ip").isNotNull())
-            .groupBy(F.col("ip").alias("ip_address"))
+            .groupBy("ip")
             .agg(F.min(F.struct("partition", "offset", "domain")).alias("first"))
         )
-        domain = F.col("first.domain")
-        return first.select("ip_address", urls.domain_country(domain).alias("country_code"), domain.alias("domain"))
-    raise KeyError(name)
+        parts.append(
+            first.select(
+                F.lit("dim_location").alias("dimension"),
+                F.col("ip").alias("natural_key"),
+                F.col("first.domain").alias("domain"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def stored_keys(existing: dict[str, DataFrame]) -> DataFrame:
+    """(dimension, natural_key, key) of every stored row of the given dimensions."""
+    frames = []
+    for name, df in existing.items():
+        spec = SPECS[name]
+        frames.append(
+            df.select(
+                F.lit(name).alias("dimension"),
+                key_text([F.col(c) for c in spec.natural]).alias("natural_key"),
+                F.col(spec.key).cast("long").alias("key"),
+            )
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
-def surrogate_key(spec: DimensionSpec) -> Column:
-    """Key for a new natural key; dim_date's key is the hour key itself."""
-    if spec.name == "dim_date":
-        return F.col("date_key")
-    return keys.hash_key(spec.name, *[F.col(c) for c in spec.natural])
+def new_key(dimension: Column, natural_key: Column) -> Column:
+    """Surrogate key of a new natural key (the hour key itself for dim_date)."""
+    return F.when(dimension == "dim_date", natural_key.cast("long")).otherwise(keys.hash_of(dimension, natural_key))
 
 
-def natural_key_text(spec: DimensionSpec) -> Column:
-    """The natural key as one string (labels joined by '|' for devices)."""
-    if spec.name == "dim_device":
-        return F.concat_ws("|", *[F.col(c) for c in spec.natural])
-    return F.col(spec.natural[0]).cast("string")
+def new_rows_all(
+    events: DataFrame,
+    existing: dict[str, DataFrame],
+    policy: JoinPolicy = DEFAULT_POLICY,
+    existing_bytes: int | None = None,
+) -> DataFrame:
+    """(dimension, natural_key, domain, key) for natural keys no dimension stores yet."""
+    seen = observations(events, list(existing))
+    stored = stored_keys(existing)
+    unseen = anti_join(seen, stored, ["dimension", "natural_key"], policy, existing_bytes=existing_bytes)
+    return unseen.withColumn("key", new_key(F.col("dimension"), F.col("natural_key")))
+
+
+def rows_for(name: str, new_all: DataFrame) -> DataFrame:
+    """The rows of ``new_all`` that belong to ``name``, in its table's columns."""
+    nk = F.col("natural_key")
+    mine = new_all.filter(F.col("dimension") == name)
+    key = F.col("key").alias(SPECS[name].key)
+    if name == "dim_device":
+        labels = F.split(nk, SEP)
+        return mine.select(key, labels[0].alias("browser"), labels[1].alias("os"), labels[2].alias("device_type"))
+    if name == "dim_date":
+        dk = nk.cast("int")
+        return mine.select(
+            dk.alias("date_key"),
+            (dk / 1000000).cast("int").alias("year"),
+            ((dk / 10000) % 100).cast("int").alias("month"),
+            ((dk / 100) % 100).cast("int").alias("day"),
+            (dk % 100).cast("int").alias("hour"),
+        )
+    if name == "dim_location":
+        return mine.select(
+            key, nk.alias("ip_address"), urls.domain_country(F.col("domain")).alias("country_code"), "domain"
+        )
+    return mine.select(key, nk.alias(SPECS[name].natural[0]))
 
 
 def new_rows(
@@ -101,33 +173,28 @@ def new_rows(
     existing_bytes: int | None = None,
 ) -> DataFrame:
     """Rows to append to dimension ``name``: unseen natural keys with new keys."""
-    spec = SPECS[name]
-    seen = observed_keys(name, events)
-    unseen = anti_join(seen, existing, list(spec.natural), policy, existing_bytes=existing_bytes)
-    return unseen.select(surrogate_key(spec).alias(spec.key), *[c for c in spec.columns if c != spec.key])
+    return rows_for(name, new_rows_all(events, {name: existing}, policy, existing_bytes))
 
 
-def key_check(
-    rows: DataFrame,
-    existing: DataFrame,
-    key: str,
+def key_report(
+    new_all: DataFrame,
+    existing: dict[str, DataFrame],
     policy: JoinPolicy = DEFAULT_POLICY,
     existing_bytes: int | None = None,
 ) -> DataFrame:
-    """One row: new rows, their distinct keys, and new keys already stored.
+    """Per dimension: rows added, their distinct keys, and new keys already stored.
 
-    A small stored table is broadcast against the new keys; a large one is
-    semi-joined to them and adaptive execution picks the strategy from the
-    measured size of the new keys.
+    Stored keys are semi-joined to the new ones (broadcasting the stored
+    keys while they are small), then one aggregation counts all dimensions.
     """
-    new_keys = rows.select(F.col(key).cast("long").alias("key"))
-    stored = existing.select(F.col(key).cast("long").alias("key"))
+    new_keys = new_all.select("dimension", "key")
+    stored = stored_keys(existing).select("dimension", "key")
     if small_enough(stored, policy, stored_bytes=existing_bytes):
-        taken = new_keys.join(F.broadcast(stored), "key", "left_semi")
+        taken = new_keys.join(F.broadcast(stored), ["dimension", "key"], "left_semi")
     else:
-        taken = stored.join(new_keys, "key", "left_semi")
+        taken = stored.join(new_keys, ["dimension", "key"], "left_semi")
     tagged = new_keys.withColumn("_stored", F.lit(False)).unionByName(taken.withColumn("_stored", F.lit(True)))
-    return tagged.agg(
+    return tagged.groupBy("dimension").agg(
         F.count_if(~F.col("_stored")).alias("added"),
         F.count_distinct(F.when(~F.col("_stored"), F.col("key"))).alias("distinct_keys"),
         F.count_if(F.col("_stored")).alias("taken"),
@@ -147,42 +214,31 @@ def append_new_rows(
 ) -> tuple[dict[str, DataFrame], dict[str, int | None], dict[str, int]]:
     """Append unseen natural keys of ``events`` to each dimension in ``names``.
 
-    One job counts the new rows of every dimension and checks their keys
-    (a collision raises before anything is written); then only dimensions
-    with new rows are written, one append each. Returns (appended rows,
-    rows before or None, rows added) per dimension.
+    One job finds and checks the new rows of every dimension (a key
+    collision raises before anything is written); then only dimensions with
+    new rows are written, one append each. Returns (appended rows, rows
+    before or None, rows added) per dimension.
     """
     names = list(names or SPECS)
-    spark = wh.spark
     existing = {n: wh.read(n) for n in names}
-    sizes = {n: wh.bytes(n) for n in names}
+    size = sum(wh.bytes(n) for n in names)
     before = {n: (existing[n].count() if count_before else None) for n in names}
-    rows = {
-        n: new_rows(n, events, existing[n], policy, existing_bytes=sizes[n]).persist(StorageLevel.MEMORY_AND_DISK)
-        for n in names
-    }
+    new_all = new_rows_all(events, existing, policy, size).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        checks = [
-            key_check(rows[n], existing[n], SPECS[n].key, policy, sizes[n]).select(F.lit(n).alias("dimension"), "*")
-            for n in names
-        ]
-        report = checks[0]
-        for c in checks[1:]:
-            report = report.unionByName(c)
-        added = {}
-        for r in report.collect():
-            n = r["dimension"]
-            added[n] = r["added"]
-            if n != "dim_date" and (r["distinct_keys"] != r["added"] or r["taken"]):
-                raise KeyCollision(f"surrogate key collision in {n}; refusing to store it")
-        appended = {
-            n: wh.append(n, rows[n], label="dim") if added[n] else spark.createDataFrame([], wh.schema(n))
-            for n in names
-        }
+        added = {n: 0 for n in names}
+        for r in key_report(new_all, existing, policy, size).collect():
+            added[r["dimension"]] = r["added"]
+            if r["distinct_keys"] != r["added"] or r["taken"]:
+                raise KeyCollision(f"surrogate key collision in {r['dimension']}; refusing to store it")
+        appended = {}
+        for n in names:
+            if added[n]:
+                appended[n] = wh.append(n, rows_for(n, new_all), label="dim")
+            else:
+                appended[n] = wh.spark.createDataFrame([], wh.schema(n))
         return appended, before, added
     finally:
-        for df in rows.values():
-            df.unpersist()
+        new_all.unpersist()
 
 
 def append_new(

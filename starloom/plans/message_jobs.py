@@ -234,26 +234,17 @@ def dim_table_scan_job(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every natural key of each dimension, stored or newly seen, with its key.
 
-    Stored keys are reused; unseen natural keys get their hash key.
+    Stored keys are reused; unseen natural keys get their hash key. Device
+    labels are shown joined by '|'.
     """
-    e = enriched(spark, folder).withColumnRenamed("ip", "ip_address").withColumn("ip", F.col("ip_address"))
-    frames = []
-    for name in DIMENSIONS:
-        spec = dimensions.SPECS[name]
-        stored = read_table(spark, folder, name)
-        fresh = dimensions.new_rows(name, e, stored, existing_bytes=table_bytes(spark, folder, name))
-        both = stored.select(*spec.columns).unionByName(fresh.select(*spec.columns))
-        frames.append(
-            both.select(
-                F.lit(name).alias("dimension"),
-                dimensions.natural_key_text(spec).alias("natural_key"),
-                F.col(spec.key).cast("long").alias("surrogate_key"),
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    existing = {n: read_table(spark, folder, n) for n in DIMENSIONS}
+    size = sum(table_bytes(spark, folder, n) for n in DIMENSIONS)
+    fresh = dimensions.new_rows_all(enriched(spark, folder), existing, DEFAULT_POLICY, size)
+    both = dimensions.stored_keys(existing).unionByName(fresh.select("dimension", "natural_key", "key"))
+    shown = F.when(
+        F.col("dimension") == "dim_device", F.replace(F.col("natural_key"), F.lit(dimensions.SEP), F.lit("|"))
+    ).otherwise(F.col("natural_key"))
+    return both.select("dimension", shown.alias("natural_key"), F.col("key").alias("surrogate_key"))
 
 
 # Every stored row of dim_location.

@@ -7,7 +7,9 @@ from starloom.plans import report_jobs as rj
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The executed plan; for an adaptive plan, only its final form."""
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return text.split("== Initial Plan ==")[0]
 
 
 def test_events_are_parsed_once(spark, data_dir):
