@@ -50,14 +50,30 @@ def unseen_views(
     policy: JoinPolicy = DEFAULT_POLICY,
     candidate_rows: int | None = None,
     existing_bytes: int | None = None,
+    id_range: tuple[str | None, str | None] | None = None,
 ) -> DataFrame:
     """Drop ids already stored in the fact table, however old the stored row.
 
     No time bound limits the lookup, so a repeat arriving days late is still
     recognised. When the batch's ids are few, the stored ids are semi-joined
-    to them (history is scanned, one column, but not shuffled).
+    to them (history is scanned, one column, but not shuffled). With
+    ``id_range`` (the batch's smallest and largest id) the scan is limited to
+    that range, which row-group statistics of id-sorted fact files prune.
     """
     stored = facts.select(F.col("view_id").alias("id"))
+    if id_range is not None:
+        lo, hi = id_range
+        if lo is None:
+            return firsts
+        # exact: an id outside the batch's range cannot match; parquet
+        # statistics then skip row groups of history outside it
+        stored = stored.filter(F.col("id").between(F.lit(lo), F.lit(hi)))
     return anti_join(
         firsts, stored, ["id"], policy, candidate_rows=candidate_rows, existing_bytes=existing_bytes
     )
+
+
+def id_range(firsts: DataFrame) -> tuple[str | None, str | None]:
+    """Smallest and largest id of a batch (one small aggregation)."""
+    row = firsts.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
+    return row["lo"], row["hi"]

@@ -14,23 +14,36 @@ from starloom.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup
 from starloom.schemas import FACT_COLUMNS
 
 
+def one_per_key(dim: DataFrame, natural: list[str], values: list[str]) -> DataFrame:
+    """One row per natural key (the one with the smallest values).
+
+    Loads keep natural keys unique; this only guards lookups against a
+    dimension filled by other means, so that no event row is repeated. The
+    aggregation is partitioned on the join key, so a shuffle join reuses it.
+    """
+    if len(values) == 1:
+        return dim.groupBy(*natural).agg(F.min(values[0]).alias(values[0]))
+    first = dim.groupBy(*natural).agg(F.min(F.struct(*values)).alias("_v"))
+    return first.select(*natural, *[F.col("_v").getField(v).alias(v) for v in values])
+
+
 def with_device_key(events: DataFrame, dim_device: DataFrame, policy=DEFAULT_POLICY, dim_bytes=None) -> DataFrame:
-    dim = dim_device.select("browser", "os", "device_type", "device_key")
+    dim = one_per_key(dim_device, ["browser", "os", "device_type"], ["device_key"])
     return lookup(events, dim, ["browser", "os", "device_type"], policy, right_bytes=dim_bytes)
 
 
 def with_product_key(events: DataFrame, dim_product: DataFrame, policy=DEFAULT_POLICY, dim_bytes=None) -> DataFrame:
-    dim = dim_product.select("product_id", "product_key")
+    dim = one_per_key(dim_product, ["product_id"], ["product_key"])
     return lookup(events, dim, ["product_id"], policy, right_bytes=dim_bytes)
 
 
 def with_store_key(events: DataFrame, dim_store: DataFrame, policy=DEFAULT_POLICY, dim_bytes=None) -> DataFrame:
-    dim = dim_store.select("store_id", "store_key")
+    dim = one_per_key(dim_store, ["store_id"], ["store_key"])
     return lookup(events, dim, ["store_id"], policy, right_bytes=dim_bytes)
 
 
 def with_referrer_key(events: DataFrame, dim_referrer: DataFrame, policy=DEFAULT_POLICY, dim_bytes=None) -> DataFrame:
-    dim = dim_referrer.select("referrer_domain", "referrer_key")
+    dim = one_per_key(dim_referrer, ["referrer_domain"], ["referrer_key"])
     return lookup(events, dim, ["referrer_domain"], policy, right_bytes=dim_bytes)
 
 
@@ -43,10 +56,11 @@ def with_location_key(
     while its measured size allows; otherwise the join shuffles and adaptive
     execution splits the partition of a hot address.
     """
-    cols = [F.col("ip_address").alias("ip"), "location_key"]
-    if keep_domain:
-        cols.append(F.col("domain").alias("location_domain"))
-    return lookup(events, dim_location.select(*cols), ["ip"], policy, right_bytes=dim_bytes)
+    renamed = dim_location.select(
+        F.col("ip_address").alias("ip"), "location_key", F.col("domain").alias("location_domain")
+    )
+    values = ["location_key", "location_domain"] if keep_domain else ["location_key"]
+    return lookup(events, one_per_key(renamed, ["ip"], values), ["ip"], policy, right_bytes=dim_bytes)
 
 
 def with_all_keys(

@@ -5,10 +5,10 @@ purge runs only after proving every expired row is archived, and the verify
 step fails if any expired row remains, so an interrupted run can simply be
 run again.
 
-The purge rewrites the raw table without its expired rows: the survivors are
-first written to a staging folder under the shared folder, then that copy
-overwrites the table, and the staging copy is removed only after the rewrite
-succeeded.
+The purge rewrites only the parts of the raw table (one per landing run) that
+hold expired rows: their survivors are first written to a staging folder
+under the shared folder, then that copy overwrites the part, and the staging
+copy is removed only after the rewrites succeeded.
 """
 
 from __future__ import annotations
@@ -123,11 +123,31 @@ def verify_or_raise(wh: Warehouse, run: RetentionRun) -> DataFrame:
     return report
 
 
+def parts_with_expired_rows(wh: Warehouse, run: RetentionRun) -> list[str]:
+    """Folders (append parts) of the raw table that hold an expired row.
+
+    Only one path per data file reaches the driver, never a row.
+    """
+    raw = wh.read_physical(RAW)
+    files = raw.filter(expired(raw, run.cutoff)).select(F.col("_metadata.file_path").alias("f")).distinct()
+    root = wh.path(RAW).rstrip("/").split("://")[-1]
+    parts = set()
+    for row in files.collect():
+        folder = row["f"].rsplit("/", 1)[0]
+        parts.add(folder if folder.split("://")[-1].rstrip("/") != root else None)
+    if None in parts:
+        return [wh.path(RAW)]
+    return sorted(parts)
+
+
 def purge(wh: Warehouse, run: RetentionRun) -> int:
     """Delete expired rows from the raw table once all are archived.
 
     Returns the number of rows deleted. Fails, deleting nothing, when an
-    expired row's id is missing from the archive.
+    expired row's id is missing from the archive. Only the append parts that
+    hold expired rows are rewritten: each one's survivors are staged under
+    the shared folder, then overwrite that part; parts without expired rows
+    are not touched. The staging copies are removed after all rewrites.
     """
     spark: SparkSession = wh.spark
     check = verify(wh, run).first()
@@ -135,12 +155,13 @@ def purge(wh: Warehouse, run: RetentionRun) -> int:
         raise RetentionError(f"{check['unarchived']} expired rows are not archived; nothing deleted")
     if check["remaining"] == 0:
         return 0
-    raw = wh.read_physical(RAW)
-    survivors = raw.filter(~expired(raw, run.cutoff))
     staging = scratch_path(spark, "raw-survivors")
-    survivors.write.parquet(staging)
-    staged = spark.read.schema(raw.schema).parquet(staging)
-    staged.write.mode("overwrite").parquet(wh.path(RAW))
+    for i, part in enumerate(parts_with_expired_rows(wh, run)):
+        rows = spark.read.option("recursiveFileLookup", "true").parquet(part)
+        survivors = rows.filter(~expired(rows, run.cutoff))
+        staged_path = f"{staging}/{i}"
+        survivors.write.parquet(staged_path)
+        spark.read.schema(rows.schema).parquet(staged_path).write.mode("overwrite").parquet(part)
     fs, jpath = _hadoop_fs(spark, staging)
     fs.delete(jpath, True)
     return int(check["remaining"])

@@ -90,11 +90,13 @@ def load_batch(
             wh.read("fact_product_view"),
             policy,
             existing_bytes=wh.bytes("fact_product_view"),
+            id_range=facts.id_range(firsts),
         )
         dim_tables = {n: wh.read(n) for n in DIMENSIONS}
         dim_bytes = {n: wh.bytes(n) for n in DIMENSIONS}
         keyed = with_all_keys(fresh, dim_tables, policy, dim_bytes=dim_bytes)
-        new_facts = fact_columns(keyed, ts).select(*FACT_COLUMNS)
+        # sorted by id within each file, so later batches can skip row groups
+        new_facts = fact_columns(keyed, ts).select(*FACT_COLUMNS).sortWithinPartitions("view_id")
         stored_facts = wh.append("fact_product_view", new_facts, label=f"batch-{batch_id}")
         return LoadResult(batch_id, ingested_at, quarantined, stored_facts, appended, before, added)
     finally:

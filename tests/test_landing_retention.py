@@ -145,3 +145,17 @@ def test_archive_copy_stamps_and_skips_archived(spark):
     assert sorted(r["id"] for r in copied.collect()) == [1, 2]
     assert copied.filter(F.col("archived_at") != ntz(run.as_of)).count() == 0
     assert retention.copy_to_archive(wh, run).count() == 0
+
+
+def test_purge_rewrites_only_parts_with_expired_rows(spark):
+    wh = retention_wh(spark)
+    run = retention.RetentionRun(datetime(2026, 4, 1), 30)
+    recent = spark.createDataFrame(
+        [(10, "new", datetime(2026, 3, 30))], "id bigint, raw_data string, transferred_at timestamp_ntz"
+    )
+    kept_part = wh.new_part("raw_product_view", "landing")
+    recent.write.parquet(kept_part)
+    before = sorted(spark.read.parquet(kept_part).inputFiles())
+    retention.run_retention(wh, run)
+    assert sorted(spark.read.parquet(kept_part).inputFiles()) == before
+    assert sorted(r["id"] for r in wh.read_physical("raw_product_view").collect()) == [3, 4, 5, 10]
