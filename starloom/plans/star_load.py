@@ -90,7 +90,7 @@ def load_batch(
             wh.read("fact_product_view"),
             policy,
             existing_bytes=wh.bytes("fact_product_view"),
-            id_range=facts.id_range(firsts),
+            id_ranges=facts.id_ranges(firsts),
         )
         dim_tables = {n: wh.read(n) for n in DIMENSIONS}
         dim_bytes = {n: wh.bytes(n) for n in DIMENSIONS}
