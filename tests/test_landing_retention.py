@@ -159,3 +159,14 @@ def test_purge_rewrites_only_parts_with_expired_rows(spark):
     retention.run_retention(wh, run)
     assert sorted(spark.read.parquet(kept_part).inputFiles()) == before
     assert sorted(r["id"] for r in wh.read_physical("raw_product_view").collect()) == [3, 4, 5, 10]
+
+
+def test_archived_messages_are_not_landed_again(spark):
+    wh = raw_warehouse(spark, [(1, '{"old":1}', datetime(2026, 1, 1))], archive_rows=[])
+    msgs = messages_df(spark, ['{"a":1}', '{"b":2}'])
+    assert land(wh, msgs, datetime(2026, 1, 2)).count() == 2
+    retention.run_retention(wh, retention.RetentionRun(datetime(2026, 4, 1), 30))
+    assert wh.read_physical("raw_product_view").count() == 0
+    archive = wh.read_physical("raw_product_view_archive")
+    again = landing_rows(msgs, wh.read("raw_product_view", RAW_SCHEMA), ntz(datetime(2026, 4, 2)), archive=archive)
+    assert again.count() == 0
