@@ -1,7 +1,8 @@
-"""Read-only quality and flow jobs over stored fact and quarantine tables.
+"""Read-only quality, flow and audit jobs over the stored star tables.
 
-Each ``*_job(spark, folder)`` reads ``fact_product_view`` and/or
-``bad_product_view_records`` from ``folder``. The SQL constants beside them
+Each ``*_job(spark, folder)`` reads ``fact_product_view``,
+``bad_product_view_records`` and, for the audit, the dimensions from
+``folder``. The SQL constants beside them
 state the same results in plain SQL over tables registered under their own
 names; the tests run them on DuckDB against the jobs.
 """
@@ -13,10 +14,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators import flow, quality
+from starloom.operators import audit, flow, quality
 from starloom.schemas import FACT_COLUMNS
 from starloom.session import configure, ntz
-from starloom.sources.tables import read_table
+from starloom.sources.tables import read_table, table_bytes
 
 AS_OF = datetime(2026, 3, 1)
 
@@ -100,6 +101,15 @@ def monitoring_sweep_job(spark: SparkSession, folder: str) -> DataFrame:
     return flow.monitoring_sweep(spark, _fact(spark, folder), _bad(spark, folder))
 
 
+def constraint_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Key, reference and length violations across the star tables."""
+    configure(spark)
+    names = list(audit.TABLE_KEYS)
+    tables = {n: read_table(spark, folder, n) for n in names}
+    sizes = {n: table_bytes(spark, folder, n) for n in names}
+    return audit.constraint_audit(tables, sizes)
+
+
 _RECENT = "ingested_at > TIMESTAMP '2026-03-01 00:00:00' - INTERVAL 2 HOUR"
 
 # The twelve checks at 2026-03-01 00:00:00, in order, with their verdicts.
@@ -216,3 +226,48 @@ SELECT as_of, recent_rows, ingest_lag_minutes, recent_rows / 10.0 AS processing_
   recent_rows >= 1 AND ingest_lag_minutes <= 15 AND bad_records <= 100 AS passed
 FROM m ORDER BY as_of
 """
+
+
+def _audit_sql() -> str:
+    parts = []
+    for table, keys in audit.TABLE_KEYS.items():
+        for key in keys:
+            label = ",".join(key)
+            any_null = " OR ".join(f"{c} IS NULL" for c in key)
+            tuple_ = "(" + ", ".join(key) + ")" if len(key) > 1 else key[0]
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{label}' AS column_name, 'null_key' AS rule, "
+                f"count(*) FILTER (WHERE {any_null}) AS violations FROM {table}"
+            )
+            parts.append(
+                f"SELECT '{table}', '{label}', 'duplicate_key', "
+                f"count(*) FILTER (WHERE NOT ({any_null})) - count(DISTINCT {tuple_}) FILTER (WHERE NOT ({any_null})) "
+                f"FROM {table}"
+            )
+    columns = {
+        "fact_product_view": ["view_id", "collection", "ip_address", "api_version"],
+        "bad_product_view_records": ["error_reason"],
+        "dim_device": ["browser", "os", "device_type"],
+        "dim_product": ["product_id"],
+        "dim_store": ["store_id"],
+        "dim_referrer": ["referrer_domain"],
+        "dim_location": ["ip_address", "domain", "country_code"],
+    }
+    for table, cols in columns.items():
+        for c in cols:
+            parts.append(
+                f"SELECT '{table}', '{c}', 'too_long', count(*) FILTER (WHERE length({c}) > {audit.LENGTH_LIMITS[c]}) "
+                f"FROM {table}"
+            )
+    for fk, dim in audit.FOREIGN_KEYS.items():
+        key = audit.TABLE_KEYS[dim][0][0]
+        parts.append(
+            f"SELECT 'fact_product_view', '{fk}', 'orphan', count(*) FROM fact_product_view f "
+            f"WHERE f.{fk} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{key} = f.{fk})"
+        )
+    body = "\nUNION ALL\n".join(parts)
+    return f"SELECT table_name, column_name, rule, CAST(violations AS BIGINT) AS violations FROM (\n{body}\n) WHERE violations > 0"
+
+
+# Key, reference and length violations across the star tables.
+CONSTRAINT_AUDIT_SQL = _audit_sql()

@@ -27,6 +27,7 @@ PAIRS = {
     "output_freshness": (rj.output_freshness_job, rj.OUTPUT_FRESHNESS_SQL),
     "monitoring_sweep": (rj.monitoring_sweep_job, rj.MONITORING_SWEEP_SQL),
     "dim_table_scan": (mj.dim_table_scan_job, mj.DIM_TABLE_SCAN_SQL),
+    "constraint_audit": (rj.constraint_audit_job, rj.CONSTRAINT_AUDIT_SQL),
 }
 
 
@@ -46,7 +47,9 @@ def _rows(rows):
 def tables(request, data_dir):
     folder = os.path.join(data_dir, request.param)
     con = duckdb.connect()
-    for name in ("fact_product_view", "bad_product_view_records", "dim_location"):
+    names = ["fact_product_view", "bad_product_view_records", "dim_device", "dim_date", "dim_product", "dim_store",
+             "dim_referrer", "dim_location"]
+    for name in names:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     return folder, con
 
