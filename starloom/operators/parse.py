@@ -50,23 +50,38 @@ def decode_payload(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def error_class(payload: Column, event: Column) -> Column:
-    """Error class of a payload and its lenient parse; NULL when valid."""
+ON_MISMATCH = ("quarantine", "keep")
+
+
+def error_class(payload: Column, event: Column, on_mismatch: str = "quarantine") -> Column:
+    """Error class of a payload and its lenient parse; NULL when valid.
+
+    With ``on_mismatch="keep"`` an object whose only fault is a wrongly typed
+    field is not rejected: it loads with that field NULL.
+    """
+    if on_mismatch not in ON_MISMATCH:
+        raise ValueError(f"on_mismatch must be one of {ON_MISMATCH}")
     not_corrupt = event.getField(CORRUPT_COLUMN).isNull()
     shape_ok = F.from_json(payload, TEXT_SCHEMA, JSON_OPTIONS).getField(CORRUPT_COLUMN).isNull()
+    missing_id = F.when(event.getField("id").isNull(), F.lit(MISSING_ID))
+    mismatch = missing_id if on_mismatch == "keep" else F.lit(SCHEMA_MISMATCH)
     return (
         F.when(payload.isNull() | payload.rlike(BLANK_PATTERN) | event.isNull(), F.lit(EMPTY_PAYLOAD))
-        .when(not_corrupt, F.when(event.getField("id").isNull(), F.lit(MISSING_ID)))
+        .when(not_corrupt, missing_id)
         .when(
             payload.rlike(OBJECT_START_PATTERN),
-            F.when(shape_ok, F.lit(SCHEMA_MISMATCH)).otherwise(F.lit(MALFORMED_JSON)),
+            F.when(shape_ok, mismatch).otherwise(F.lit(MALFORMED_JSON)),
         )
         .when(F.get_json_object(payload, "$").isNotNull(), F.lit(SCHEMA_MISMATCH))
         .otherwise(F.lit(MALFORMED_JSON))
     )
 
 
-def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
+def parse_messages(
+    messages: DataFrame,
+    keep: tuple[str, ...] = ("topic", "partition", "offset"),
+    on_mismatch: str = "quarantine",
+) -> DataFrame:
     """Parse every message; one row per message.
 
     Returns the ``keep`` envelope columns, ``payload``, the 16 event fields,
@@ -85,7 +100,7 @@ def parse_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic", "parti
         "payload",
         *[ev.getField(n).alias(n) for n in EVENT_FIELDS],
         F.coalesce(ev.getField(CORRUPT_COLUMN).isNotNull(), F.lit(False)).alias("corrupt"),
-        error_class(F.col("payload"), ev).alias("error_class"),
+        error_class(F.col("payload"), ev, on_mismatch).alias("error_class"),
     )
 
 

@@ -62,10 +62,15 @@ def load_batch(
     batch_id: int,
     ingested_at: datetime,
     policy: JoinPolicy = DEFAULT_POLICY,
+    on_mismatch: str = "quarantine",
 ) -> LoadResult:
-    """Load ``messages`` (topic, partition, offset, value) into the warehouse."""
+    """Load ``messages`` (topic, partition, offset, value) into the warehouse.
+
+    ``on_mismatch="keep"`` loads objects with a wrongly typed field (that
+    field NULL) instead of quarantining them.
+    """
     ts = ntz(ingested_at)
-    parsed = parse_messages(spread(messages)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_messages(spread(messages), on_mismatch=on_mismatch).persist(StorageLevel.MEMORY_AND_DISK)
     enriched = None
     firsts = None
     try:

@@ -90,3 +90,10 @@ def test_every_message_classified_once(spark, data_dir):
     parsed = parse_messages(msgs)
     assert parsed.count() == msgs.count()
     assert parsed.select("topic", "partition", "offset").distinct().count() == msgs.count()
+
+
+def test_keep_mismatched_fields(spark):
+    values = ['{"id":"a","time_stamp":"1"}', '{"time_stamp":"1"}', "123", "{bad"]
+    rows = parse_messages(messages_df(spark, values), on_mismatch="keep").orderBy("offset").collect()
+    assert [r["error_class"] for r in rows] == [None, MISSING_ID, SCHEMA_MISMATCH, MALFORMED_JSON]
+    assert rows[0]["id"] == "a" and rows[0]["time_stamp"] is None
