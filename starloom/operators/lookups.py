@@ -1,8 +1,9 @@
 """Foreign-key lookups and the fact projection.
 
 All five lookups are left outer equi-joins on a dimension's unique natural
-key, so an event whose natural key is NULL or not stored keeps its row with a
-NULL key. ``dim_date`` is not joined: the fact carries the computed hour key.
+key (loads keep natural keys unique; the constraint audit reports any
+repeat), so an event whose natural key is NULL or not stored keeps its row
+with a NULL key and no event row is repeated. ``dim_date`` is not joined: the fact carries the computed hour key.
 """
 
 from __future__ import annotations
@@ -10,40 +11,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import natural_key_text
 from starloom.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup
 from starloom.schemas import FACT_COLUMNS
 
+# Foreign key, its dimension, and the event columns holding its natural key.
+FOREIGN_KEYS = [
+    ("product_key", "dim_product", ("product_id",)),
+    ("store_key", "dim_store", ("store_id",)),
+    ("location_key", "dim_location", ("ip",)),
+    ("device_key", "dim_device", ("browser", "os", "device_type")),
+    ("referrer_key", "dim_referrer", ("referrer_domain",)),
+]
 
-def one_per_key(dim: DataFrame, natural: list[str], values: list[str]) -> DataFrame:
-    """One row per natural key (the one with the smallest values).
-
-    Loads keep natural keys unique; this only guards lookups against a
-    dimension filled by other means, so that no event row is repeated. The
-    aggregation is partitioned on the join key, so a shuffle join reuses it.
-    """
-    if len(values) == 1:
-        return dim.groupBy(*natural).agg(F.min(values[0]).alias(values[0]))
-    first = dim.groupBy(*natural).agg(F.min(F.struct(*values)).alias("_v"))
-    return first.select(*natural, *[F.col("_v").getField(v).alias(v) for v in values])
 
 
 def with_device_key(events: DataFrame, dim_device: DataFrame, policy=DEFAULT_POLICY, dim_bytes=None) -> DataFrame:
-    dim = one_per_key(dim_device, ["browser", "os", "device_type"], ["device_key"])
+    dim = dim_device.select("browser", "os", "device_type", "device_key")
     return lookup(events, dim, ["browser", "os", "device_type"], policy, right_bytes=dim_bytes)
 
 
 def with_product_key(events: DataFrame, dim_product: DataFrame, policy=DEFAULT_POLICY, dim_bytes=None) -> DataFrame:
-    dim = one_per_key(dim_product, ["product_id"], ["product_key"])
+    dim = dim_product.select("product_id", "product_key")
     return lookup(events, dim, ["product_id"], policy, right_bytes=dim_bytes)
 
 
 def with_store_key(events: DataFrame, dim_store: DataFrame, policy=DEFAULT_POLICY, dim_bytes=None) -> DataFrame:
-    dim = one_per_key(dim_store, ["store_id"], ["store_key"])
+    dim = dim_store.select("store_id", "store_key")
     return lookup(events, dim, ["store_id"], policy, right_bytes=dim_bytes)
 
 
 def with_referrer_key(events: DataFrame, dim_referrer: DataFrame, policy=DEFAULT_POLICY, dim_bytes=None) -> DataFrame:
-    dim = one_per_key(dim_referrer, ["referrer_domain"], ["referrer_key"])
+    dim = dim_referrer.select("referrer_domain", "referrer_key")
     return lookup(events, dim, ["referrer_domain"], policy, right_bytes=dim_bytes)
 
 
@@ -56,11 +55,10 @@ def with_location_key(
     while its measured size allows; otherwise the join shuffles and adaptive
     execution splits the partition of a hot address.
     """
-    renamed = dim_location.select(
-        F.col("ip_address").alias("ip"), "location_key", F.col("domain").alias("location_domain")
-    )
-    values = ["location_key", "location_domain"] if keep_domain else ["location_key"]
-    return lookup(events, one_per_key(renamed, ["ip"], values), ["ip"], policy, right_bytes=dim_bytes)
+    cols = [F.col("ip_address").alias("ip"), "location_key"]
+    if keep_domain:
+        cols.append(F.col("domain").alias("location_domain"))
+    return lookup(events, dim_location.select(*cols), ["ip"], policy, right_bytes=dim_bytes)
 
 
 def with_all_keys(
@@ -82,6 +80,27 @@ def with_all_keys(
     return with_referrer_key(out, dims["dim_referrer"], policy, n.get("dim_referrer"))
 
 
+def with_all_keys_from(events: DataFrame, keys: DataFrame) -> DataFrame:
+    """Attach the five foreign keys from one small table of every dimension's keys.
+
+    ``keys`` holds (dimension, natural_key, key) for all dimensions and is
+    broadcast once; the five lookups reuse that one broadcast. The caller
+    checks its size first.
+    """
+    table = F.broadcast(keys.select("dimension", "natural_key", F.col("key").cast("long").alias("key")))
+    out = events
+    for fk, dim, cols in FOREIGN_KEYS:
+        probe = natural_key_text(*[F.col(c) for c in cols])
+        out = out.withColumn(f"_{fk}", probe)
+        match = table.select(
+            F.col("dimension").alias(f"_{fk}_d"), F.col("natural_key").alias(f"_{fk}_n"), F.col("key").alias(fk)
+        )
+        out = out.join(
+            match, (F.col(f"_{fk}_d") == F.lit(dim)) & (F.col(f"_{fk}_n") == F.col(f"_{fk}")), "left"
+        ).drop(f"_{fk}", f"_{fk}_d", f"_{fk}_n")
+    return out
+
+
 def fact_columns(keyed: DataFrame, ingested_at) -> DataFrame:
     """Shape keyed, enriched events as fact rows (with partition and offset)."""
     return keyed.select(

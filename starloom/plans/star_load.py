@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from starloom.operators import dimensions, facts, quarantine
 from starloom.operators.enrich import enrich_events
 from starloom.operators.joins import DEFAULT_POLICY, JoinPolicy
-from starloom.operators.lookups import fact_columns, with_all_keys
+from starloom.operators.lookups import fact_columns, with_all_keys, with_all_keys_from
 from starloom.operators.parse import bad_messages, parse_messages, valid_events
 from starloom.schemas import DIMENSIONS, FACT_COLUMNS
 from starloom.session import ntz
@@ -90,16 +90,18 @@ def load_batch(
         appended, before, added = load_dimensions(wh, enriched, policy)
 
         firsts = facts.first_per_id(enriched).persist(StorageLevel.MEMORY_AND_DISK)
+        history_bytes = wh.bytes("fact_product_view")
+        # prune history to the batch's id ranges only when it is too big to ship
+        ranges = None if history_bytes <= policy.max_broadcast_bytes else facts.id_ranges(firsts)
         fresh = facts.unseen_views(
-            firsts,
-            wh.read("fact_product_view"),
-            policy,
-            existing_bytes=wh.bytes("fact_product_view"),
-            id_ranges=facts.id_ranges(firsts),
+            firsts, wh.read("fact_product_view"), policy, existing_bytes=history_bytes, id_ranges=ranges
         )
         dim_tables = {n: wh.read(n) for n in DIMENSIONS}
         dim_bytes = {n: wh.bytes(n) for n in DIMENSIONS}
-        keyed = with_all_keys(fresh, dim_tables, policy, dim_bytes=dim_bytes)
+        if sum(dim_bytes.values()) <= policy.max_broadcast_bytes:
+            keyed = with_all_keys_from(fresh, dimensions.stored_keys(dim_tables))
+        else:
+            keyed = with_all_keys(fresh, dim_tables, policy, dim_bytes=dim_bytes)
         # sorted by id within each file, so later batches can skip row groups
         new_facts = fact_columns(keyed, ts).select(*FACT_COLUMNS).sortWithinPartitions("view_id")
         stored_facts = wh.append("fact_product_view", new_facts, label=f"batch-{batch_id}")

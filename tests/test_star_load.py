@@ -158,3 +158,13 @@ def test_key_collision_is_refused(spark):
     with pytest.raises(KeyCollision):
         load_batch(wh, messages_df(spark, [payload(event(id="x", store_id="7"))]), 0, T0)
     assert wh.read("fact_product_view").count() == 0
+
+
+def test_lookup_paths_agree(spark, loaded):
+    from starloom.operators.joins import JoinPolicy
+
+    whole, _ = loaded
+    wh = new_warehouse(spark)
+    tiny = JoinPolicy(max_broadcast_rows=1, max_broadcast_bytes=1)  # forces the shuffle-join paths
+    load_batch(wh, messages_df(spark, sample_values()), 0, T0, policy=tiny)
+    assert snapshot(wh) == snapshot(whole)
