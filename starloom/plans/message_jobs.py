@@ -132,16 +132,16 @@ def domain_country_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_class_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages per error class over the whole topic, VALID included."""
-    counts = (
-        parsed(spark, folder)
-        .groupBy(F.coalesce(F.col("error_class"), F.lit(VALID)).alias("error_class"))
-        .agg(F.count(F.lit(1)).alias("messages"))
-    )
-    classes = spark.createDataFrame([(c,) for c in ERROR_CLASSES + [VALID]], "error_class string")
-    return classes.join(F.broadcast(counts), "error_class", "left").select(
-        "error_class", F.coalesce(F.col("messages"), F.lit(0)).cast("long").alias("messages")
-    )
+    """Messages per error class over the whole topic, VALID included.
+
+    One global aggregation of five conditional counts (partial counts per
+    task, no shuffle by class), unpivoted to one row per class.
+    """
+    cls = F.coalesce(F.col("error_class"), F.lit(VALID))
+    names = ERROR_CLASSES + [VALID]
+    counts = parsed(spark, folder).agg(*[F.count_if(cls == n).alias(n) for n in names])
+    pairs = ", ".join(f"'{n}', `{n}`" for n in names)
+    return counts.selectExpr(f"stack({len(names)}, {pairs}) as (error_class, messages)")
 
 
 def product_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
