@@ -32,11 +32,12 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs put their checkpoints and scratch tables under it, never in a
-    machine-local folder. Raises when the session does not name one.
+    machine-local folder. A checkpoint folder set on the SparkContext is used
+    when the setting is absent. Raises when the session names neither.
     """
     value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.conf.get("spark.checkpoint.dir", None)
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder shared by all executors")
     if spark.sparkContext.getCheckpointDir() is None:

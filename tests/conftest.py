@@ -25,7 +25,6 @@ def spark():
     session = builder.getOrCreate()
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-        session.conf.set("spark.checkpoint.dir", session.sparkContext.getCheckpointDir())
     session.sparkContext.setLogLevel("ERROR")
     configure(session)
     yield session

@@ -160,11 +160,12 @@ def test_key_collision_is_refused(spark):
     assert wh.read("fact_product_view").count() == 0
 
 
-def test_lookup_paths_agree(spark, loaded):
+def test_lookup_paths_agree(spark):
     from starloom.operators.joins import JoinPolicy
 
-    whole, _ = loaded
+    default = new_warehouse(spark)
+    load_batch(default, messages_df(spark, sample_values()), 0, T0)
     wh = new_warehouse(spark)
     tiny = JoinPolicy(max_broadcast_rows=1, max_broadcast_bytes=1)  # forces the shuffle-join paths
     load_batch(wh, messages_df(spark, sample_values()), 0, T0, policy=tiny)
-    assert snapshot(wh) == snapshot(whole)
+    assert snapshot(wh) == snapshot(default)
