@@ -74,17 +74,6 @@ def flow_bad_records(bad: DataFrame, as_of: datetime = DEFAULT_AS_OF, t: FlowThr
     return b.select("bad_records", (F.col("bad_records") <= t.max_bad_records).alias("passed"))
 
 
-REPORT_COLUMNS = [
-    "recent_rows",
-    "ingest_lag_minutes",
-    "processing_rate_rows_per_minute",
-    "bad_records",
-    "throughput_passed",
-    "lag_passed",
-    "bad_records_passed",
-    "passed",
-]
-
 
 def verdicts(t: FlowThresholds) -> list[Column]:
     """The eight report columns from recent_rows, ingest_lag_minutes, bad_records."""

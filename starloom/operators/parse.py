@@ -91,7 +91,7 @@ def parse_messages(
     # The parsed struct is emitted through a generator: later filters on the
     # error class then refer to its output columns instead of being pushed
     # below it with the whole from_json inlined (which would parse each
-    # payload once per reference).
+    # payload once per use).
     event = F.from_json("payload", TYPED_SCHEMA, JSON_OPTIONS)
     parsed = decoded.select(*keep, "payload", F.inline(F.array(F.struct(event.alias("_event")))))
     ev = F.col("_event")

@@ -102,7 +102,7 @@ def monitoring_sweep_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def constraint_audit_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Key, reference and length violations across the star tables."""
+    """Key, foreign-key and length violations across the star tables."""
     configure(spark)
     names = list(audit.TABLE_KEYS)
     tables = {n: read_table(spark, folder, n) for n in names}
@@ -269,5 +269,5 @@ def _audit_sql() -> str:
     return f"SELECT table_name, column_name, rule, CAST(violations AS BIGINT) AS violations FROM (\n{body}\n) WHERE violations > 0"
 
 
-# Key, reference and length violations across the star tables.
+# Key, foreign-key and length violations across the star tables.
 CONSTRAINT_AUDIT_SQL = _audit_sql()

@@ -23,7 +23,6 @@ from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.operators import dimensions, facts, quarantine
 from starloom.operators.enrich import enrich_events
@@ -116,12 +115,3 @@ def table_counts(wh: Warehouse, names: list[str]) -> dict[str, int]:
     """Row count of each table, in one job per table."""
     return {n: wh.read(n).count() for n in names}
 
-
-def counts_frame(spark, rows: list[tuple], schema: str) -> DataFrame:
-    """A small report DataFrame from per-table counts gathered by the driver."""
-    return spark.createDataFrame(rows, schema)
-
-
-def recent(df: DataFrame, as_of: datetime, minutes: int) -> DataFrame:
-    """Rows ingested strictly after ``as_of`` minus ``minutes``."""
-    return df.filter(F.col("ingested_at") > ntz(as_of) - F.make_dt_interval(mins=F.lit(minutes)))

@@ -35,11 +35,6 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """Bytes on storage under ``path`` (one metadata call, no Spark job)."""
     fs, jpath = _hadoop_fs(spark, path)
@@ -130,8 +125,3 @@ class Warehouse:
         rows.write.mode("errorifexists").parquet(part)
         return self.spark.read.schema(rows.schema).parquet(part)
 
-    def register(self, names: list[str] | None = None) -> None:
-        """Expose tables as temporary views under their own names."""
-        for name in names or list(self.schemas):
-            if self.exists(name):
-                self.read(name).createOrReplaceTempView(name)

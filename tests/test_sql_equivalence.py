@@ -1,4 +1,4 @@
-"""Report jobs equal their reference SQL run on DuckDB over the same tables."""
+"""Report jobs equal their SQL statements run on DuckDB over the same tables."""
 
 from __future__ import annotations
 
