@@ -95,8 +95,22 @@ def verdicts(t: FlowThresholds) -> list[Column]:
 def flow_report(
     fact: DataFrame, bad: DataFrame, as_of: datetime = DEFAULT_AS_OF, t: FlowThresholds = FlowThresholds()
 ) -> DataFrame:
-    """All four metrics with a verdict each; one row."""
-    both = fact_flow(fact, as_of, t.window_minutes).crossJoin(bad_flow(bad, as_of, t.window_minutes))
+    """All four metrics with a verdict each; one row.
+
+    The fact and quarantine aggregates (one row each) are stacked and folded
+    into one row.
+    """
+    f = fact_flow(fact, as_of, t.window_minutes).withColumn("bad_records", F.lit(None).cast("long"))
+    b = bad_flow(bad, as_of, t.window_minutes).select(
+        F.lit(None).cast("long").alias("recent_rows"),
+        F.lit(None).cast("double").alias("ingest_lag_minutes"),
+        "bad_records",
+    )
+    both = f.unionByName(b).agg(
+        F.max("recent_rows").alias("recent_rows"),
+        F.max("ingest_lag_minutes").alias("ingest_lag_minutes"),
+        F.max("bad_records").alias("bad_records"),
+    )
     return both.select(*verdicts(t))
 
 
