@@ -101,9 +101,9 @@ def load_batch(
             keyed = with_all_keys_from(fresh, dimensions.stored_keys(dim_tables))
         else:
             keyed = with_all_keys(fresh, dim_tables, policy, dim_bytes=dim_bytes)
+        new_facts = fact_columns(keyed, ts).select(*FACT_COLUMNS)
         # sorted by id within each file, so later batches can skip row groups
-        new_facts = fact_columns(keyed, ts).select(*FACT_COLUMNS).sortWithinPartitions("view_id")
-        stored_facts = wh.append("fact_product_view", new_facts, label=f"batch-{batch_id}")
+        stored_facts = wh.append("fact_product_view", new_facts, label=f"batch-{batch_id}", sort_by="view_id")
         return LoadResult(batch_id, ingested_at, quarantined, stored_facts, appended, before, added)
     finally:
         for df in (firsts, enriched, parsed):

@@ -110,17 +110,28 @@ class Warehouse:
         return f"{self.path(name)}/{label}-{stamp}-{uuid.uuid4().hex[:12]}"
 
     def append(
-        self, name: str, rows: DataFrame, label: str = "append", schema: T.StructType | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        label: str = "append",
+        schema: T.StructType | None = None,
+        sort_by: str | None = None,
     ) -> DataFrame:
         """Append ``rows`` as a new part of ``name``; return exactly those rows.
 
-        Rows are cast to ``schema`` (by default the table's declared schema).
-        The returned DataFrame reads the files just committed, so it does not
-        re-run the plan that produced them.
+        Rows are cast to ``schema`` (by default the table's declared schema)
+        and rebalanced so that adaptive execution sizes the files: a small
+        micro-batch writes one file, a large backfill many files of the
+        advisory size. ``sort_by`` orders rows within each file. The returned
+        DataFrame reads the files just committed, so it does not re-run the
+        plan that produced them.
         """
         schema = schema or self.schemas.get(name)
         if schema is not None:
             rows = rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        rows = rows.hint("rebalance")
+        if sort_by is not None:
+            rows = rows.sortWithinPartitions(sort_by)
         part = self.new_part(name, label)
         rows.write.mode("errorifexists").parquet(part)
         return self.spark.read.schema(rows.schema).parquet(part)
