@@ -49,3 +49,14 @@ def message_id(partition: Column, offset: Column) -> Column:
     return F.when(in_range, packed).otherwise(
         F.raise_error(F.lit("message position out of the id range")).cast("long")
     )
+
+
+def position_with_flag(partition: Column, offset: Column, flag: Column) -> Column:
+    """A message's position and a boolean packed into one ordered long.
+
+    Ordering follows (partition, offset), so ``min`` over it picks the first
+    message, and its lowest bit carries ``flag`` (1 when true) along. Being a
+    plain long, it lets Spark aggregate by hash instead of sorting structs.
+    """
+    position = partition.cast("long") * F.lit(1 << OFFSET_BITS) + offset
+    return position * 2 + F.when(flag, F.lit(1)).otherwise(F.lit(0))

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions import timeparts
+from starloom.functions import keys, timeparts
 from starloom.operators import dimensions
 from starloom.operators.enrich import enrich_events
 from starloom.operators.joins import DEFAULT_POLICY
@@ -150,15 +150,11 @@ def product_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     One message per id (the lowest partition, then offset) as the fact load
     keeps it; '' counts as a product id.
     """
-    per_id = (
-        valid(spark, folder)
-        .filter(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.min(F.struct("partition", "offset", F.col("product_id").isNotNull().alias("has"))).alias("w"))
-    )
+    packed = keys.position_with_flag(F.col("partition"), F.col("offset"), F.col("product_id").isNotNull())
+    per_id = valid(spark, folder).filter(F.col("id").isNotNull()).groupBy("id").agg(F.min(packed).alias("w"))
     totals = per_id.agg(
         F.count(F.lit(1)).alias("views"),
-        F.count_if(F.col("w.has")).alias("with_product"),
+        F.count_if(F.col("w") % 2 == 1).alias("with_product"),
     )
     pct = F.round(F.try_divide(F.col("with_product").cast("decimal(20,0)") * 100, F.col("views")), 2)
     return totals.select(

@@ -156,3 +156,12 @@ def test_message_id_packs_position(spark):
     df = spark.createDataFrame([(0, 5), (1, 5), (0, 6)], "p int, o long")
     ids = [r[0] for r in df.select(keys.message_id(F.col("p"), F.col("o"))).collect()]
     assert len(set(ids)) == 3 and min(ids) >= keys.MESSAGE_ID_BASE
+
+
+def test_position_with_flag_orders_by_position_and_keeps_flag(spark):
+    rows = [(1, 0, True), (0, 7, False), (0, 5, True), (2, 1, False)]
+    df = spark.createDataFrame(rows, "p int, o long, f boolean")
+    packed = keys.position_with_flag(F.col("p"), F.col("o"), F.col("f"))
+    got = [r[0] for r in df.select(packed).collect()]
+    assert sorted(range(4), key=lambda i: got[i]) == sorted(range(4), key=lambda i: rows[i][:2])
+    assert [v % 2 == 1 for v in got] == [f for _, _, f in rows]
