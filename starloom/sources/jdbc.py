@@ -33,6 +33,42 @@ def connection_properties(
     return props
 
 
+def read_table_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    props: dict[str, str],
+    partition_column: str | None = None,
+    bounds: tuple[int, int] | None = None,
+    num_partitions: int = 8,
+) -> DataFrame:
+    """Read a whole table over JDBC, in parallel ranges of a numeric key when given.
+
+    A large dimension is read as ``num_partitions`` range queries on
+    ``partition_column`` (its surrogate key, say) between ``bounds``; every
+    row is read, the bounds only spread the ranges. A small one is one query.
+    """
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=props)
+    lo, hi = bounds if bounds is not None else key_bounds(spark, url, table, partition_column, props)
+    return spark.read.jdbc(
+        url,
+        table,
+        column=partition_column,
+        lowerBound=lo,
+        upperBound=hi,
+        numPartitions=num_partitions,
+        properties=props,
+    )
+
+
+def key_bounds(spark: SparkSession, url: str, table: str, column: str, props: dict[str, str]) -> tuple[int, int]:
+    """Smallest and largest value of ``column``, computed by the database."""
+    q = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) key_bounds"
+    row = spark.read.jdbc(url, q, properties=props).first()
+    return int(row["lo"] or 0), int(row["hi"] or 0)
+
+
 def stored_keys(spark: SparkSession, url: str, table: str, keys: list[str], props: dict[str, str]) -> DataFrame:
     """The key columns of every row of ``table``."""
     cols = ", ".join(keys)
