@@ -33,3 +33,28 @@ def test_recent_rows_filter_reaches_the_scan(spark, data_dir):
     df = rj.recent_rows_job(spark, f"{data_dir}/sf0.001")
     df.collect()
     assert "GreaterThan(ingested_at" in plan_text(df)
+
+
+def test_history_is_not_shuffled_in_a_load(spark):
+    from conftest import event, messages_df, payload
+
+    from starloom.operators import facts
+    from starloom.operators.enrich import enrich_events
+    from starloom.operators.joins import JoinPolicy
+    from starloom.operators.parse import parse_messages, valid_events
+    from starloom.schemas import FACT_SCHEMA
+
+    history = spark.createDataFrame(
+        [tuple("h%d" % i if f == "view_id" else None for f in FACT_SCHEMA.fieldNames()) for i in range(50)],
+        FACT_SCHEMA,
+    )
+    batch = messages_df(spark, [payload(event(id=f"v{i}")) for i in range(5)] + [payload(event(id="h3"))])
+    enriched = enrich_events(valid_events(parse_messages(batch)))
+    firsts = facts.first_per_id(enriched)
+    small = JoinPolicy()
+    large = JoinPolicy(max_broadcast_bytes=1)  # history treated as too big to ship
+    for policy, size in ((small, 10), (large, 10**12)):
+        fresh = facts.unseen_views(firsts, history, policy, existing_bytes=size, id_ranges=facts.id_ranges(firsts))
+        assert sorted(r["id"] for r in fresh.collect()) == [f"v{i}" for i in range(5)]
+        text = plan_text(fresh)
+        assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
