@@ -73,13 +73,19 @@ def load_batch(
     enriched = None
     firsts = None
     try:
+        quarantine_bytes = wh.bytes("bad_product_view_records")
+        # read only the batch's positions of the quarantine once it is too big to ship
+        ranges = None
+        if quarantine_bytes > policy.max_broadcast_bytes:
+            ranges = quarantine.offset_ranges(bad_messages(parsed))
         q_rows = quarantine.new_quarantine_rows(
             bad_messages(parsed),
             wh.read("bad_product_view_records"),
             batch_id,
             ts,
             policy,
-            stored_bytes=wh.bytes("bad_product_view_records"),
+            stored_bytes=quarantine_bytes,
+            offset_ranges=ranges,
         )
         quarantined = wh.append("bad_product_view_records", q_rows, label=f"batch-{batch_id}")
 

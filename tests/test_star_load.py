@@ -169,3 +169,17 @@ def test_lookup_paths_agree(spark):
     tiny = JoinPolicy(max_broadcast_rows=1, max_broadcast_bytes=1)  # forces the shuffle-join paths
     load_batch(wh, messages_df(spark, sample_values()), 0, T0, policy=tiny)
     assert snapshot(wh) == snapshot(default)
+
+
+def test_large_quarantine_reads_only_the_batch_ranges(spark):
+    from starloom.operators.joins import JoinPolicy
+
+    wh = new_warehouse(spark)
+    tiny = JoinPolicy(max_broadcast_rows=1, max_broadcast_bytes=1)  # every stored table counts as large
+    values = ["{bad", payload(event(id="k1")), "", "[1"]
+    first = load_batch(wh, messages_df(spark, values), 0, T0, policy=tiny)
+    assert first.quarantined.count() == 3
+    again = load_batch(wh, messages_df(spark, values), 1, T1, policy=tiny)
+    assert again.quarantined.count() == 0 and again.facts.count() == 0
+    more = load_batch(wh, messages_df(spark, ["{x"], first_offset=50), 2, T1, policy=tiny)
+    assert [r["offset"] for r in more.quarantined.collect()] == [50]
