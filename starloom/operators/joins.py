@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 class JoinPolicy:
     # Largest row count a table may have to be shipped to every executor.
     max_broadcast_rows: int = 1_000_000
-    # Largest estimated size, from file sizes, of a stored table to ship.
-    max_broadcast_bytes: int = 64 * 1024 * 1024
+    # Largest stored (compressed parquet) size of a table to ship. Decoded
+    # rows take several times more memory, so this stays well below what an
+    # executor can hold; only the needed columns are shipped, which shrinks
+    # the real payload further.
+    max_broadcast_bytes: int = 32 * 1024 * 1024
 
 
 DEFAULT_POLICY = JoinPolicy()
