@@ -68,3 +68,17 @@ def test_two_batches_equal_one(spark, odd):
     a, b = contents(one), contents(two)
     for name in STAR_SCHEMAS:
         assert a[name] == b[name], name
+
+
+def test_surrogate_keys_reuse_stored_and_never_collide(spark, odd):
+    keys = mj.surrogate_keys_job(spark, odd)
+    rows = keys.collect()
+    assert all(r["surrogate_key"] is not None for r in rows)
+    per_dim: dict[str, dict[str, int]] = {}
+    for r in rows:
+        per_dim.setdefault(r["dimension"], {})[r["natural_key"]] = r["surrogate_key"]
+    for name, mapping in per_dim.items():
+        assert len(set(mapping.values())) == len(mapping), name
+    stored = {r["product_id"]: r["product_key"] for r in read_table(spark, odd, "dim_product").collect()}
+    assert all(per_dim["dim_product"][k] == v for k, v in stored.items())
+    assert all(int(k) == v for k, v in per_dim["dim_date"].items())
