@@ -76,7 +76,7 @@ def _table_checks(name: str, df: DataFrame) -> DataFrame:
 
 
 def _orphans(fact: DataFrame, dims: dict[str, DataFrame], sizes: dict[str, int | None], policy: JoinPolicy) -> DataFrame:
-    present = [fk for fk in FOREIGN_KEYS if fk in fact.columns]
+    present = [fk for fk in FOREIGN_KEYS if fk in fact.columns and FOREIGN_KEYS[fk] in dims]
     rows = fact.select(*present)
     for fk in present:
         dim = dims[FOREIGN_KEYS[fk]]
@@ -100,7 +100,7 @@ def constraint_audit(
 ) -> DataFrame:
     """Every (table_name, column_name, rule) with at least one violation."""
     parts = [_table_checks(name, df) for name, df in tables.items() if name in TABLE_KEYS]
-    if "fact_product_view" in tables:
+    if "fact_product_view" in tables and any(d in tables for d in FOREIGN_KEYS.values()):
         parts.append(_orphans(tables["fact_product_view"], tables, sizes or {}, policy))
     out = parts[0]
     for p in parts[1:]:
