@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import byte_bpe, mixing, piece_counts, quality_rules, sharding, url_rules
+from starloom.llm import byte_bpe, mixing, piece_counts, quality_rules, sharding, shingle_join, url_rules
 from starloom.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -19,6 +19,17 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share 85% of their four-word shingles, directly or through others."""
+    return shingle_join.similar_texts(read_table(spark, folder, "documents"), length=4, percent=85)
+
+
+def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Of documents that share 80% of their five-word shingles, keep the one with the smallest id."""
+    classes = shingle_join.similar_texts(docs, length=5, percent=80)
+    return docs.join(classes.where("component_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti")
+
+
 def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
     """Encode every text, decode it again, and digest both."""
     ranks = byte_bpe.read_ranks(rank_path)
