@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import byte_bpe, mixing, piece_counts, quality_rules, sharding, shingle_join, url_rules
+from starloom.llm import byte_bpe, mixing, piece_counts, quality_rules, repeated_passages, sharding, shingle_join, url_rules
 from starloom.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -30,6 +30,19 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) ->
     return docs.join(classes.where("component_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti")
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that start earlier in the corpus."""
+    cut = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return cut.select(
+        "doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
     """Encode every text, decode it again, and digest both."""
     ranks = byte_bpe.read_ranks(rank_path)
