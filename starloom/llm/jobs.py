@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import byte_bpe, mixing, piece_counts, quality_rules, repeated_passages, sharding, shingle_join, url_rules
+from starloom.llm import byte_bpe, mixing, near_vectors, piece_counts, quality_rules, repeated_passages, sharding, shingle_join, url_rules
 from starloom.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -95,6 +95,11 @@ def document_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", piece_counts.count_pieces(F.col("text"), vocabulary).alias("n_tokens"))
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of embeddings with a cosine of 0.9 or more."""
+    return near_vectors.link_vectors(read_table(spark, folder, "embeddings"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judge_texts(read_table(spark, folder, "documents"))
 
