@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import byte_bpe, mixing, near_vectors, piece_counts, quality_rules, repeated_passages, sharding, shingle_join, url_rules
+from starloom.llm import byte_bpe, line_dedup, mixing, near_vectors, piece_counts, quality_rules, repeated_passages, sharding, shingle_join, url_rules
 from starloom.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -30,6 +30,17 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) ->
     return docs.join(classes.where("component_id != doc_id").select("doc_id").distinct(), "doc_id", "left_anti")
 
 
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the lines that no earlier line repeats."""
+    return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents")).select("doc_id", "lines_removed", "text")
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Cut repeated lines; documents that have nothing of their own left go."""
+    cut = line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that start earlier in the corpus."""
     cut = repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.storage import materialize
+from starloom.operators.joins import DEFAULT_POLICY, small_enough
 
 # Weights of the sources in code point order, repeated as often as needed.
 WEIGHTS = (5, 2, 1)
@@ -94,8 +95,11 @@ def pivotal_round(rows: DataFrame, group: str, weight: str, chance: str, seed: i
         F.col(chance).alias("p"),
     )
     counts = level.groupBy("g").agg(F.count("*").alias("n"))
-    most = counts.agg(F.max("n")).first()[0] or 0
-    level = level.join(counts.withColumnRenamed("g", "_g"), F.col("g").eqNullSafe(F.col("_g"))).drop("_g")
+    most, n_groups = counts.agg(F.coalesce(F.max("n"), F.lit(0)), F.count("*")).first()
+    counts = counts.withColumnRenamed("g", "_g")
+    if small_enough(counts, DEFAULT_POLICY, rows=n_groups):
+        counts = F.broadcast(counts)
+    level = level.join(counts, F.col("g").eqNullSafe(F.col("_g"))).drop("_g")
     decided = [rows.where(F.coalesce(F.col(weight) <= 0, F.lit(True))).withColumn("extra", F.lit(0))]
     depth = 0
     while most > 0:
@@ -133,7 +137,9 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
     """
     size = F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     rows = materialize(docs.select(id_column, "source", size.alias("size")), "sizes")
-    targets = source_targets(rows).withColumnRenamed("source", "_source")
+    targets = materialize(source_targets(rows).withColumnRenamed("source", "_source"), "targets")
+    if small_enough(targets, DEFAULT_POLICY):
+        targets = F.broadcast(targets)
     rows = rows.join(targets, rows["source"].eqNullSafe(targets["_source"])).drop("_source")
     copies = F.least(F.lit(float(MAX_COPIES)), F.col("target") / F.greatest(F.col("source_size"), F.lit(1)))
     rows = rows.withColumn("copies", F.floor(copies)).withColumn("fraction", copies - F.floor(copies))
