@@ -25,7 +25,7 @@ from starloom.llm.storage import materialize
 
 MIN_SHARDS = 8
 SHARD_VECTORS = 200_000
-START_BEAM = 32
+START_BEAM = 16
 AUDITED = 256
 MIN_RECALL = 0.98
 

@@ -101,7 +101,7 @@ class SmallWorld:
     def _search(self, queries: np.ndarray, entry: np.ndarray, k: int, beam: int) -> tuple[np.ndarray, np.ndarray]:
         links, n = self.links[k], len(self.vectors)
         all_ids, all_near = [], []
-        step = max(16, min(BATCH, (1 << 26) // n))
+        step = max(16, min(BATCH, (1 << 21) // n))
         for a in range(0, len(queries), step):
             q, start = queries[a : a + step], entry[a : a + step]
             rows = np.arange(len(q))[:, None]
