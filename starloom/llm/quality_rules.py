@@ -32,10 +32,10 @@ MAX_REPEAT_PERCENT = 50
 # Spread that texts of one kind may always have, as standard deviations. It
 # keeps the matrix invertible where most texts share a value (no symbols, say).
 FEATURES = {
-    "log_word_length": (F.log(F.col("word_chars") / F.col("n_words")), 0.05),
-    "symbol_share": (F.sqrt(F.col("n_symbols") / F.col("word_chars")), 0.05),
-    "log_repeated_lines": (F.log1p(F.col("n_dup_lines")), 0.35),
-    "repeated_share": (F.sqrt(F.col("n_repeat_words") / F.col("n_words")), 0.15),
+    "log_word_length": ("ln(greatest(word_chars, 1) / greatest(n_words, 1))", 0.05),
+    "symbol_share": ("sqrt(n_symbols / greatest(word_chars, 1))", 0.05),
+    "log_repeated_lines": ("ln(1 + n_dup_lines)", 0.35),
+    "repeated_share": ("sqrt(n_repeat_words / greatest(n_words, 1))", 0.15),
 }
 CORE_SHARE = 0.75
 STEPS = 3
@@ -111,7 +111,7 @@ def judge_texts(docs: DataFrame, id_column: str = "doc_id", by: tuple[str, ...]
     large = rows.where(~F.col("base_failed")).groupBy(*by).agg(F.count("*").alias("n")).where(F.col("n") >= MIN_GROUP)
     rows = _join_groups(rows, large, by).withColumn("pooled", F.col("n").isNull()).drop("n")
     rows = rows.withColumn(fine, F.when(~F.col("pooled"), F.col(fine)))
-    rows = rows.withColumns({c: value for c, (value, _) in FEATURES.items()})
+    rows = rows.withColumns({c: F.expr(value) for c, (value, _) in FEATURES.items()})
     by = [*wide, fine, "pooled"]
     groups = robust_groups(rows.where(~F.col("base_failed")).select(*by, *FEATURES), by)
     judged = _join_groups(rows, groups, by)

@@ -32,6 +32,8 @@ SHARD_BYTES = 2_000_000
 _SLAB = 1 << 20
 # A run of strings is one number: where the first one starts, and how many there are.
 _RUN = 1 << 10
+# Stands for the content of runs already known to repeat an earlier one.
+_KNOWN_COPY = 0
 
 
 def anchors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -79,8 +81,16 @@ def _anchor_rows(texts: DataFrame, length: int) -> DataFrame:
         for batch in slices(batches, "text"):
             data, starts = text_bytes(batch.column("text"))
             anchor, content, text, start, count = anchors(data, starts, length)
-            ids = batch.column("id").take(pa.array(text))
-            columns = [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), ids, pa.array(start * _RUN + count)]
+            ids, run = batch.column("id").to_numpy()[text], start * _RUN + count
+            # Copies of an earlier run at hand need no search; dealt by place, they spare the tasks of frequent anchors.
+            order = np.lexsort((run, ids, content))
+            same = content[order][1:] == content[order][:-1]
+            copies = order[1:][same & (ids[order][1:] == ids[order][:-1]) & (run[order][1:] == run[order][:-1])]
+            copies = np.setdiff1d(order[1:][same], copies)
+            with np.errstate(over="ignore"):
+                anchor[copies] = mix(mix(ids[copies].astype(np.uint64)) + run[copies].astype(np.uint64))
+            content[copies] = _KNOWN_COPY
+            columns = [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(ids), pa.array(run)]
             yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "id", "run"])
 
     return texts.mapInArrow(scan, "anchor long, content long, id long, run long")
@@ -98,7 +108,7 @@ def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same_first = goes_on and batch.column(1)[0].as_py() == last[1]
         anchor, content = batch.column(0).to_numpy(), batch.column(1).to_numpy()
         new_anchor = np.append(not goes_on, anchor[1:] != anchor[:-1])
-        copy = ~new_anchor & np.append(same_first, content[1:] == content[:-1])
+        copy = ~new_anchor & np.append(same_first, content[1:] == content[:-1]) | (content == _KNOWN_COPY)
         # Contents by anchor; one that began in an earlier batch counts its held or written runs.
         group = np.cumsum(new_anchor) - (0 if goes_on else 1)
         contents = np.bincount(group[~copy], minlength=group[-1] + 1)
