@@ -5,10 +5,9 @@ purge runs only after proving every expired row is archived, and the verify
 step fails if any expired row remains, so an interrupted run can simply be
 run again.
 
-The purge rewrites only the parts of the raw table (one per landing run) that
-hold expired rows: their survivors are first written to a staging folder
-under the shared folder, then that copy overwrites the part, and the staging
-copy is removed only after the rewrites succeeded.
+The purge writes no data and removes none: it records, in one atomic step,
+that rows before the cutoff in the files present are deleted, and every read
+of the table leaves them out. Nothing can be lost by stopping it.
 """
 
 from __future__ import annotations
@@ -16,12 +15,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.session import ntz, scratch_path
-from starloom.sources.tables import Warehouse, _hadoop_fs
+from starloom.operators.joins import DEFAULT_POLICY, JoinPolicy, anti_join
+from starloom.session import ntz
+from starloom.sources.tables import Warehouse
 
 RAW = "raw_product_view"
 ARCHIVE = "raw_product_view_archive"
@@ -60,10 +60,16 @@ def create_archive(wh: Warehouse) -> DataFrame:
     return wh.spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
-def rows_to_archive(raw: DataFrame, archive: DataFrame, run: RetentionRun) -> DataFrame:
+def rows_to_archive(
+    raw: DataFrame,
+    archive: DataFrame,
+    run: RetentionRun,
+    archive_bytes: int | None = None,
+    policy: JoinPolicy = DEFAULT_POLICY,
+) -> DataFrame:
     """Expired raw rows whose id the archive lacks, stamped archived_at = as_of."""
     old = raw.filter(expired(raw, run.cutoff))
-    fresh = old.join(archive.select("id"), "id", "left_anti")
+    fresh = anti_join(old, archive, ["id"], policy, existing_bytes=archive_bytes)
     return fresh.select(*raw.columns, ntz(run.as_of).alias("archived_at"))
 
 
@@ -71,7 +77,7 @@ def copy_to_archive(wh: Warehouse, run: RetentionRun) -> DataFrame:
     """Append the rows of ``rows_to_archive``; return exactly those rows."""
     raw = wh.read_physical(RAW)
     archive = wh.read_physical(ARCHIVE)
-    rows = rows_to_archive(raw, archive, run)
+    rows = rows_to_archive(raw, archive, run, wh.bytes(ARCHIVE))
     target = archive.schema
     shaped = rows.select(
         *[
@@ -90,15 +96,19 @@ def recent_archived(as_of: datetime) -> Column:
 
 
 def verify(wh: Warehouse, run: RetentionRun) -> DataFrame:
-    """remaining (expired rows left), unarchived (of those, not archived), passed."""
+    """remaining (expired rows left), unarchived (of those, not archived), passed.
+
+    The archive is read only when an expired row is left.
+    """
     raw = wh.read_physical(RAW)
-    archived_ids = wh.read_physical(ARCHIVE).select("id").distinct()
     left = raw.filter(expired(raw, run.cutoff)).select("id")
-    marked = left.join(archived_ids.withColumn("_in_archive", F.lit(True)), "id", "left")
-    return marked.agg(
-        F.count(F.lit(1)).alias("remaining"),
-        F.count_if(F.col("_in_archive").isNull()).alias("unarchived"),
-    ).select("remaining", "unarchived", (F.col("remaining") == 0).alias("passed"))
+    remaining, unarchived = left.count(), 0
+    if remaining:
+        archive = wh.read_physical(ARCHIVE)
+        unarchived = anti_join(left, archive, ["id"], existing_bytes=wh.bytes(ARCHIVE), candidate_rows=remaining).count()
+    return wh.spark.createDataFrame(
+        [(remaining, unarchived, remaining == 0)], "remaining bigint, unarchived bigint, passed boolean"
+    )
 
 
 class RetentionError(RuntimeError):
@@ -114,56 +124,26 @@ def verify_or_raise(wh: Warehouse, run: RetentionRun) -> DataFrame:
 
     Any expected count a caller holds is not needed: only the table decides.
     """
-    row = verify(wh, run).first()
-    report = wh.spark.createDataFrame(
-        [(row["remaining"], row["unarchived"], row["passed"])], "remaining bigint, unarchived bigint, passed boolean"
-    )
+    report = verify(wh, run)
+    row = report.first()
     if not row["passed"]:
         raise RetentionError(f"{row['remaining']} expired rows remain in {RAW}", report)
     return report
 
 
-def parts_with_expired_rows(wh: Warehouse, run: RetentionRun) -> list[str]:
-    """Folders (append parts) of the raw table that hold an expired row.
-
-    Only one path per data file reaches the driver, never a row.
-    """
-    raw = wh.read_physical(RAW)
-    files = raw.filter(expired(raw, run.cutoff)).select(F.col("_metadata.file_path").alias("f")).distinct()
-    root = wh.path(RAW).rstrip("/").split("://")[-1]
-    parts = set()
-    for row in files.collect():
-        folder = row["f"].rsplit("/", 1)[0]
-        parts.add(folder if folder.split("://")[-1].rstrip("/") != root else None)
-    if None in parts:
-        return [wh.path(RAW)]
-    return sorted(parts)
-
-
 def purge(wh: Warehouse, run: RetentionRun) -> int:
     """Delete expired rows from the raw table once all are archived.
 
     Returns the number of rows deleted. Fails, deleting nothing, when an
-    expired row's id is missing from the archive. Only the append parts that
-    hold expired rows are rewritten: each one's survivors are staged under
-    the shared folder, then overwrite that part; parts without expired rows
-    are not touched. The staging copies are removed after all rewrites.
+    expired row's id is missing from the archive. Rows landed while the check
+    runs are in newer files, which the deletion does not cover.
     """
-    spark: SparkSession = wh.spark
+    checked_files = wh.storage_time()
     check = verify(wh, run).first()
     if check["unarchived"]:
         raise RetentionError(f"{check['unarchived']} expired rows are not archived; nothing deleted")
-    if check["remaining"] == 0:
-        return 0
-    staging = scratch_path(spark, "raw-survivors")
-    for i, part in enumerate(parts_with_expired_rows(wh, run)):
-        rows = spark.read.option("recursiveFileLookup", "true").parquet(part)
-        survivors = rows.filter(~expired(rows, run.cutoff))
-        staged_path = f"{staging}/{i}"
-        survivors.write.parquet(staged_path)
-        spark.read.schema(rows.schema).parquet(staged_path).write.mode("overwrite").parquet(part)
-    fs, jpath = _hadoop_fs(spark, staging)
-    fs.delete(jpath, True)
+    if check["remaining"]:
+        wh.delete_before(RAW, "transferred_at", run.cutoff, checked_files)
     return int(check["remaining"])
 
 

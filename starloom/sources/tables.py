@@ -9,18 +9,21 @@ Two kinds of location are used:
   sub-directory, so a failed append leaves nothing visible, and the rows of
   one append can be read back without scanning the rest of the table.
   Tables are read with ``recursiveFileLookup`` and an explicit schema, so old
-  files that lack a newer column read it as NULL.
+  files that lack a newer column read it as NULL. Rows are deleted by a mark
+  beside the tables that reads obey; the data files stay as they are.
 """
 
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.schemas import STAR_SCHEMAS
+from starloom.session import ntz
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,19 +94,50 @@ class Warehouse:
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read every committed row of ``name`` with its declared schema."""
         schema = schema or self.schemas[name]
-        return (
-            self.spark.read.schema(schema)
-            .option("recursiveFileLookup", "true")
-            .parquet(self.path(name))
-        )
+        rows = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.path(name))
+        return self._without_deleted(name, rows)
 
     def read_physical(self, name: str) -> DataFrame:
         """Read ``name`` with the union of the column sets of its files."""
-        return (
-            self.spark.read.option("mergeSchema", "true")
-            .option("recursiveFileLookup", "true")
-            .parquet(self.path(name))
-        )
+        reader = self.spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
+        return self._without_deleted(name, reader.parquet(self.path(name)))
+
+    def storage_time(self) -> int:
+        """The storage's own clock in milliseconds: no file present now is newer."""
+        fs, probe = _hadoop_fs(self.spark, f"{self.root}/_deleted/_clock-{uuid.uuid4().hex}")
+        fs.create(probe).close()
+        now = int(fs.getFileStatus(probe).getModificationTime())
+        fs.delete(probe, False)
+        return now
+
+    def delete_before(self, name: str, column: str, cutoff: datetime, files_until: int) -> None:
+        """Delete the rows of ``name`` whose zoneless time ``column`` is before ``cutoff``.
+
+        Only rows in files written up to ``files_until`` (see ``storage_time``) are
+        deleted. Creating the mark is one atomic step.
+        """
+        micros = (cutoff - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+        fs, mark = _hadoop_fs(self.spark, f"{self.root}/_deleted/{name}/{column}.{micros}.{files_until}")
+        if not fs.mkdirs(mark):
+            raise OSError(f"cannot write {mark.toString()}")
+
+    def _without_deleted(self, name: str, rows: DataFrame) -> DataFrame:
+        fs, marks = _hadoop_fs(self.spark, f"{self.root}/_deleted/{name}")
+        if not fs.exists(marks):
+            return rows
+        found = [status.getPath().getName().rsplit(".", 2) for status in fs.listStatus(marks)]
+        latest: dict[tuple[str, int], int] = {}
+        for column, micros, files_until in found:
+            key = (column, int(micros))
+            latest[key] = max(latest.get(key, 0), int(files_until))
+        for (column, micros), files_until in latest.items():
+            # A later cutoff for later files covers this one.
+            if any(c == column and m > micros and t >= files_until for (c, m), t in latest.items()):
+                continue
+            before = F.col(column) < ntz(datetime(1970, 1, 1) + timedelta(microseconds=micros))
+            present = F.unix_millis("_metadata.file_modification_time") <= files_until
+            rows = rows.filter(~(F.coalesce(before, F.lit(False)) & present))
+        return rows
 
     def new_part(self, name: str, label: str = "append") -> str:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")

@@ -147,7 +147,30 @@ def test_archive_copy_stamps_and_skips_archived(spark):
     assert retention.copy_to_archive(wh, run).count() == 0
 
 
-def test_purge_rewrites_only_parts_with_expired_rows(spark):
+def test_purge_stopped_before_its_mark_loses_nothing(spark, monkeypatch):
+    wh = retention_wh(spark)
+    run = retention.RetentionRun(datetime(2026, 4, 1), 30)
+    with monkeypatch.context() as m:
+        m.setattr(wh, "delete_before", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError, match="stopped"):
+            retention.run_retention(wh, run)
+    assert wh.read_physical("raw_product_view").count() == 6
+    assert tuple(retention.run_retention(wh, run).first()) == (0, 3, 0, 3, 3)
+
+
+def test_rows_landed_after_a_purge_are_kept_whatever_their_time(spark):
+    wh = retention_wh(spark)
+    run = retention.RetentionRun(datetime(2026, 4, 1), 30)
+    retention.run_retention(wh, run)
+    schema = "id bigint, raw_data string, transferred_at timestamp_ntz, topic string"
+    late = spark.createDataFrame([(20, "late", datetime(2026, 1, 1), "t")], schema)
+    late.write.parquet(wh.new_part("raw_product_view", "landing"))
+    raw = wh.read_physical("raw_product_view")
+    assert {r["id"]: r["topic"] for r in raw.collect()} == {3: None, 4: None, 5: None, 20: "t"}
+    assert tuple(retention.run_retention(wh, run).first()) == (1, 1, 0, 3, 4)
+
+
+def test_purge_leaves_data_files_alone(spark):
     wh = retention_wh(spark)
     run = retention.RetentionRun(datetime(2026, 4, 1), 30)
     recent = spark.createDataFrame(
