@@ -5,9 +5,9 @@ so every loader computes the same key for the same natural key, whatever
 batch it arrives in, without coordination or a global sequence. Loaders check
 new keys against stored ones and fail rather than store a collision.
 
-Quarantine and landing ids pack the message's (partition, offset) above
-2**62, which is injective and never meets the small serial ids of rows
-written before.
+Quarantine and landing ids pack the message's (topic, partition, offset)
+above 2**62, which is injective and never meets the small serial ids of rows
+written before. A topic's number is its place in ``schemas.TOPICS``.
 """
 
 from __future__ import annotations
@@ -15,10 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starloom.schemas import TOPICS
+
 KEY_SEPARATOR = "\u001f"
 MESSAGE_ID_BASE = 1 << 62
 OFFSET_BITS = 40
-MAX_PARTITION = (1 << 21) - 1
+PARTITION_BITS = 13
+MAX_TOPICS = 1 << 8
 
 
 def natural_key_text(*cols: Column) -> Column:
@@ -37,18 +40,23 @@ def hash_key(dimension: str, *cols: Column) -> Column:
     return hash_of(F.lit(dimension), natural_key_text(*cols))
 
 
-def message_id(partition: Column, offset: Column) -> Column:
-    """Unique bigint id for a message of one topic, derived from its position.
+def _packed_position(partition: Column, offset: Column) -> Column:
+    """Partition and offset as one ordered long; fails the job, rather than mixing positions up, out of range."""
+    in_range = partition.between(0, (1 << PARTITION_BITS) - 1) & offset.between(0, (1 << OFFSET_BITS) - 1)
+    packed = partition.cast("long") * F.lit(1 << OFFSET_BITS) + offset
+    return F.when(in_range, packed).otherwise(F.raise_error(F.lit("message position out of the id range")).cast("long"))
+
+
+def message_id(topic: Column, partition: Column, offset: Column) -> Column:
+    """Unique bigint id for a message, derived from its position.
 
-    Fails the job, rather than reusing an id, if the position is out of range.
+    Fails the job, rather than reusing an id, if the position is out of range
+    or the topic is not in ``TOPICS``.
     """
-    in_range = (
-        partition.between(0, MAX_PARTITION) & offset.between(0, (1 << OFFSET_BITS) - 1)
-    )
-    packed = F.lit(MESSAGE_ID_BASE) + partition.cast("long") * F.lit(1 << OFFSET_BITS) + offset
-    return F.when(in_range, packed).otherwise(
-        F.raise_error(F.lit("message position out of the id range")).cast("long")
-    )
+    number = F.array_position(F.array(*map(F.lit, TOPICS[:MAX_TOPICS])), topic) - 1
+    unknown = F.raise_error(F.concat(F.lit("topic without a number: "), F.coalesce(topic, F.lit("NULL")))).cast("long")
+    base = F.when(number >= 0, number * F.lit(1 << (OFFSET_BITS + PARTITION_BITS)) + F.lit(MESSAGE_ID_BASE))
+    return base.otherwise(unknown) + _packed_position(partition, offset)
 
 
 def position_with_flag(partition: Column, offset: Column, flag: Column) -> Column:
@@ -58,5 +66,4 @@ def position_with_flag(partition: Column, offset: Column, flag: Column) -> Colum
     message, and its lowest bit carries ``flag`` (1 when true) along. Being a
     plain long, it lets Spark aggregate by hash instead of sorting structs.
     """
-    position = partition.cast("long") * F.lit(1 << OFFSET_BITS) + offset
-    return position * 2 + F.when(flag, F.lit(1)).otherwise(F.lit(0))
+    return _packed_position(partition, offset) * 2 + F.when(flag, F.lit(1)).otherwise(F.lit(0))

@@ -1,14 +1,15 @@
 """Flow monitors: throughput, ingest lag, rate and bad records.
 
-Each metric is a global aggregate over a trailing window of ``ingested_at``;
-the fact and quarantine tables are each scanned once per report, with the
-window bound pushed to the parquet scan.
+Counts cover a trailing window of ``ingested_at``, which is a filter of the
+scan, so row groups outside it are skipped. Only the ingest lag looks at the
+newest row of the whole table, and reads that one column.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +30,9 @@ class FlowThresholds:
     max_bad_records: int = 100
 
 
-def recent_since(as_of: datetime | Column, minutes: int) -> Column:
-    """Strictly after ``as_of`` minus ``minutes``; NULL times are not recent."""
-    asof = as_of if isinstance(as_of, Column) else ntz(as_of)
-    return F.coalesce(F.col("ingested_at") > asof - F.make_dt_interval(mins=F.lit(minutes)), F.lit(False))
+def recent_since(as_of: datetime, minutes: int) -> Column:
+    """Strictly after ``as_of`` minus ``minutes``."""
+    return F.col("ingested_at") > ntz(as_of - timedelta(minutes=minutes))
 
 
 def lag_minutes(latest: Column, as_of: datetime | Column) -> Column:
@@ -42,39 +42,45 @@ def lag_minutes(latest: Column, as_of: datetime | Column) -> Column:
     return F.coalesce(micros.cast("double") / F.lit(float(MICROS_PER_MINUTE)), F.lit(NO_DATA_LAG))
 
 
-def fact_flow(fact: DataFrame, as_of: datetime, window_minutes: int) -> DataFrame:
-    """recent_rows and ingest_lag_minutes of the fact table in one pass."""
-    return fact.select("ingested_at").agg(
-        F.count_if(recent_since(as_of, window_minutes)).alias("recent_rows"),
-        lag_minutes(F.max("ingested_at"), as_of).alias("ingest_lag_minutes"),
-    )
+def recent_count(table: DataFrame, as_of: datetime, window_minutes: int, name: str) -> DataFrame:
+    """Rows of ``table`` ingested in the window, as column ``name``."""
+    return table.filter(recent_since(as_of, window_minutes)).agg(F.count(F.lit(1)).alias(name))
+
 
+def newest_lag(table: DataFrame, as_of: datetime) -> DataFrame:
+    return table.agg(lag_minutes(F.max("ingested_at"), as_of).alias("ingest_lag_minutes"))
 
-def bad_flow(bad: DataFrame, as_of: datetime, window_minutes: int) -> DataFrame:
-    return bad.select("ingested_at").agg(F.count_if(recent_since(as_of, window_minutes)).alias("bad_records"))
+
+def one_row(*parts: DataFrame) -> DataFrame:
+    """The columns of several one-row tables side by side."""
+    kinds = {f.name: f.dataType for part in parts for f in part.schema}
+    padded = [
+        part.select(*[(part[c] if c in part.columns else F.lit(None)).cast(kind).alias(c) for c, kind in kinds.items()])
+        for part in parts
+    ]
+    return reduce(DataFrame.unionByName, padded).agg(*[F.max(c).alias(c) for c in kinds])
 
 
 def flow_throughput(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF, t: FlowThresholds = FlowThresholds()) -> DataFrame:
-    f = fact_flow(fact, as_of, t.window_minutes)
+    f = recent_count(fact, as_of, t.window_minutes, "recent_rows")
     return f.select("recent_rows", (F.col("recent_rows") >= t.min_recent_rows).alias("passed"))
 
 
 def flow_ingest_lag(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF, t: FlowThresholds = FlowThresholds()) -> DataFrame:
-    f = fact_flow(fact, as_of, t.window_minutes)
+    f = newest_lag(fact, as_of)
     return f.select("ingest_lag_minutes", (F.col("ingest_lag_minutes") <= t.max_ingest_lag_minutes).alias("passed"))
 
 
 def flow_rate(fact: DataFrame, as_of: datetime = DEFAULT_AS_OF, t: FlowThresholds = FlowThresholds()) -> DataFrame:
-    f = fact_flow(fact, as_of, t.window_minutes)
+    f = recent_count(fact, as_of, t.window_minutes, "recent_rows")
     return f.select((F.col("recent_rows") / F.lit(float(t.window_minutes))).alias("processing_rate_rows_per_minute"))
 
 
 def flow_bad_records(bad: DataFrame, as_of: datetime = DEFAULT_AS_OF, t: FlowThresholds = FlowThresholds()) -> DataFrame:
-    b = bad_flow(bad, as_of, t.window_minutes)
+    b = recent_count(bad, as_of, t.window_minutes, "bad_records")
     return b.select("bad_records", (F.col("bad_records") <= t.max_bad_records).alias("passed"))
 
 
-
 def verdicts(t: FlowThresholds) -> list[Column]:
     """The eight report columns from recent_rows, ingest_lag_minutes, bad_records."""
     throughput = F.col("recent_rows") >= t.min_recent_rows
@@ -95,23 +101,30 @@ def verdicts(t: FlowThresholds) -> list[Column]:
 def flow_report(
     fact: DataFrame, bad: DataFrame, as_of: datetime = DEFAULT_AS_OF, t: FlowThresholds = FlowThresholds()
 ) -> DataFrame:
-    """All four metrics with a verdict each; one row.
+    """All four metrics with a verdict each; one row."""
+    return one_row(
+        recent_count(fact, as_of, t.window_minutes, "recent_rows"),
+        newest_lag(fact, as_of),
+        recent_count(bad, as_of, t.window_minutes, "bad_records"),
+    ).select(*verdicts(t))
 
-    The fact and quarantine aggregates (one row each) are stacked and folded
-    into one row.
-    """
-    f = fact_flow(fact, as_of, t.window_minutes).withColumn("bad_records", F.lit(None).cast("long"))
-    b = bad_flow(bad, as_of, t.window_minutes).select(
-        F.lit(None).cast("long").alias("recent_rows"),
-        F.lit(None).cast("double").alias("ingest_lag_minutes"),
-        "bad_records",
-    )
-    both = f.unionByName(b).agg(
-        F.max("recent_rows").alias("recent_rows"),
-        F.max("ingest_lag_minutes").alias("ingest_lag_minutes"),
-        F.max("bad_records").alias("bad_records"),
-    )
-    return both.select(*verdicts(t))
+
+class FlowCheckFailed(AssertionError):
+    pass
+
+
+def raise_on_failure(report: DataFrame, t: FlowThresholds = FlowThresholds()) -> DataFrame:
+    """Raise at the first failed metric of a one-row flow report; return the report otherwise."""
+    row = report.first()
+    limits = {
+        "throughput": ("recent_rows", "at least", t.min_recent_rows),
+        "lag": ("ingest_lag_minutes", "at most", t.max_ingest_lag_minutes),
+        "bad_records": ("bad_records", "at most", t.max_bad_records),
+    }
+    for metric, (column, bound, limit) in limits.items():
+        if not row[f"{metric}_passed"]:
+            raise FlowCheckFailed(f"{metric} failed: {column} is {row[column]}, expected {bound} {limit}")
+    return report
 
 
 def output_freshness(
@@ -124,7 +137,8 @@ def output_freshness(
     """Per output table: recent rows, ingest lag and a combined verdict."""
     frames = []
     for name, df in tables.items():
-        f = fact_flow(df, as_of, window_minutes).select(F.lit(name).alias("table_name"), "*")
+        f = one_row(recent_count(df, as_of, window_minutes, "recent_rows"), newest_lag(df, as_of))
+        f = f.select(F.lit(name).alias("table_name"), "*")
         frames.append(f)
     out = frames[0]
     for f in frames[1:]:

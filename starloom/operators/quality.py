@@ -1,15 +1,17 @@
 """Declarative data-quality checks over the fact and quarantine tables.
 
-A check is ``(name, metric, expected, operator)``. All metrics of one table
-are computed in a single aggregation pass (one scan instead of one query per
-check) and then unpivoted into one report row per check, in order. Every
-check is reported, even after a failure; raising is a separate step.
+A check is ``(name, metric, expected, operator)``; a metric is one of the
+twelve built-in ones or the first value of a SQL query. Metrics of recent rows
+are computed together behind a time filter that reaches the scan; those of the
+whole history read only the two columns they need. Every check is reported,
+even after a failure; raising is a separate step.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,84 +44,90 @@ def passes(actual: Column, expected: Column, operator: Column) -> Column:
 @dataclass(frozen=True)
 class Check:
     name: str
-    table: str  # "fact" or "quarantine"
+    source: str  # "history" or "recent" facts, "quarantine", or "sql"
     expected: float | None
     operator: str
+    sql: str | None = None
+
+
+@dataclass(frozen=True)
+class CheckWindows:
+    """What counts as recently ingested, and which event times are plausible."""
+
+    recent_hours: int = RECENT_HOURS
+    days_ahead: int = 1
+    days_back: int = 90
 
 
 # The twelve configured checks, in execution order.
 CHECKS: list[Check] = [
-    Check("fact_table_not_empty", "fact", 0, "gt"),
-    Check("no_null_view_id", "fact", 0, "eq"),
-    Check("no_null_event_ts", "fact", 0, "eq"),
-    Check("no_invalid_event_timestamps", "fact", 0, "eq"),
-    Check("no_duplicate_view_ids", "fact", 0, "eq"),
-    Check("product_key_coverage_above_40pct", "fact", 40, "gte"),
-    Check("recent_streaming_ingest_exists", "fact", 0, "gt"),
-    Check("no_null_store_key", "fact", 0, "eq"),
-    Check("no_null_device_key", "fact", 0, "eq"),
-    Check("no_null_date_key", "fact", 0, "eq"),
-    Check("no_null_ip_address", "fact", 0, "eq"),
+    Check("fact_table_not_empty", "history", 0, "gt"),
+    Check("no_null_view_id", "recent", 0, "eq"),
+    Check("no_null_event_ts", "recent", 0, "eq"),
+    Check("no_invalid_event_timestamps", "history", 0, "eq"),
+    Check("no_duplicate_view_ids", "recent", 0, "eq"),
+    Check("product_key_coverage_above_40pct", "history", 40, "gte"),
+    Check("recent_streaming_ingest_exists", "recent", 0, "gt"),
+    Check("no_null_store_key", "recent", 0, "eq"),
+    Check("no_null_device_key", "recent", 0, "eq"),
+    Check("no_null_date_key", "recent", 0, "eq"),
+    Check("no_null_ip_address", "recent", 0, "eq"),
     Check("bad_json_rate_below_threshold", "quarantine", 100, "lt"),
 ]
 CHECK_NAMES = [c.name for c in CHECKS]
 
 
-def _recent(as_of: datetime, hours: int = RECENT_HOURS) -> Column:
-    return F.col("ingested_at") > ntz(as_of) - F.make_dt_interval(hours=F.lit(hours))
+def sql_check(name: str, sql: str, expected: float | None = None, operator: str = "gt") -> Check:
+    """A check on the first value that ``sql`` returns."""
+    return Check(name, "sql", expected, operator, sql)
 
 
-def fact_metrics(as_of: datetime, recent_hours: int = RECENT_HOURS) -> dict[str, Column]:
-    """Aggregate expressions for the eleven fact-table checks."""
-    recent = F.coalesce(_recent(as_of, recent_hours), F.lit(False))
-    asof = ntz(as_of)
-    too_new = F.col("event_ts") > asof + F.make_dt_interval(days=F.lit(1))
-    too_old = F.col("event_ts") < asof - F.make_dt_interval(days=F.lit(90))
-    recent_rows = F.count_if(recent)
-    coverage = F.round(
-        F.try_divide(F.count("product_key").cast("decimal(20,0)") * 100, F.count(F.lit(1))), 2
-    )
+def _metrics(as_of: datetime, windows: CheckWindows) -> dict[str, dict[str, Column]]:
+    """Aggregate expressions of the built-in checks, by the rows they are computed over."""
+    too_new = F.col("event_ts") > ntz(as_of + timedelta(days=windows.days_ahead))
+    too_old = F.col("event_ts") < ntz(as_of - timedelta(days=windows.days_back))
+    rows = F.count(F.lit(1))
+    coverage = F.round(F.try_divide(F.count("product_key").cast("decimal(20,0)") * 100, rows), 2)
+    missing = {f"no_null_{c}": rows - F.count(c) for c in ("view_id", "event_ts", "store_key", "device_key", "date_key", "ip_address")}
     return {
-        "fact_table_not_empty": F.count(F.lit(1)),
-        "no_null_view_id": F.count_if(recent & F.col("view_id").isNull()),
-        "no_null_event_ts": F.count_if(recent & F.col("event_ts").isNull()),
-        "no_invalid_event_timestamps": F.count_if(too_new | too_old),
-        "no_duplicate_view_ids": recent_rows - F.count_distinct(F.when(recent, F.col("view_id"))),
-        "product_key_coverage_above_40pct": coverage,
-        "recent_streaming_ingest_exists": recent_rows,
-        "no_null_store_key": F.count_if(recent & F.col("store_key").isNull()),
-        "no_null_device_key": F.count_if(recent & F.col("device_key").isNull()),
-        "no_null_date_key": F.count_if(recent & F.col("date_key").isNull()),
-        "no_null_ip_address": F.count_if(recent & F.col("ip_address").isNull()),
+        "history": {
+            "fact_table_not_empty": rows,
+            "no_invalid_event_timestamps": F.count_if(too_new | too_old),
+            "product_key_coverage_above_40pct": coverage,
+        },
+        "recent": {
+            **missing,
+            "no_duplicate_view_ids": rows - F.count_distinct("view_id"),
+            "recent_streaming_ingest_exists": rows,
+        },
+        "quarantine": {"bad_json_rate_below_threshold": rows},
     }
 
 
-def quarantine_metrics(as_of: datetime, recent_hours: int = RECENT_HOURS) -> dict[str, Column]:
-    recent = F.coalesce(_recent(as_of, recent_hours), F.lit(False))
-    return {"bad_json_rate_below_threshold": F.count_if(recent)}
-
-
 def _unpivot(metrics: DataFrame, names: list[str]) -> DataFrame:
     pairs = ", ".join(f"'{n}', cast(`{n}` as double)" for n in names)
     return metrics.selectExpr(f"stack({len(names)}, {pairs}) as (check, actual)")
 
 
-def metric_rows(fact: DataFrame, bad: DataFrame, as_of: datetime, checks: list[Check] = CHECKS) -> DataFrame:
-    """(check, actual) for each check: one aggregation pass per table."""
-    fm, qm = fact_metrics(as_of), quarantine_metrics(as_of)
-    fact_names = [c.name for c in checks if c.table == "fact"]
-    bad_names = [c.name for c in checks if c.table == "quarantine"]
-    parts = []
-    if fact_names:
-        needed = fact.select("view_id", "event_ts", "product_key", "store_key", "device_key", "date_key",
-                             "ip_address", "ingested_at")
-        parts.append(_unpivot(needed.agg(*[fm[n].alias(n) for n in fact_names]), fact_names))
-    if bad_names:
-        parts.append(_unpivot(bad.select("ingested_at").agg(*[qm[n].alias(n) for n in bad_names]), bad_names))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _sql_metric(spark: SparkSession, check: Check) -> DataFrame:
+    """First value of the first row of the check's query; 0 when it has no row."""
+    row = spark.sql(check.sql).first()
+    value = 0.0 if row is None else None if row[0] is None else float(row[0])
+    return spark.createDataFrame([(check.name, value)], "check string, actual double")
+
+
+def metric_rows(
+    fact: DataFrame, bad: DataFrame, as_of: datetime, checks: list[Check] = CHECKS, windows: CheckWindows = CheckWindows()
+) -> DataFrame:
+    """(check, actual) for each check: one aggregation for each kind of rows."""
+    recent = F.col("ingested_at") > ntz(as_of - timedelta(hours=windows.recent_hours))
+    rows = {"history": fact, "recent": fact.filter(recent), "quarantine": bad.filter(recent)}
+    parts = [_sql_metric(fact.sparkSession, c) for c in checks if c.sql is not None]
+    for source, metrics in _metrics(as_of, windows).items():
+        names = [c.name for c in checks if c.source == source]
+        if names:
+            parts.append(_unpivot(rows[source].agg(*[metrics[n].alias(n) for n in names]), names))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def check_frame(spark: SparkSession, checks: list[Check] = CHECKS) -> DataFrame:
@@ -134,9 +142,14 @@ def quality_report(
     bad: DataFrame,
     as_of: datetime = DEFAULT_AS_OF,
     checks: list[Check] = CHECKS,
+    windows: CheckWindows = CheckWindows(),
 ) -> DataFrame:
-    """position, check, actual, expected, operator, passed; one row per check."""
-    metrics = metric_rows(fact, bad, as_of, checks)
+    """position, check, actual, expected, operator, passed; one row per check.
+
+    Add your own checks as ``sql_check(name, sql, expected, operator)``; their
+    queries see the session's tables and views. Names must differ.
+    """
+    metrics = metric_rows(fact, bad, as_of, checks, windows)
     spec = check_frame(spark, checks)
     report = spec.join(F.broadcast(metrics), "check", "left")
     return report.select(

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 TOPIC = "product_view"
+# Every topic that is landed or quarantined. Ids of stored messages depend on the order, so only append.
+TOPICS = (TOPIC,)
 
 # The 16 fields of a product-view event, in the order producers write them.
 EVENT_SCHEMA = T.StructType(

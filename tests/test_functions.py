@@ -154,7 +154,7 @@ def test_hash_keys_are_stable_and_non_negative(spark):
 
 def test_message_id_packs_position(spark):
     df = spark.createDataFrame([(0, 5), (1, 5), (0, 6)], "p int, o long")
-    ids = [r[0] for r in df.select(keys.message_id(F.col("p"), F.col("o"))).collect()]
+    ids = [r[0] for r in df.select(keys.message_id(F.lit("product_view"), F.col("p"), F.col("o"))).collect()]
     assert len(set(ids)) == 3 and min(ids) >= keys.MESSAGE_ID_BASE
 
 

@@ -35,6 +35,14 @@ LANDING_CASES = [
     ("{bad", False),
     ("NaN", False),
     (b'{"id":"\xff"}', False),
+    ("1],[2", False),
+    ('1},{"v":2', False),
+    ("1,2", False),
+    ("9" * 5000, True),
+    ("[" * 3000 + "]" * 3000, True),
+    ("-Infinity", False),
+    ("01", False),
+    ('"a" "b"', False),
 ]
 
 RAW_WITH_POSITION = RAW_SCHEMA
