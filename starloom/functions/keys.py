@@ -3,7 +3,7 @@
 Dimension keys are 63-bit hashes of the dimension name and the natural key,
 so every loader computes the same key for the same natural key, whatever
 batch it arrives in, without coordination or a global sequence. Loaders check
-new keys against stored ones and fail rather than store a collision.
+new keys against stored ones and hash a colliding one again.
 
 Quarantine and landing ids pack the message's (topic, partition, offset)
 above 2**62, which is injective and never meets the small serial ids of rows

@@ -4,12 +4,13 @@ Parquet tables enforce no keys, so the audit reports what a relational schema
 would have refused: NULL or repeated keys, fact foreign keys without a
 dimension row, and strings longer than their declared limit. Each table is
 scanned once: all its NULL, repeat and length counts come from one
-aggregation, and all six foreign keys of the fact table are checked in one
-pass of left joins against size-checked dimension keys.
+aggregation, and all six foreign keys of the fact table from another one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,21 +77,28 @@ def _table_checks(name: str, df: DataFrame) -> DataFrame:
 
 
 def _orphans(fact: DataFrame, dims: dict[str, DataFrame], sizes: dict[str, int | None], policy: JoinPolicy) -> DataFrame:
+    """Facts per foreign key column whose dimension row is missing.
+
+    Facts are counted per key value first, so a hot key is one row by the time
+    keys are looked up, and NULL keys never leave the scan.
+    """
     present = [fk for fk in FOREIGN_KEYS if fk in fact.columns and FOREIGN_KEYS[fk] in dims]
-    rows = fact.select(*present)
-    for fk in present:
-        dim = dims[FOREIGN_KEYS[fk]]
-        keys = dim.select(F.col(dim.columns[0]).cast("long").alias(fk)).distinct().withColumn(f"_{fk}", F.lit(True))
-        if small_enough(keys, policy, stored_bytes=sizes.get(FOREIGN_KEYS[fk])):
-            keys = F.broadcast(keys)
-        rows = rows.withColumn(fk, F.col(fk).cast("long")).join(keys, fk, "left")
-    agg = rows.agg(
-        *[F.count_if(F.col(fk).isNotNull() & F.col(f"_{fk}").isNull()).alias(fk) for fk in present]
+    entries = F.array(*[F.struct(F.lit(fk).alias("column_name"), F.col(fk).cast("long").alias("key")) for fk in present])
+    used = fact.select(F.inline(entries)).filter(F.col("key").isNotNull()).groupBy("column_name", "key").agg(
+        F.count(F.lit(1)).alias("facts")
+    )
+    stored = reduce(
+        DataFrame.unionByName,
+        [dims[FOREIGN_KEYS[fk]].select(F.lit(fk).alias("column_name"), F.col(dims[FOREIGN_KEYS[fk]].columns[0]).cast("long").alias("key"))
+         for fk in present],
+    )
+    known = [sizes.get(FOREIGN_KEYS[fk]) for fk in present]
+    if small_enough(stored, policy, stored_bytes=None if None in known else sum(known)):
+        stored = F.broadcast(stored)
+    orphans = used.join(stored, ["column_name", "key"], "left_anti").groupBy("column_name")
+    return orphans.agg(F.sum("facts").alias("violations")).select(
+        F.lit("fact_product_view").alias("table_name"), "column_name", F.lit("orphan").alias("rule"), "violations"
     )
-    pairs = ", ".join(f"'{fk}', cast(`{fk}` as bigint)" for fk in present)
-    return agg.selectExpr(
-        "'fact_product_view' as table_name", f"stack({len(present)}, {pairs}) as (column_name, violations)"
-    ).select("table_name", "column_name", F.lit("orphan").alias("rule"), "violations")
 
 
 def constraint_audit(

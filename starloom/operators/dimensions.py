@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import keys, urls
@@ -176,23 +176,22 @@ def new_rows(
     return rows_for(name, new_rows_all(events, {name: existing}, policy, existing_bytes))
 
 
-def key_report(
-    new_all: DataFrame,
-    existing: dict[str, DataFrame],
-    policy: JoinPolicy = DEFAULT_POLICY,
-    existing_bytes: int | None = None,
+def taken_keys(
+    new_all: DataFrame, stored: DataFrame, policy: JoinPolicy = DEFAULT_POLICY, existing_bytes: int | None = None
 ) -> DataFrame:
-    """Per dimension: rows added, their distinct keys, and new keys already stored.
+    """(dimension, key) of new rows whose key a stored row has; the stored keys are never shuffled for a small batch."""
+    on = ["dimension", "key"]
+    new_keys, stored = new_all.select(*on), stored.select(*on)
+    if small_enough(stored, policy, stored_bytes=existing_bytes):
+        stored = F.broadcast(stored)
+    elif small_enough(new_keys, policy):
+        stored = F.broadcast(stored.join(F.broadcast(new_keys.distinct()), on, "left_semi").distinct())
+    return new_keys.join(stored, on, "left_semi")
 
-    Stored keys are semi-joined to the new ones (broadcasting the stored
-    keys while they are small), then one aggregation counts all dimensions.
-    """
+
+def key_report(new_all: DataFrame, taken: DataFrame) -> DataFrame:
+    """Per dimension: rows added, their distinct keys, and new keys already stored."""
     new_keys = new_all.select("dimension", "key")
-    stored = stored_keys(existing).select("dimension", "key")
-    if small_enough(stored, policy, stored_bytes=existing_bytes):
-        taken = new_keys.join(F.broadcast(stored), ["dimension", "key"], "left_semi")
-    else:
-        taken = stored.join(new_keys, ["dimension", "key"], "left_semi")
     tagged = new_keys.withColumn("_stored", F.lit(False)).unionByName(taken.withColumn("_stored", F.lit(True)))
     return tagged.groupBy("dimension").agg(
         F.count_if(~F.col("_stored")).alias("added"),
@@ -201,8 +200,15 @@ def key_report(
     )
 
 
-class KeyCollision(RuntimeError):
-    pass
+def rekeyed(new_all: DataFrame, taken: DataFrame, attempt: int) -> DataFrame:
+    """Hash again, with a counter, every new row whose key is stored or belongs to a smaller new natural key."""
+    same_key = Window.partitionBy("dimension", "key").orderBy("natural_key")
+    rows = new_all.join(taken.distinct().withColumn("_taken", F.lit(True)), ["dimension", "key"], "left")
+    clashes = F.col("_taken").isNotNull() | (F.row_number().over(same_key) > 1)
+    other = keys.hash_of(F.col("dimension"), F.concat_ws(SEP, "natural_key", F.lit(attempt).cast("string")))
+    return rows.withColumn("_clashes", clashes).select(
+        "dimension", "natural_key", "domain", F.when(F.col("_clashes"), other).otherwise(F.col("key")).alias("key")
+    )
 
 
 def append_new_rows(
@@ -214,22 +220,27 @@ def append_new_rows(
 ) -> tuple[dict[str, DataFrame], dict[str, int | None], dict[str, int]]:
     """Append unseen natural keys of ``events`` to each dimension in ``names``.
 
-    One job finds and checks the new rows of every dimension (a key
-    collision raises before anything is written); then only dimensions with
-    new rows are written, one append each. Returns (appended rows, rows
-    before or None, rows added) per dimension.
+    One job finds and checks the new rows of every dimension; a new row whose
+    key is taken gets another one, stored keys never change. Then only
+    dimensions with new rows are written, one append each. Returns (appended
+    rows, rows before or None, rows added) per dimension.
     """
     names = list(names or SPECS)
     existing = {n: wh.read(n) for n in names}
     size = sum(wh.bytes(n) for n in names)
     before = {n: (existing[n].count() if count_before else None) for n in names}
     new_all = new_rows_all(events, existing, policy, size).persist(StorageLevel.MEMORY_AND_DISK)
+    held = [new_all]
+    stored = stored_keys(existing)
     try:
-        added = {n: 0 for n in names}
-        for r in key_report(new_all, existing, policy, size).collect():
-            added[r["dimension"]] = r["added"]
-            if r["distinct_keys"] != r["added"] or r["taken"]:
-                raise KeyCollision(f"surrogate key collision in {r['dimension']}; refusing to store it")
+        while True:
+            taken = taken_keys(new_all, stored, policy, size)
+            report = key_report(new_all, taken).collect()
+            if all(r["distinct_keys"] == r["added"] and not r["taken"] for r in report):
+                break
+            new_all = rekeyed(new_all, taken, len(held)).persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(new_all)
+        added = {n: 0 for n in names} | {r["dimension"]: r["added"] for r in report}
         appended = {}
         for n in names:
             if added[n]:
@@ -238,7 +249,8 @@ def append_new_rows(
                 appended[n] = wh.spark.createDataFrame([], wh.schema(n))
         return appended, before, added
     finally:
-        new_all.unpersist()
+        for rows in held:
+            rows.unpersist()
 
 
 def append_new(

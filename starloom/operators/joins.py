@@ -1,9 +1,9 @@
 """Join helpers that broadcast a side only when its measured size allows.
 
 A side is broadcast only after counting its rows against
-``JoinPolicy.max_broadcast_rows``; beyond that the join shuffles both sides and
-adaptive execution splits skewed partitions (one crawler IP can carry a large
-share of all events).
+``JoinPolicy.max_broadcast_rows``; when neither side is small the join shuffles
+both, and adaptive execution splits skewed partitions (one crawler IP can carry
+a large share of all events).
 """
 
 from __future__ import annotations
@@ -61,10 +61,17 @@ def lookup(
 
     Plain equality: a NULL key never matches and keeps its row. The row count
     of ``left`` is preserved because ``right`` is unique on the key.
+
+    A table too big to ship is first reduced to the keys of ``left``, if those
+    are few (a micro-batch, say): it is scanned, but never shuffled.
     """
     on = list(on)
     if small_enough(right, policy, right_rows, right_bytes):
-        right = F.broadcast(right)
+        return left.join(F.broadcast(right), on, "left")
+    keys = left.select(*on).distinct()
+    if small_enough(keys, policy):
+        # Unique on the key, so no longer than the keys themselves.
+        right = F.broadcast(right.join(F.broadcast(keys), on, "left_semi"))
     return left.join(right, on, "left")
 
 

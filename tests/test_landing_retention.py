@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import retention
 from starloom.operators.landing import landing_rows
+from starloom.plans.raw_landing import land_messages, not_seen
 from starloom.schemas import RAW_SCHEMA
 from starloom.session import ntz, scratch_path
 from starloom.sources.tables import Warehouse
@@ -93,6 +94,22 @@ def test_capped_runs_continue_in_order(spark):
     assert flat == sorted(flat) and len(set(flat)) == 7
 
 
+def test_landing_runs_start_where_the_last_one_ended(spark, monkeypatch):
+    wh = raw_warehouse(spark)
+    first = messages_df(spark, [f'{{"n":{i}}}' for i in range(5)]).unionByName(messages_df(spark, ['"a"', "{bad"], partition=1))
+    positions = lambda rows: sorted((r["partition"], r["offset"]) for r in rows.collect())
+    assert positions(land_messages(wh, first, datetime(2026, 3, 1), 3)) == [(0, 0), (0, 1), (0, 2)]
+    left = first.filter(not_seen(wh))
+    assert positions(left) == [(0, 3), (0, 4), (1, 0), (1, 1)]
+    with monkeypatch.context() as m:  # a stop after the append, before progress is recorded
+        m.setattr(wh, "append", lambda name, *a, _append=wh.append, **k: _append(name, *a, **k) if name == "raw_product_view" else 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            land_messages(wh, left, datetime(2026, 3, 2))
+    assert land_messages(wh, first, datetime(2026, 3, 3)).count() == 0
+    assert positions(wh.read("raw_product_view")) == [(0, 0), (0, 1), (0, 2), (0, 3), (0, 4), (1, 0)]
+    assert first.filter(not_seen(wh)).count() == 0
+
+
 def retention_wh(spark):
     cutoff = datetime(2026, 3, 2)
     raw = [

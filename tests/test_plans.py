@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
+from starloom.operators.dimensions import taken_keys
+from starloom.operators.joins import JoinPolicy, lookup
 from starloom.plans import message_jobs as mj
 from starloom.plans import report_jobs as rj
 
@@ -58,3 +63,31 @@ def test_history_is_not_shuffled_in_a_load(spark):
         assert sorted(r["id"] for r in fresh.collect()) == [f"v{i}" for i in range(5)]
         text = plan_text(fresh)
         assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        rj.flow_throughput_job, rj.flow_rate_job, rj.flow_bad_records_job, rj.no_null_view_id_job, rj.no_null_event_ts_job,
+        rj.no_duplicate_view_ids_job, rj.recent_streaming_ingest_exists_job, rj.no_null_store_key_job, rj.no_null_device_key_job,
+        rj.no_null_date_key_job, rj.no_null_ip_address_job, rj.bad_json_rate_job,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_monitor_windows_reach_the_scan(spark, data_dir, job):
+    df = job(spark, f"{data_dir}/sf0.001")
+    assert "GreaterThan(ingested_at" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_dimension_is_not_shuffled_for_a_small_batch(spark):
+    large = JoinPolicy(max_broadcast_bytes=1)
+    stored = spark.range(1000).select(F.col("id").alias("location_key"), F.concat(F.lit("10.0.0."), "id").alias("ip"))
+    batch = spark.createDataFrame([("10.0.0.7",), ("other",), (None,)], "ip string")
+    found = lookup(batch, stored, ["ip"], large, right_bytes=10**12)
+    assert {r["ip"]: r["location_key"] for r in found.collect()} == {"10.0.0.7": 7, "other": None, None: None}
+    keys = stored.select(F.lit("dim_location").alias("dimension"), F.col("location_key").alias("key"))
+    taken = taken_keys(keys.limit(3), keys, large, 10**12)
+    assert taken.count() == 3
+    for df in (found, taken):
+        text = plan_text(df)
+        assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text

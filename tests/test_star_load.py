@@ -9,7 +9,6 @@ from conftest import event, messages_df, payload
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import hash_key
-from starloom.operators.dimensions import KeyCollision
 from starloom.plans.star_load import load_batch
 from starloom.plans.star_schema import create_star_schema
 from starloom.schemas import DIMENSIONS, STAR_SCHEMAS
@@ -152,12 +151,13 @@ def test_history_ids_are_never_loaded_again(spark):
     assert [r["view_id"] for r in result.facts.collect()] == ["v9"]
 
 
-def test_key_collision_is_refused(spark):
+def test_colliding_key_gets_another_one(spark):
     taken = spark.range(1).select(hash_key("dim_store", F.lit("7"))).first()[0]
     wh = new_warehouse(spark, {"dim_store": [(taken, "other-store")]})
-    with pytest.raises(KeyCollision):
-        load_batch(wh, messages_df(spark, [payload(event(id="x", store_id="7"))]), 0, T0)
-    assert wh.read("fact_product_view").count() == 0
+    load_batch(wh, messages_df(spark, [payload(event(id="x", store_id="7"))]), 0, T0)
+    stores = {r["store_id"]: r["store_key"] for r in wh.read("dim_store").collect()}
+    assert stores["other-store"] == taken and len(set(stores.values())) == 2
+    assert wh.read("fact_product_view").first()["store_key"] == stores["7"]
 
 
 def test_lookup_paths_agree(spark):
