@@ -210,3 +210,24 @@ def monitoring_sweep(
         F.coalesce(F.col("bad_records"), F.lit(0)).cast("long").alias("bad_records"),
     )
     return filled.select("as_of", *verdicts(t)).orderBy("as_of")
+
+
+def incidents(report: DataFrame) -> DataFrame:
+    """Longest runs of failing ticks in the report of ``monitoring_sweep``.
+
+    The windows run over ticks, whose number follows from the parameters.
+    """
+    by_time = Window.orderBy("as_of")
+    upto = by_time.rowsBetween(Window.unboundedPreceding, 0)
+    failing = report.withColumn("run", F.count_if("passed").over(upto)).filter(~F.col("passed"))
+    first = (
+        F.when(~F.col("throughput_passed"), "throughput").when(~F.col("lag_passed"), "lag").otherwise("bad_records")
+    )
+    return failing.groupBy("run").agg(
+        F.min("as_of").alias("first_tick"),
+        F.max("as_of").alias("last_tick"),
+        F.count(F.lit(1)).alias("ticks"),
+        F.min_by(first, "as_of").alias("first_failure"),
+        F.max("ingest_lag_minutes").alias("max_lag_minutes"),
+        F.max("bad_records").alias("max_bad_records"),
+    ).drop("run")

@@ -101,6 +101,45 @@ def monitoring_sweep_job(spark: SparkSession, folder: str) -> DataFrame:
     return flow.monitoring_sweep(spark, _fact(spark, folder), _bad(spark, folder))
 
 
+def flow_incidents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which the flow monitor would have failed since loading began."""
+    start = datetime(2026, 1, 15)
+    return flow.incidents(flow.monitoring_sweep(spark, _fact(spark, folder), _bad(spark, folder), start=start, end=AS_OF))
+
+
+# Examples of a user's own checks, on views named like the tables.
+USER_CHECKS = [
+    quality.sql_check("max_copies", "SELECT max(n) FROM (SELECT count(*) AS n FROM fact_product_view GROUP BY view_id)", 1, "eq"),
+    quality.sql_check(
+        "orphan_locations",
+        "SELECT count(*) FROM fact_product_view LEFT ANTI JOIN dim_location USING (location_key) WHERE location_key IS NOT NULL",
+        0, "eq",
+    ),
+    quality.sql_check(
+        "top_ip_pct",
+        "SELECT 100.0D * max(n) FILTER (WHERE ip_address IS NOT NULL) / sum(n) "
+        "FROM (SELECT ip_address, count(*) AS n FROM fact_product_view GROUP BY ip_address)",
+        50, "lt",
+    ),
+    quality.sql_check(
+        "large_bad_batch",
+        "SELECT max(n) FROM (SELECT count(*) AS n FROM bad_product_view_records GROUP BY batch_id) HAVING max(n) > 100",
+        0, "eq",
+    ),
+    quality.sql_check("fact_rows", "SELECT count(*) FROM fact_product_view", None, "gt"),
+]
+
+
+def user_defined_checks_job(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The configured checks over a day instead of two hours, then ``USER_CHECKS``."""
+    fact, bad = _fact(spark, folder), _bad(spark, folder)
+    tables = {"fact_product_view": fact, "bad_product_view_records": bad, "dim_location": read_table(spark, folder, "dim_location")}
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    windows = quality.CheckWindows(recent_hours=24, days_ahead=2, days_back=30)
+    return quality.quality_report(spark, fact, bad, as_of, [*quality.CHECKS, *USER_CHECKS], windows)
+
+
 def constraint_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     """Key, foreign-key and length violations across the star tables."""
     configure(spark)
@@ -228,6 +267,18 @@ FROM m ORDER BY as_of
 """
 
 
+# Runs of failing five-minute ticks from 2026-01-15 to 2026-03-01.
+FLOW_INCIDENTS_SQL = f"""
+WITH r AS ({MONITORING_SWEEP_SQL.replace("2026-02-27", "2026-01-15")}),
+n AS (SELECT *, count(*) FILTER (WHERE passed) OVER (ORDER BY as_of) AS run FROM r)
+SELECT min(as_of) AS first_tick, max(as_of) AS last_tick, count(*) AS ticks,
+  arg_min(CASE WHEN NOT throughput_passed THEN 'throughput' WHEN NOT lag_passed THEN 'lag' ELSE 'bad_records' END, as_of)
+    AS first_failure,
+  max(ingest_lag_minutes) AS max_lag_minutes, max(bad_records) AS max_bad_records
+FROM n WHERE NOT passed GROUP BY run
+"""
+
+
 def _audit_sql() -> str:
     parts = []
     for table, keys in audit.TABLE_KEYS.items():

@@ -170,3 +170,15 @@ def test_monitoring_sweep_matches_brute_force(spark):
         assert r["recent_rows"] == len(recent), t
         assert r["bad_records"] == len(bad_recent), t
         assert r["ingest_lag_minutes"] == pytest.approx((t - max(seen)).total_seconds() / 60), t
+
+
+def test_failed_flow_metric_raises_with_its_value_and_limit(spark):
+    facts = spark.createDataFrame([fact_row(ingested_at=AS_OF - timedelta(minutes=40))], FACT_SCHEMA)
+    bad = bad_rows(spark, [])
+    with pytest.raises(flow.FlowCheckFailed, match="throughput failed: recent_rows is 0, expected at least 1"):
+        flow.raise_on_failure(flow.flow_report(facts, bad, AS_OF))
+    lenient = flow.FlowThresholds(window_minutes=60)
+    with pytest.raises(flow.FlowCheckFailed, match="lag failed: ingest_lag_minutes is 40.0, expected at most 15"):
+        flow.raise_on_failure(flow.flow_report(facts, bad, AS_OF, lenient), lenient)
+    fine = flow.FlowThresholds(window_minutes=60, max_ingest_lag_minutes=60)
+    assert flow.raise_on_failure(flow.flow_report(facts, bad, AS_OF, fine), fine).first()["passed"]

@@ -10,6 +10,7 @@ import pytest
 
 from starloom.plans import message_jobs as mj
 from starloom.plans import report_jobs as rj
+from starloom.plans import traffic
 
 PAIRS = {
     "quality_report": (rj.quality_report_job, rj.QUALITY_REPORT_SQL),
@@ -26,6 +27,8 @@ PAIRS = {
     "flow_bad_records": (rj.flow_bad_records_job, rj.FLOW_BAD_RECORDS_SQL),
     "output_freshness": (rj.output_freshness_job, rj.OUTPUT_FRESHNESS_SQL),
     "monitoring_sweep": (rj.monitoring_sweep_job, rj.MONITORING_SWEEP_SQL),
+    "flow_incidents": (rj.flow_incidents_job, rj.FLOW_INCIDENTS_SQL),
+    "traffic_report": (traffic.traffic_report_job, traffic.TRAFFIC_REPORT_SQL),
     "dim_table_scan": (mj.dim_table_scan_job, mj.DIM_TABLE_SCAN_SQL),
     "constraint_audit": (rj.constraint_audit_job, rj.CONSTRAINT_AUDIT_SQL),
 }
@@ -62,3 +65,19 @@ def test_job_equals_sql(spark, tables, name):
     res = con.execute(sql)
     assert [c[0] for c in res.description] == df.columns
     assert _rows(df.collect()) == _rows(res.fetchall())
+
+
+def test_user_checks_follow_the_configured_ones(spark, tables):
+    folder, con = tables
+    rows = rj.user_defined_checks_job(spark, folder).collect()
+    assert [r["position"] for r in rows] == list(range(1, 18))
+    assert [r["check"] for r in rows[12:]] == ["max_copies", "orphan_locations", "top_ip_pct", "large_bad_batch", "fact_rows"]
+    total, copies, top = con.execute(
+        "SELECT sum(n), max(n), (SELECT 100.0 * max(c) / (SELECT count(*) FROM fact_product_view) FROM "
+        "(SELECT count(*) AS c FROM fact_product_view WHERE ip_address IS NOT NULL GROUP BY ip_address)) "
+        "FROM (SELECT count(*) AS n FROM fact_product_view GROUP BY view_id)"
+    ).fetchone()
+    assert (rows[12]["actual"], rows[16]["actual"]) == (copies, total) and rows[16]["passed"]
+    assert rows[14]["actual"] == pytest.approx(top)
+    recent = con.execute("SELECT count(*) FROM fact_product_view WHERE ingested_at > TIMESTAMP '2026-02-28 00:00:00'").fetchone()
+    assert rows[6]["actual"] == recent[0]
