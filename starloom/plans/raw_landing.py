@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators.landing import POSITION, landing_rows
+from starloom.operators.landing import ID_SCHEMA, POSITION, landing_rows
 from starloom.operators.retention import ARCHIVE, RAW
 from starloom.schemas import RAW_SCHEMA
 from starloom.session import ntz
@@ -39,7 +39,7 @@ def not_seen(wh: Warehouse) -> Column:
 def land_messages(wh: Warehouse, messages: DataFrame, transferred_at: datetime, max_messages: int | None = None) -> DataFrame:
     """Append the landable messages that are new, at most ``max_messages``; return exactly those rows."""
     fresh = messages.filter(not_seen(wh))
-    archive = wh.read_physical(ARCHIVE) if wh.exists(ARCHIVE) else None
+    archive = wh.read(ARCHIVE, ID_SCHEMA) if wh.exists(ARCHIVE) else None
     stored = wh.bytes(RAW) + wh.bytes(ARCHIVE)
     rows = landing_rows(
         fresh, wh.read(RAW, RAW_SCHEMA), ntz(transferred_at), max_messages, archive=archive, stored_bytes=stored

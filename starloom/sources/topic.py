@@ -38,9 +38,13 @@ def kafka_options(
     max_offsets_per_trigger: int = MAX_PER_BATCH,
     fail_on_data_loss: bool = True,
     security: dict[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> dict[str, str]:
     """Options for ``readStream.format("kafka")`` from the earliest offset.
 
+    ``min_partitions`` splits a few large topic partitions into more Spark
+    partitions as they are read, without a shuffle.
+
     ``security`` holds ``kafka.security.protocol``, ``kafka.sasl.*`` and the
     like, supplied by the deployment rather than written here.
     """
@@ -51,6 +55,8 @@ def kafka_options(
         "maxOffsetsPerTrigger": str(max_offsets_per_trigger),
         "failOnDataLoss": str(fail_on_data_loss).lower(),
     }
+    if min_partitions is not None:
+        opts["minPartitions"] = str(min_partitions)
     opts.update(security or {})
     return opts
 

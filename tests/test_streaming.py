@@ -8,7 +8,7 @@ from conftest import event, messages_df, payload
 from pyspark.sql.utils import StreamingQueryException
 
 from starloom.plans.star_load import load_batch
-from starloom.schemas import ENVELOPE_SCHEMA
+from starloom.schemas import ENVELOPE_SCHEMA, RAW_SCHEMA
 from starloom.session import scratch_path
 from starloom.sources.topic import segment_stream
 from starloom.streaming import star_stream
@@ -62,3 +62,29 @@ def test_restart_after_failure_inside_a_batch(spark):
     batch = new_warehouse(spark)
     load_batch(batch, messages_df(spark, values()), 0, datetime(2026, 3, 1))
     assert snapshot(wh) == snapshot(batch)
+
+
+def test_stream_gives_every_envelope_once(spark):
+    topic = segments(spark, values(), 4)
+    got = []
+    stream = segment_stream(spark, topic).writeStream.foreachBatch(lambda batch, _: got.append(batch.collect()))
+    stream.option("checkpointLocation", scratch_path(spark, "test-cp")).trigger(availableNow=True).start().awaitTermination()
+    assert [len(rows) for rows in got if rows] == [4, 4, 3]
+    expected = messages_df(spark, values()).select(*ENVELOPE_SCHEMA.fieldNames()).collect()
+    found = {r["offset"]: r for rows in got for r in rows}
+    assert len(found) == 11 and all((found[r["offset"]]["value"], found[r["offset"]]["topic"]) == (r["value"], r["topic"]) for r in expected)
+
+
+def test_replays_land_and_count_once(spark):
+    topic = segments(spark, values(), 4)
+    wh = new_warehouse(spark)
+    for _ in range(2):  # a new checkpoint makes the second run replay every batch
+        for start in (star_stream.start_raw_landing, star_stream.start_batch_size_log):
+            if start is star_stream.start_raw_landing and not wh.exists("raw_product_view"):
+                wh.schemas["raw_product_view"] = RAW_SCHEMA
+                wh.append("raw_product_view", spark.createDataFrame([], RAW_SCHEMA))
+            start(segment_stream(spark, topic), wh, scratch_path(spark, "test-cp")).awaitTermination()
+    landed = wh.read("raw_product_view").collect()
+    assert sorted(r["offset"] for r in landed) == list(range(9))
+    assert {r["raw_data"].encode() for r in landed} == set(values()[:9])
+    assert sorted(r["messages"] for r in wh.read(star_stream.BATCH_SIZES).collect()) == [3, 4, 4]
