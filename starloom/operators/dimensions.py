@@ -14,6 +14,7 @@ checks the new keys, and only dimensions that gained rows are written.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -66,11 +67,11 @@ def key_text(cols: list[Column]) -> Column:
     return F.concat_ws(SEP, *cols)
 
 
-def observations(events: DataFrame, names: list[str]) -> DataFrame:
+def observations(events: DataFrame, names: list[str], order: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Distinct non-NULL natural keys per dimension: (dimension, natural_key, domain).
 
     ``domain`` is set for dim_location only: the page domain of the address's
-    first event by (partition, offset). Both aggregations have a map-side
+    first event by the columns ``order``. Both aggregations have a map-side
     partial step, so a hot key costs one row per task before the shuffle.
     """
     parts = []
@@ -90,7 +91,7 @@ def observations(events: DataFrame, names: list[str]) -> DataFrame:
         first = (
             events.filter(F.col("ip").isNotNull())
             .groupBy("ip")
-            .agg(F.min(F.struct("partition", "offset", "domain")).alias("first"))
+            .agg(F.min(F.struct(*order, "domain")).alias("first"))
         )
         parts.append(
             first.select(
@@ -133,9 +134,10 @@ def new_rows_all(
     existing: dict[str, DataFrame],
     policy: JoinPolicy = DEFAULT_POLICY,
     existing_bytes: int | None = None,
+    order: Sequence[str] = ("partition", "offset"),
 ) -> DataFrame:
     """(dimension, natural_key, domain, key) for natural keys no dimension stores yet."""
-    seen = observations(events, list(existing))
+    seen = observations(events, list(existing), order)
     stored = stored_keys(existing)
     unseen = anti_join(seen, stored, ["dimension", "natural_key"], policy, existing_bytes=existing_bytes)
     return unseen.withColumn("key", new_key(F.col("dimension"), F.col("natural_key")))
@@ -217,6 +219,7 @@ def append_new_rows(
     names: list[str] | None = None,
     policy: JoinPolicy = DEFAULT_POLICY,
     count_before: bool = False,
+    order: Sequence[str] = ("partition", "offset"),
 ) -> tuple[dict[str, DataFrame], dict[str, int | None], dict[str, int]]:
     """Append unseen natural keys of ``events`` to each dimension in ``names``.
 
@@ -229,7 +232,7 @@ def append_new_rows(
     existing = {n: wh.read(n) for n in names}
     size = sum(wh.bytes(n) for n in names)
     before = {n: (existing[n].count() if count_before else None) for n in names}
-    new_all = new_rows_all(events, existing, policy, size).persist(StorageLevel.MEMORY_AND_DISK)
+    new_all = new_rows_all(events, existing, policy, size, order).persist(StorageLevel.MEMORY_AND_DISK)
     held = [new_all]
     stored = stored_keys(existing)
     try:

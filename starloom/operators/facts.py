@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,20 +30,18 @@ EVENT_COLUMNS = [
 ]
 
 
-def first_per_id(events: DataFrame) -> DataFrame:
-    """Keep, for each non-NULL id, the event with the lowest (partition, offset).
+def first_per_id(
+    events: DataFrame, order: Sequence[str] = ("partition", "offset"), columns: Sequence[str] = tuple(EVENT_COLUMNS)
+) -> DataFrame:
+    """Keep, for each non-NULL id, the event that is lowest in the columns ``order``, with ``columns``.
 
-    Expressed as ``min(struct(partition, offset, ...))`` per id, a hash
-    aggregate with a map-side partial step, instead of a window that would
-    sort every event of an id in one task.
+    Expressed as ``min(struct(partition, offset, ...))`` per id, an aggregate
+    with a map-side partial step, instead of a window that would sort every
+    event of an id in one task.
     """
-    payload = [c for c in EVENT_COLUMNS if c != "id"]
-    firsts = (
-        events.filter(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.min(F.struct("partition", "offset", *payload)).alias("w"))
-    )
-    return firsts.select("id", *[F.col("w").getField(c).alias(c) for c in ["partition", "offset", *payload]])
+    kept = [*order, *[c for c in columns if c != "id"]]
+    firsts = events.filter(F.col("id").isNotNull()).groupBy("id").agg(F.min(F.struct(*kept)).alias("w"))
+    return firsts.select("id", *[F.col("w").getField(c).alias(c) for c in kept])
 
 
 def unseen_views(

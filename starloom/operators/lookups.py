@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.keys import natural_key_text
 from starloom.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup
-from starloom.schemas import FACT_COLUMNS
 
 # Foreign key, its dimension, and the event columns holding its natural key.
 FOREIGN_KEYS = [
@@ -101,11 +100,10 @@ def with_all_keys_from(events: DataFrame, keys: DataFrame) -> DataFrame:
     return out
 
 
-def fact_columns(keyed: DataFrame, ingested_at) -> DataFrame:
-    """Shape keyed, enriched events as fact rows (with partition and offset)."""
+def fact_columns(keyed: DataFrame, ingested_at, *extra: str) -> DataFrame:
+    """Shape keyed, enriched events as fact rows, after the columns ``extra``."""
     return keyed.select(
-        "partition",
-        "offset",
+        *extra,
         F.col("id").alias("view_id"),
         "date_key",
         "product_key",
@@ -123,6 +121,3 @@ def fact_columns(keyed: DataFrame, ingested_at) -> DataFrame:
         "api_version",
         ingested_at.alias("ingested_at"),
     )
-
-
-FACT_PROJECTION_COLUMNS = ["partition", "offset"] + FACT_COLUMNS

@@ -16,7 +16,6 @@ from starloom.operators import dimensions
 from starloom.operators.enrich import enrich_events
 from starloom.operators.joins import DEFAULT_POLICY
 from starloom.operators.lookups import (
-    FACT_PROJECTION_COLUMNS,
     fact_columns,
     with_all_keys,
     with_device_key,
@@ -218,7 +217,7 @@ def join_location_job(spark: SparkSession, folder: str) -> DataFrame:
 def fact_projection_job(spark: SparkSession, folder: str, ingested_at: datetime = DEFAULT_INGESTED_AT) -> DataFrame:
     """Every valid event shaped as a fact row, keys from the stored dimensions."""
     keyed = with_all_keys(enriched(spark, folder), _dims(spark, folder), DEFAULT_POLICY, _dim_bytes(spark, folder))
-    return fact_columns(keyed, ntz(ingested_at)).select(*FACT_PROJECTION_COLUMNS)
+    return fact_columns(keyed, ntz(ingested_at), "partition", "offset")
 
 
 def dim_table_scan_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ stored fact never points to a missing dimension row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -29,12 +30,13 @@ from starloom.operators.enrich import enrich_events
 from starloom.operators.joins import DEFAULT_POLICY, JoinPolicy
 from starloom.operators.lookups import fact_columns, with_all_keys, with_all_keys_from
 from starloom.operators.parse import bad_messages, parse_messages, valid_events
-from starloom.schemas import DIMENSIONS, FACT_COLUMNS
+from starloom.schemas import DIMENSIONS
 from starloom.session import ntz
 from starloom.sources.tables import Warehouse
 from starloom.sources.topic import spread
 
-LOAD_COLUMNS = ["partition", "offset"] + facts.EVENT_COLUMNS + ["domain"]
+POSITION = ("partition", "offset")
+LOAD_COLUMNS = [*POSITION, *facts.EVENT_COLUMNS, "domain"]
 
 
 @dataclass
@@ -55,6 +57,48 @@ def load_dimensions(
     return dimensions.append_new_rows(wh, enriched, DIMENSIONS, policy, count_before)
 
 
+def load_events(
+    wh: Warehouse,
+    events: DataFrame,
+    ingested_at: datetime,
+    label: str,
+    policy: JoinPolicy = DEFAULT_POLICY,
+    order: Sequence[str] = POSITION,
+) -> tuple[DataFrame, tuple[dict[str, DataFrame], dict[str, int | None], dict[str, int]]]:
+    """Append the dimension rows and facts that valid, parsed ``events`` add.
+
+    Where several events share an id or an address, the one lowest in the
+    columns ``order`` counts. Returns the facts added, and what
+    ``load_dimensions`` returns.
+    """
+    columns = [*order, *facts.EVENT_COLUMNS, "domain"]
+    enriched = enrich_events(events).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+    firsts = None
+    try:
+        loaded = dimensions.append_new_rows(wh, enriched, DIMENSIONS, policy, order=order)
+
+        firsts = facts.first_per_id(enriched, order).persist(StorageLevel.MEMORY_AND_DISK)
+        history_bytes = wh.bytes("fact_product_view")
+        # prune history to the batch's id ranges only when it is too big to ship
+        ranges = None if history_bytes <= policy.max_broadcast_bytes else facts.id_ranges(firsts)
+        fresh = facts.unseen_views(
+            firsts, wh.read("fact_product_view"), policy, existing_bytes=history_bytes, id_ranges=ranges
+        )
+        dim_tables = {n: wh.read(n) for n in DIMENSIONS}
+        dim_bytes = {n: wh.bytes(n) for n in DIMENSIONS}
+        if sum(dim_bytes.values()) <= policy.max_broadcast_bytes:
+            keyed = with_all_keys_from(fresh, dimensions.stored_keys(dim_tables))
+        else:
+            keyed = with_all_keys(fresh, dim_tables, policy, dim_bytes=dim_bytes)
+        # sorted by id within each file, so later batches can skip row groups
+        added = wh.append("fact_product_view", fact_columns(keyed, ntz(ingested_at)), label=label, sort_by="view_id")
+        return added, loaded
+    finally:
+        for df in (firsts, enriched):
+            if df is not None:
+                df.unpersist()
+
+
 def load_batch(
     wh: Warehouse,
     messages: DataFrame,
@@ -68,10 +112,7 @@ def load_batch(
     ``on_mismatch="keep"`` loads objects with a wrongly typed field (that
     field NULL) instead of quarantining them.
     """
-    ts = ntz(ingested_at)
     parsed = parse_messages(spread(messages), on_mismatch=on_mismatch).persist(StorageLevel.MEMORY_AND_DISK)
-    enriched = None
-    firsts = None
     try:
         quarantine_bytes = wh.bytes("bad_product_view_records")
         # read only the batch's positions of the quarantine once it is too big to ship
@@ -82,39 +123,16 @@ def load_batch(
             bad_messages(parsed),
             wh.read("bad_product_view_records"),
             batch_id,
-            ts,
+            ntz(ingested_at),
             policy,
             stored_bytes=quarantine_bytes,
             offset_ranges=ranges,
         )
         quarantined = wh.append("bad_product_view_records", q_rows, label=f"batch-{batch_id}")
-
-        enriched = (
-            enrich_events(valid_events(parsed)).select(*LOAD_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        appended, before, added = load_dimensions(wh, enriched, policy)
-
-        firsts = facts.first_per_id(enriched).persist(StorageLevel.MEMORY_AND_DISK)
-        history_bytes = wh.bytes("fact_product_view")
-        # prune history to the batch's id ranges only when it is too big to ship
-        ranges = None if history_bytes <= policy.max_broadcast_bytes else facts.id_ranges(firsts)
-        fresh = facts.unseen_views(
-            firsts, wh.read("fact_product_view"), policy, existing_bytes=history_bytes, id_ranges=ranges
-        )
-        dim_tables = {n: wh.read(n) for n in DIMENSIONS}
-        dim_bytes = {n: wh.bytes(n) for n in DIMENSIONS}
-        if sum(dim_bytes.values()) <= policy.max_broadcast_bytes:
-            keyed = with_all_keys_from(fresh, dimensions.stored_keys(dim_tables))
-        else:
-            keyed = with_all_keys(fresh, dim_tables, policy, dim_bytes=dim_bytes)
-        new_facts = fact_columns(keyed, ts).select(*FACT_COLUMNS)
-        # sorted by id within each file, so later batches can skip row groups
-        stored_facts = wh.append("fact_product_view", new_facts, label=f"batch-{batch_id}", sort_by="view_id")
-        return LoadResult(batch_id, ingested_at, quarantined, stored_facts, appended, before, added)
+        added, loaded = load_events(wh, valid_events(parsed), ingested_at, f"batch-{batch_id}", policy)
+        return LoadResult(batch_id, ingested_at, quarantined, added, *loaded)
     finally:
-        for df in (firsts, enriched, parsed):
-            if df is not None:
-                df.unpersist()
+        parsed.unpersist()
 
 
 def table_counts(wh: Warehouse, names: list[str]) -> dict[str, int]:

@@ -66,6 +66,10 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def _shaped(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    return rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 class Warehouse:
     """A folder of tables, each a directory of parquet files.
 
@@ -79,7 +83,12 @@ class Warehouse:
         self.schemas = dict(STAR_SCHEMAS if schemas is None else schemas)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """Folder of the table's files; another one after each ``replace``."""
+        fs, marks = _hadoop_fs(self.spark, f"{self.root}/_current/{name}")
+        if not fs.exists(marks):
+            return f"{self.root}/{name}"
+        latest = max(status.getPath().getName() for status in fs.listStatus(marks))
+        return f"{self.root}/_versions/{name}/{latest}"
 
     def exists(self, name: str) -> bool:
         return has_data_files(self.spark, self.path(name))
@@ -162,7 +171,7 @@ class Warehouse:
         """
         schema = schema or self.schemas.get(name)
         if schema is not None:
-            rows = rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+            rows = _shaped(rows, schema)
         rows = rows.hint("rebalance")
         if sort_by is not None:
             rows = rows.sortWithinPartitions(sort_by)
@@ -170,3 +179,17 @@ class Warehouse:
         rows.write.mode("errorifexists").parquet(part)
         return self.spark.read.schema(rows.schema).parquet(part)
 
+    def replace(self, name: str, rows: DataFrame, sort_by: str) -> None:
+        """Put ``rows``, which may derive from the table itself, in place of all its rows.
+
+        They are written to a new folder first. One atomic step then turns readers
+        to it, so a run that stops earlier changes nothing. The old files stay.
+        No other job may write to the table meanwhile: its rows would be left behind.
+        """
+        version = f"{self.storage_time():015d}-{uuid.uuid4().hex[:12]}"
+        rows = _shaped(rows, self.schemas[name]).sortWithinPartitions(sort_by)
+        rows.write.mode("errorifexists").parquet(f"{self.root}/_versions/{name}/{version}/replaced")
+        fs, mark = _hadoop_fs(self.spark, f"{self.root}/_current/{name}/{version}")
+        if not fs.mkdirs(mark):
+            raise OSError(f"cannot write {mark.toString()}")
+
