@@ -2,9 +2,11 @@
 
 Rows are dealt into shards by a hash of their id. One task builds the graph of
 a shard, then every vector streams past it as a query, so all pairs of shards
-meet. Before answering, each graph is audited: its links for some of its own
-vectors are compared with all true ones, and the search beam is widened until
-enough are found. Every reported link is verified in double precision.
+meet. Before answering, each graph is audited with queries that only just link
+with one of its vectors. No two of these vectors link, so a large group counts
+no more than a pair does. The search beam is widened until the queries find
+enough of their true links on average. Every reported link is verified in double
+precision.
 
 Only counts, and links that connect vectors not connected yet, are written; the
 pairs inside a group of near copies never are.
@@ -30,6 +32,26 @@ AUDITED = 256
 MIN_RECALL = 0.98
 
 
+def _barely_linked(vectors: np.ndarray, least: float) -> np.ndarray:
+    """Up to ``AUDITED`` queries, each turned away from another vector until the two only just link."""
+    rng = np.random.default_rng(0)
+    apart = np.zeros((min(AUDITED, len(vectors)), vectors.shape[1]))
+    n = 0
+    for i in rng.permutation(len(vectors)):
+        if n == len(apart):
+            break
+        if not (apart[:n] @ vectors[i] >= least).any():
+            apart[n] = vectors[i]
+            n += 1
+    apart = apart[:n]
+    aside = rng.normal(size=apart.shape)
+    aside -= np.einsum("ij,ij->i", aside, apart)[:, None] * apart
+    aside /= np.maximum(np.linalg.norm(aside, axis=1), 1e-300)[:, None]
+    cosine = least + (1 - least) / 100
+    turned = cosine * apart + np.sqrt(1 - cosine**2) * aside
+    return turned / np.linalg.norm(turned, axis=1)[:, None]
+
+
 class _Shard:
     """Graph of one shard's vectors, and which of them are known to be connected."""
 
@@ -38,11 +60,16 @@ class _Shard:
         self.graph = SmallWorld(self.vectors)
         self.group = np.arange(len(ids))
         self.beam = START_BEAM
-        audited = self.vectors[:: max(1, len(ids) // AUDITED)]
-        true = np.count_nonzero(audited @ self.vectors.T >= least)
-        while self.beam < len(ids) and len(self._links(audited)[0]) < MIN_RECALL * true:
+        audited = _barely_linked(self.vectors, least)
+        true = np.count_nonzero(audited @ self.vectors.T >= least, axis=1)
+        while self.beam < len(ids) and self._lost(audited, true) > 1 - MIN_RECALL:
             self.beam *= 2
 
+    def _lost(self, queries: np.ndarray, true: np.ndarray) -> float:
+        """Share of its ``true`` links that a query misses, on average."""
+        found = np.bincount(self._links(queries)[0], minlength=len(queries))
+        return float(np.mean((true - found) / np.maximum(true, 1)))
+
     def _links(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         # The graph works in single precision, so it is asked for slightly more.
         query, row = self.graph.within(queries, self.least - 1e-5, self.beam)

@@ -128,6 +128,18 @@ def test_vector_links_equal_brute_force(spark, small_batches):
     assert all(r["kept"] == (r["component_id"] == r["vec_id"]) for r in found)
 
 
+def test_a_large_group_does_not_hide_lost_pairs(monkeypatch):
+    monkeypatch.setattr(near_vectors, "START_BEAM", 1)
+    rng = np.random.default_rng(4)
+    pairs = np.repeat(rng.normal(size=(1000, 32)), 2, axis=0) + rng.normal(size=(2000, 32)) * 0.15
+    vectors = np.concatenate([pairs, rng.normal(size=32) + rng.normal(size=(1000, 32)) * 0.01])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    linked = np.flatnonzero((unit[:2000] @ unit.T >= 0.9).sum(axis=1) > 1)
+    ids = np.arange(len(vectors))
+    a, _, n = near_vectors._Shard(ids, vectors, 0.9).answer(ids, vectors)
+    assert len(linked) > 1500 and np.isin(linked, a[n > 0]).mean() >= 0.98
+
+
 def test_no_vectors(spark):
     assert near_vectors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
 
