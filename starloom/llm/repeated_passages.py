@@ -100,8 +100,14 @@ def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by anchor, content, id and run: later copies (``copy``), and the first run of each content where an anchor has several."""
     held: pa.RecordBatch | None = None
     several = False
-    last = (None, None)
+    last = (None,) * 4
     for batch in batches:
+        if not batch.num_rows:
+            continue
+        # A row that repeats an id brings the same runs again; they are no copies of themselves.
+        pairs = zip((c.to_numpy() for c in batch.columns), last)
+        again = np.logical_and.reduce([np.append(c[0] == before, c[1:] == c[:-1]) for c, before in pairs])
+        batch = batch.filter(pa.array(~again))
         if not batch.num_rows:
             continue
         goes_on = batch.column(0)[0].as_py() == last[0]
@@ -122,7 +128,7 @@ def _recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         several = bool(contents[group[-1]] > 1)
         if not (goes_on and group[-1] == 0):
             held = batch.slice(int(np.flatnonzero(new_anchor)[-1]), 1)
-        last = (anchor[-1], content[-1])
+        last = tuple(c[-1].as_py() for c in batch.columns)
 
 
 def _passages(length: int):
@@ -151,6 +157,8 @@ def _later_copies(length: int):
     def work(group: pa.Table) -> list[np.ndarray]:
         ids, runs = group.column("id").to_numpy(), group.column("run").to_numpy()
         order = np.lexsort((runs, ids))
+        # Rows that repeat an id hand in each passage again.
+        order = order[np.append(True, (np.diff(ids[order]) != 0) | (np.diff(runs[order]) != 0))]
         passages = group.column("passage").to_pylist()
         text = np.frombuffer(b"".join(passages[i] for i in order), dtype=np.uint8)
         # 0 ends the suffix array's input; 255 never occurs in UTF-8.

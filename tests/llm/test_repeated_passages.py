@@ -41,6 +41,17 @@ def test_removal_equals_brute_force(documents, small_batches, alphabet):
     assert [(bytes(r["kept"]), [tuple(s) for s in r["removed"]]) for r in found] == expected(texts, 100)
 
 
+def test_a_row_held_twice_keeps_its_text(documents, small_batches):
+    rng = random.Random(7)
+    draw = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    shared = [draw(n) for n in (101, 250, 900)]
+    texts = [draw(rng.randrange(300)) + rng.choice(shared) + draw(rng.randrange(200)) for _ in range(20)]
+    docs = documents(texts)
+    found = remove_repeated_passages(docs.union(docs)).orderBy("doc_id").collect()
+    want = [row for row in expected(texts, 100) for _ in range(2)]
+    assert [(bytes(r["kept"]), [tuple(s) for s in r["removed"]]) for r in found] == want
+
+
 def test_empty_table(documents):
     assert remove_repeated_passages(documents([])).collect() == []
 
