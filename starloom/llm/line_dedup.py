@@ -1,7 +1,7 @@
 """Remove lines that an earlier line repeats, exactly or with a few characters changed.
 
-Equal lines are found by hash. For similar ones, every line is cut into one
-segment more than the edits allowed, so one segment survives any such change,
+Equal lines are found by hash. Longer lines may differ in more characters. For
+similar ones, every line is cut into one segment more than the edits allowed, so one segment survives any such change,
 moved by a few characters at most. Lines are indexed by their segments and
 length, and probed with the substrings that can match a line of each possible
 length. Only lines that meet another one there are read again and compared by
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from starloom.llm.storage import materialize
 
-EDITS = 1
-# Shorter lines must be equal: a changed character makes them another line.
-MIN_SIMILAR_LENGTH = 30
+# Edits allowed from each length on; of two lines, the shorter one counts.
+# Lines below the first length must be equal: a changed character makes them another line.
+EDITS = {30: 1, 100: 2, 300: 3}
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
@@ -30,8 +30,13 @@ def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
     return i * base + F.greatest(F.lit(0), i - short), base + F.when(F.lit(i) >= short, 1).otherwise(0)
 
 
+def _allowed(length: Column) -> Column:
+    """Edits allowed for a line of this length."""
+    return sum((F.when(length >= a, EDITS[a] - b).otherwise(0) for a, b in zip(EDITS, [0, *EDITS.values()])), F.lit(0))
+
+
 def _segment_keys(line: Column, length: Column, edits: int) -> Column:
-    """Index entries of a line (``own``), and probes for lines shorter by up to ``edits``."""
+    """Index entries of a line (``own``), and probes for shorter lines, among lines that allow ``edits``."""
     keys = []
     for shorter in range(edits + 1):
         other = length - shorter
@@ -40,7 +45,7 @@ def _segment_keys(line: Column, length: Column, edits: int) -> Column:
             rest = edits - i
             for shift in range(max(-i, shorter - rest), min(i, shorter + rest) + 1):
                 piece = F.substring(line, (start + shift + 1).cast("int"), size.cast("int"))
-                fits = (start + shift >= 0) & (start + shift + size <= length)
+                fits = (_allowed(other) == edits) & (start + shift >= 0) & (start + shift + size <= length)
                 key = F.when(fits, F.xxhash64(other, F.lit(i), piece))
                 keys.append(F.struct(key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("own")))
     return F.array(*keys)
@@ -51,12 +56,13 @@ def _lines(rows: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(_HAS_WORD)).withColumn("hash", F.xxhash64("line"))
 
 
-def _near_earlier(rows: DataFrame, first: DataFrame, edits: int) -> DataFrame:
+def _near_earlier(rows: DataFrame, first: DataFrame) -> DataFrame:
     """Hashes of lines whose first occurrence follows a similar line."""
     length = F.char_length("line")
-    keys = _lines(rows).where(length >= MIN_SIMILAR_LENGTH).select("hash", F.inline(_segment_keys(F.col("line"), length, edits)))
+    keys = F.concat(*[_segment_keys(F.col("line"), length, edits) for edits in EDITS.values()])
+    keys = _lines(rows).where(length >= min(EDITS)).select("hash", F.inline(F.filter(keys, lambda k: k["key"].isNotNull())))
     group = Window.partitionBy("key")
-    met = keys.where("key is not null").withColumns({
+    met = keys.withColumns({
         "low": F.min("hash").over(group), "high": F.max("hash").over(group), "indexed": F.max("own").over(group)
     })
     met = materialize(met.where("low != high and indexed").groupBy("key", "hash").agg(F.max("own").alias("own")), "line-keys")
@@ -70,21 +76,22 @@ def _near_earlier(rows: DataFrame, first: DataFrame, edits: int) -> DataFrame:
     )
     met = met.join(found, "hash")
     earlier = met.select(*[F.col(c).alias(f"other_{c}") for c in met.columns])
+    shorter = F.least(F.char_length("line"), F.char_length("other_line"))
     near = (
         (F.col("key") == F.col("other_key"))
         & (F.col("other_at") < F.col("at"))
         & (F.col("own") | F.col("other_own"))
-        & (F.levenshtein("line", "other_line", edits) >= 0)
+        & F.levenshtein("line", "other_line", max(EDITS.values())).between(0, _allowed(shorter))
     )
     return met.join(earlier, near, "left_semi").select("hash").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text", edits: int = EDITS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated lines cut from the text, and ``lines_removed``.
 
     Lines end at a line feed. A line goes when a line at a smaller id, or further
-    up in the same text, is equal to it, or differs in at most ``edits``
-    characters if it has ``MIN_SIMILAR_LENGTH``. This is judged on the input, so
+    up in the same text, is equal to it, or differs in no more characters than
+    ``EDITS`` allows for their length. This is judged on the input, so
     a chain of small changes goes up to its first line. Lines without a word
     stay. A NULL text stays NULL. Rows equal in id and text are treated alike.
     """
@@ -94,7 +101,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     first = places.groupBy("hash").agg(F.min(F.struct("id", "row", "pos")).alias("first")).select("hash", "first.*")
     first = materialize(first, "first-lines")
 
-    near = _near_earlier(rows, first, edits).withColumn("near", F.lit(True))
+    near = _near_earlier(rows, first).withColumn("near", F.lit(True))
     stays = first.join(near, "hash", "left_anti").select("id", "row", "pos", F.lit(True).alias("stays"))
     removed = places.join(stays, ["id", "row", "pos"], "left_anti").groupBy("id", "row").agg(
         F.sort_array(F.collect_set("pos")).alias("_removed")

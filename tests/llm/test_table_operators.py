@@ -177,5 +177,24 @@ def test_line_dedup_equals_brute_force(documents):
     assert [r["text"] for r in found] == want
 
 
+def test_longer_lines_may_differ_in_more_characters(documents):
+    rng = random.Random(12)
+    texts, want = [], []
+    for length in (29, 31, 98, 102, 180, 297, 302, 500):
+        for changes in range(5):
+            for kind in ("replace", "insert", "delete"):
+                line = "".join(rng.choices("abcdefgh ", k=length))
+                other = list(line)
+                for at in sorted(rng.sample(range(0, length, 7), changes), reverse=True):
+                    other[at : at + (kind != "insert")] = [] if kind == "delete" else ["é"]
+                # The shorter line decides, so deletions may fall below a limit.
+                least = min(length, len(other))
+                allowed = sum(least >= a for a in (30, 100, 300))
+                texts += [line, "".join(other)]
+                want += [0, int(changes <= allowed)]
+    found = line_dedup.drop_repeated_lines(documents(texts)).orderBy("doc_id").collect()
+    assert [r["lines_removed"] for r in found] == want
+
+
 def test_no_lines(documents):
     assert line_dedup.drop_repeated_lines(documents([])).collect() == []
