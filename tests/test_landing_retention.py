@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 import pytest
-from conftest import messages_df
+from sample_messages import messages_df
 from pyspark.sql import functions as F
 
 from starloom.operators import retention

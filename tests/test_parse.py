@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import event, messages_df, payload
+from sample_messages import event, messages_df, payload
 
 from starloom.operators.parse import parse_messages
 from starloom.schemas import EMPTY_PAYLOAD, MALFORMED_JSON, MISSING_ID, SCHEMA_MISMATCH

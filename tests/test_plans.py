@@ -41,7 +41,7 @@ def test_recent_rows_filter_reaches_the_scan(spark, data_dir):
 
 
 def test_history_is_not_shuffled_in_a_load(spark):
-    from conftest import event, messages_df, payload
+    from sample_messages import event, messages_df, payload
 
     from starloom.operators import facts
     from starloom.operators.enrich import enrich_events

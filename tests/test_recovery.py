@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from conftest import event, messages_df, payload
+from sample_messages import event, messages_df, payload
 from test_star_load import T0, T1, new_warehouse
 
 from starloom.plans.recovery import backfill_from_raw, described, reprocess_quarantine

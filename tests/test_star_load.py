@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
-from conftest import event, messages_df, payload
+from sample_messages import event, messages_df, payload
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import hash_key

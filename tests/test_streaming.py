@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from conftest import event, messages_df, payload
+from sample_messages import event, messages_df, payload
 from pyspark.sql.utils import StreamingQueryException
 
 from starloom.plans.star_load import load_batch
