@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import byte_bpe, line_dedup, mixing, near_vectors, piece_counts, quality_rules, repeated_passages, sharding, shingle_join, url_rules
+from starloom.llm.storage import unused_name
 from starloom.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -37,8 +38,10 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut repeated lines; documents that have nothing of their own left go."""
-    cut = line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+    removed = unused_name(docs, "lines_removed")
+    cut = line_dedup.drop_repeated_lines(docs, count_column=removed)
+    cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.where((F.col(removed) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

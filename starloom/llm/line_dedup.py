@@ -13,7 +13,7 @@ line is near, so the pairs within a group of similar lines are never listed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.storage import materialize
@@ -21,56 +21,106 @@ from starloom.llm.storage import materialize
 # Edits allowed from each length on; of two lines, the shorter one counts.
 # Lines below the first length must be equal: a changed character makes them another line.
 EDITS = {30: 1, 100: 2, 300: 3}
+# A line that makes up more than this share of all lines is looked up at its first place only.
+# There are at most 1 / COMMON_SHARE such lines.
+COMMON_SHARE = 1 / 5000
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
-def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of segment ``i`` of a line; the last segments are the longer ones."""
-    base, short = F.floor(length / parts), parts - length % parts
-    return i * base + F.greatest(F.lit(0), i - short), base + F.when(F.lit(i) >= short, 1).otherwise(0)
-
-
 def _allowed(length: Column) -> Column:
     """Edits allowed for a line of this length."""
-    return sum((F.when(length >= a, EDITS[a] - b).otherwise(0) for a, b in zip(EDITS, [0, *EDITS.values()])), F.lit(0))
+    allowed = F.lit(0)
+    for least, edits in sorted(EDITS.items()):
+        allowed = F.when(length >= least, edits).otherwise(allowed)
+    return allowed
+
 
+def _substrings(edits: int) -> list[Column]:
+    """Which substrings of a line to look up among lines that allow ``edits``.
 
-def _segment_keys(line: Column, length: Column, edits: int) -> Column:
-    """Index entries of a line (``own``), and probes for shorter lines, among lines that allow ``edits``."""
-    keys = []
+    One struct each: how much ``shorter`` the other line is, which ``segment`` of
+    it the substring could be, and by how many characters it is shifted here.
+    With ``i`` edits before a segment at most ``edits - i`` follow it, which
+    bounds the shift from both sides.
+    """
+    found = []
     for shorter in range(edits + 1):
-        other = length - shorter
-        for i in range(edits + 1):
-            start, size = _segment(other, i, edits + 1)
-            rest = edits - i
-            for shift in range(max(-i, shorter - rest), min(i, shorter + rest) + 1):
-                piece = F.substring(line, (start + shift + 1).cast("int"), size.cast("int"))
-                fits = (_allowed(other) == edits) & (start + shift >= 0) & (start + shift + size <= length)
-                key = F.when(fits, F.xxhash64(other, F.lit(i), piece))
-                keys.append(F.struct(key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("own")))
-    return F.array(*keys)
+        for segment in range(edits + 1):
+            rest = edits - segment
+            for shift in range(max(-segment, shorter - rest), min(segment, shorter + rest) + 1):
+                found.append((edits, shorter, segment, shift))
+    names = ("edits", "shorter", "segment", "shift")
+    return [F.struct(*[F.lit(v).alias(n) for n, v in zip(names, values)]) for values in found]
+
+
+def _choices(length: Column) -> Column:
+    """The substrings to take from a line of this length: those for its own edits and, just above a limit, for fewer."""
+    below: list[Column] = []
+    chosen = None
+    for least, edits in sorted(EDITS.items()):
+        own = _substrings(edits)
+        mine = F.when(length < least + edits, F.array(*below, *own)).otherwise(F.array(*own))
+        chosen = mine if chosen is None else F.when(length >= least, mine).otherwise(chosen)
+        below = own
+    return chosen
 
 
 def _lines(rows: DataFrame) -> DataFrame:
+    """Every line that holds a word, with its place and a hash whose lowest bit is 0."""
     lines = rows.select("id", "row", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
-    return lines.where(F.col("line").rlike(_HAS_WORD)).withColumn("hash", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(_HAS_WORD)).withColumn("hash", F.xxhash64("line").bitwiseAND(F.lit(-2)))
+
+
+def _index_keys(lines: DataFrame) -> DataFrame:
+    """Index entries of ``lines``, and their probes for lines that may be shorter.
+
+    ``key`` is equal for substrings that could be the same segment of a line of
+    one length. ``line`` is the line's hash, plus 1 for an index entry.
+    """
+    # The substrings to take are data, not code, so the compiled loop stays small; the length is counted once.
+    probes = lines.select("hash", "line", F.char_length("line").alias("length")).where(F.col("length") >= min(EDITS))
+    probes = probes.select("hash", "line", "length", F.inline(_choices(F.col("length"))))
+    other, parts, segment = F.col("length") - F.col("shorter"), F.col("edits") + 1, F.col("segment")
+    # The last segments are the longer ones.
+    base, short = F.floor(other / parts).cast("int"), parts - other % parts
+    start = segment * base + F.greatest(F.lit(0), segment - short) + F.col("shift")
+    probes = probes.select(
+        "hash", "line", "length", other.alias("other"), "edits", "segment",
+        start.alias("start"), (base + F.when(segment >= short, 1).otherwise(0)).alias("size"),
+        F.when((F.col("shorter") == 0) & (F.col("shift") == 0), 1).otherwise(0).cast("long").alias("entry"),
+    )
+    fits = (_allowed(F.col("other")) == F.col("edits")) & (F.col("start") >= 0) & (F.col("start") + F.col("size") <= F.col("length"))
+    piece = F.substring("line", F.col("start") + 1, F.col("size"))
+    return probes.where(fits).select(
+        F.xxhash64("other", "segment", piece).alias("key"), F.col("hash").bitwiseOR(F.col("entry")).alias("line")
+    )
+
+
+def _without_common(lines: DataFrame, first: DataFrame) -> DataFrame:
+    """``lines`` without the later places of very common ones."""
+    total = first.agg(F.sum("n")).first()[0] or 0
+    common = first.where(F.col("n") > total * COMMON_SHARE).select("hash", F.struct("id", "row", "pos").alias("first"))
+    place = F.struct("id", "row", "pos")
+    return lines.join(F.broadcast(common), "hash", "left").where(F.col("first").isNull() | (F.col("first") == place))
 
 
 def _near_earlier(rows: DataFrame, first: DataFrame) -> DataFrame:
-    """Hashes of lines whose first occurrence follows a similar line."""
-    length = F.char_length("line")
-    keys = F.concat(*[_segment_keys(F.col("line"), length, edits) for edits in EDITS.values()])
-    keys = _lines(rows).where(length >= min(EDITS)).select("hash", F.inline(F.filter(keys, lambda k: k["key"].isNotNull())))
-    group = Window.partitionBy("key")
-    met = keys.withColumns({
-        "low": F.min("hash").over(group), "high": F.max("hash").over(group), "indexed": F.max("own").over(group)
-    })
-    met = materialize(met.where("low != high and indexed").groupBy("key", "hash").agg(F.max("own").alias("own")), "line-keys")
+    """Hashes of lines whose first occurrence follows a similar line.
+
+    Keys are dealt out once. Their smallest and largest line tell whether
+    several meet there; the lines of the other keys are never gathered.
+    """
+    keys = _index_keys(_without_common(_lines(rows), first)).repartition("key")
+    line, entry = F.col("line").bitwiseAND(F.lit(-2)), F.col("line").bitwiseAND(F.lit(1))
+    shared = keys.groupBy("key").agg(F.min(line).alias("low"), F.max(line).alias("high"), F.max(entry).alias("entry"))
+    shared = shared.where("low != high and entry = 1").select("key")
+    met = keys.join(shared, "key", "left_semi").groupBy("key", line.alias("hash")).agg((F.max(entry) == 1).alias("own"))
+    met = materialize(met, "line-keys")
 
     wanted = first.join(met.select("hash").distinct(), "hash").groupBy("id", "row").agg(
         F.collect_list(F.struct("pos", "hash")).alias("wanted")
     )
-    found = rows.join(wanted, ["id", "row"]).withColumn("lines", F.split("text", "\n", -1))
+    found = _join_rows(rows, wanted, "inner").select(F.split("text", "\n", -1).alias("lines"), "id", "row", "wanted")
     found = found.select("id", "row", "lines", F.inline("wanted")).select(
         "hash", F.struct("id", "row", "pos").alias("at"), F.get("lines", F.col("pos")).alias("line")
     )
@@ -86,31 +136,41 @@ def _near_earlier(rows: DataFrame, first: DataFrame) -> DataFrame:
     return met.join(earlier, near, "left_semi").select("hash").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with repeated lines cut from the text, and ``lines_removed``.
+def _join_rows(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join on row and id, a NULL id included. Spark deals out ``rows`` once for all joins made here."""
+    found = found.withColumnsRenamed({"id": "_id", "row": "_row"})
+    return rows.join(found, (rows["row"] == found["_row"]) & rows["id"].eqNullSafe(found["_id"]), how).drop("_id", "_row")
+
+
+def drop_repeated_lines(
+    docs: DataFrame, id_column: str = "doc_id", text: str = "text", count_column: str = "lines_removed"
+) -> DataFrame:
+    """``docs`` with repeated lines cut from the text, and ``count_column``.
 
     Lines end at a line feed. A line goes when a line at a smaller id, or further
     up in the same text, is equal to it, or differs in no more characters than
     ``EDITS`` allows for their length. This is judged on the input, so
     a chain of small changes goes up to its first line. Lines without a word
-    stay. A NULL text stays NULL. Rows equal in id and text are treated alike.
+    stay. A NULL text stays NULL; a NULL id comes before all others. Rows equal in
+    id and text are treated alike. Other columns are passed on, whatever their
+    names; one named like ``count_column`` is replaced.
     """
-    keyed = docs.withColumn("_row", F.xxhash64(text))
-    rows = keyed.select(F.col(id_column).alias("id"), F.col("_row").alias("row"), F.col(text).alias("text"))
+    others = [c for c in docs.columns if c.lower() not in (id_column.lower(), text.lower(), count_column.lower())]
+    rest = [F.struct(*[docs[f"`{c}`"] for c in others]).alias("rest")] if others else []
+    rows = docs.select(docs[id_column].alias("id"), F.xxhash64(docs[text]).alias("row"), docs[text].alias("text"), *rest)
     places = materialize(_lines(rows).select("id", "row", "pos", "hash"), "lines")
-    first = places.groupBy("hash").agg(F.min(F.struct("id", "row", "pos")).alias("first")).select("hash", "first.*")
-    first = materialize(first, "first-lines")
-
-    near = _near_earlier(rows, first).withColumn("near", F.lit(True))
-    stays = first.join(near, "hash", "left_anti").select("id", "row", "pos", F.lit(True).alias("stays"))
-    removed = places.join(stays, ["id", "row", "pos"], "left_anti").groupBy("id", "row").agg(
-        F.sort_array(F.collect_set("pos")).alias("_removed")
+    first = places.groupBy("hash").agg(F.min(F.struct("id", "row", "pos")).alias("first"), F.count("*").alias("n"))
+    first = materialize(first.select("hash", "first.*", "n"), "first-lines")
+
+    stays = first.join(_near_earlier(rows, first), "hash", "left_anti").select(F.struct("id", "row", "pos").alias("place"))
+    later = places.join(stays, F.struct("id", "row", "pos").eqNullSafe(stays["place"]), "left_anti")
+    removed = later.groupBy("id", "row").agg(F.sort_array(F.collect_set("pos")).alias("removed"))
+    cut = F.when(F.col("removed").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("removed")))
+    columns = {c: F.col(f"rest.`{c}`") for c in others} | {id_column: F.col("id"), text: cut}
+    given = [c for c in docs.columns if c.lower() != count_column.lower()]
+    return _join_rows(rows, removed, "left").select(
+        *[columns[c].alias(c) for c in given], F.coalesce(F.size("removed"), F.lit(0)).alias(count_column)
     )
-    removed = removed.select(F.col("id").alias("_id"), F.col("row").alias("_of"), "_removed")
-    joined = keyed.join(removed, (F.col(id_column) == F.col("_id")) & (F.col("_row") == F.col("_of")), "left")
-    return joined.withColumn(text, F.when(F.col("_removed").isNull(), F.col(text)).otherwise(_without(F.col(text), F.col("_removed")))).withColumn(
-        "lines_removed", F.coalesce(F.size("_removed"), F.lit(0))
-    ).select(*docs.columns, "lines_removed")
 
 
 def _without(text: Column, removed: Column) -> Column:
