@@ -13,7 +13,7 @@ line is near, so the pairs within a group of similar lines are never listed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.storage import materialize
@@ -105,16 +105,12 @@ def _without_common(lines: DataFrame, first: DataFrame) -> DataFrame:
 
 
 def _near_earlier(rows: DataFrame, first: DataFrame) -> DataFrame:
-    """Hashes of lines whose first occurrence follows a similar line.
-
-    Keys are dealt out once. Their smallest and largest line tell whether
-    several meet there; the lines of the other keys are never gathered.
-    """
-    keys = _index_keys(_without_common(_lines(rows), first)).repartition("key")
+    """Hashes of lines whose first occurrence follows a similar line."""
+    keys = _index_keys(_without_common(_lines(rows), first))
     line, entry = F.col("line").bitwiseAND(F.lit(-2)), F.col("line").bitwiseAND(F.lit(1))
-    shared = keys.groupBy("key").agg(F.min(line).alias("low"), F.max(line).alias("high"), F.max(entry).alias("entry"))
-    shared = shared.where("low != high and entry = 1").select("key")
-    met = keys.join(shared, "key", "left_semi").groupBy("key", line.alias("hash")).agg((F.max(entry) == 1).alias("own"))
+    group = Window.partitionBy("key")
+    met = keys.withColumns({"low": F.min(line).over(group), "high": F.max(line).over(group), "entry": F.max(entry).over(group)})
+    met = met.where("low != high and entry = 1").groupBy("key", line.alias("hash")).agg((F.max(entry) == 1).alias("own"))
     met = materialize(met, "line-keys")
 
     wanted = first.join(met.select("hash").distinct(), "hash").groupBy("id", "row").agg(
