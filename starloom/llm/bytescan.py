@@ -1,16 +1,16 @@
 """Vectorised scanning of UTF-8 text columns: words and 64-bit content hashes.
 
 A word is a maximal run of bytes other than space and 0x09-0x0D. All separators
-are ASCII, so byte positions never cut a character. Hashes are 64-bit: equal
-content always hashes equally, and different content collides with a chance of
-about one in 2**60 per compared pair.
+are ASCII, so byte positions never cut a character. Equal content always hashes
+equally. Different content collides only if two polynomials, modulo two 31-bit
+primes, both vanish: a chance of about one in 2**62 per compared pair, whatever
+patterns the content holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ TO_LOWER[65:91] += 32
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PIECE = 1 << 21
+# Slices hashed at a time, so that intermediate values stay in the processor's cache.
+_AT_ONCE = 1 << 14
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,47 +49,66 @@ def mix(values: np.ndarray) -> np.ndarray:
         return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> np.ndarray:
-    return mix(np.arange(1, 257, dtype=np.uint64) * _MULTIPLIER)
+class _Field:
+    """Arithmetic modulo ``2**31 - below``, a prime, with powers of ``base`` and of its inverse grown on demand."""
 
-
-class _Powers:
-    """Powers of an odd base modulo 2**64 and of its inverse, grown on demand."""
-
-    base = 0xD1342543DE82EF95
-
-    def __init__(self) -> None:
+    def __init__(self, below: int, base: int) -> None:
+        self.below, self.base, self.prime = np.uint64(below), base, 2**31 - below
         self.up = self.down = np.ones(1, np.uint64)
 
-    def get(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = max(n, _PIECE + 4096)
-            with np.errstate(over="ignore"):
-                for name, factor in (("up", self.base), ("down", pow(self.base, -1, 1 << 64))):
-                    steps = np.full(size, factor, dtype=np.uint64)
-                    steps[0] = 1
-                    setattr(self, name, np.cumprod(steps, dtype=np.uint64))
+    def fold(self, values: np.ndarray) -> np.ndarray:
+        """Values below ``2**32`` that equal ``values`` modulo the prime; as 2**31 equals ``below`` there, high bits fold onto low ones."""
+        low, bits = np.uint64(2**31 - 1), np.uint64(31)
+        for _ in range(2):
+            high = values >> bits
+            high *= self.below
+            values = values & low
+            values += high
+        return values
+
+    def reduce(self, values: np.ndarray) -> np.ndarray:
+        """``values`` modulo the prime."""
+        values = self.fold(values)
+        with np.errstate(over="ignore"):  # below the prime, the difference wraps around to a larger number
+            return np.minimum(values, values - np.uint64(self.prime))
+
+    def powers(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        while len(self.up) < n:
+            k = len(self.up)
+            up, down = pow(self.base, k, self.prime), pow(self.base, -k, self.prime)
+            self.up = np.append(self.up, self.reduce(self.up * np.uint64(up)))
+            self.down = np.append(self.down, self.reduce(self.down * np.uint64(down)))
         return self.up[:n], self.down[:n]
 
 
-_POWERS = _Powers()
+_FIELDS = (_Field(1, 1_220_703_125), _Field(19, 1_162_261_467))
+# Sums of longer data could pass 64 bits unless their terms are reduced.
+_SHORT = 1 << 24
 
 
-def prefix_sums(data: np.ndarray) -> np.ndarray:
-    """Sums from which the hash of any slice of ``data`` follows in constant time."""
-    up, _ = _POWERS.get(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    with np.errstate(over="ignore"):
-        np.cumsum(_byte_values()[data] * up[:-1], dtype=np.uint64, out=sums[1:])
-    return sums
+def prefix_sums(data: np.ndarray) -> list[np.ndarray]:
+    """Sums, one array for each prime, from which the hash of any slice of ``data`` follows in constant time."""
+    found = []
+    for field in _FIELDS:
+        terms = (data.astype(np.uint64) + np.uint64(1)) * field.powers(len(data) + 1)[0][:-1]
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(terms if len(data) < _SHORT else field.reduce(terms), dtype=np.uint64, out=sums[1:])
+        found.append(sums)
+    return found
 
 
-def slice_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def slice_hashes(sums: list[np.ndarray], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each slice ``[start, end)``, the same wherever the slice stands."""
-    _, down = _POWERS.get(len(sums))
-    with np.errstate(over="ignore"):
-        return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64) * _MULTIPLIER)
+    found = np.empty(len(starts), np.uint64)
+    for at in range(0, len(starts), _AT_ONCE):
+        here = slice(at, at + _AT_ONCE)
+        a, b = starts[here], ends[here]
+        one, other = (
+            field.reduce(field.fold(s[b] - s[a]) * field.powers(len(s))[1][a]) for field, s in zip(_FIELDS, sums)
+        )
+        with np.errstate(over="ignore"):
+            found[here] = mix((one << np.uint64(32) | other) + (b - a).astype(np.uint64) * _MULTIPLIER)
+    return found
 
 
 @dataclass
@@ -133,9 +154,9 @@ def words(column: pa.Array, lower: bool = False) -> Words:
     return Words(np.concatenate(all_hashes), np.repeat(np.arange(len(starts) - 1), np.diff(first)), first)
 
 
-def word_spans(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every word of ``data``; no word reaches over a position in ``cuts``."""
-    solid = ~IS_SPACE[data]
+def word_spans(data: np.ndarray, cuts: np.ndarray, is_gap: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes that are no gap; none reaches over a position in ``cuts``."""
+    solid = ~is_gap[data]
     begins, ends = solid.copy(), solid.copy()
     begins[1:] &= ~solid[:-1]
     ends[:-1] &= ~solid[1:]
