@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import byte_bpe, line_dedup, mixing, near_vectors, piece_counts, quality_rules, repeated_passages, sharding, shingle_join, url_rules
+from starloom.llm import (
+    byte_bpe,
+    collocations,
+    importance,
+    line_dedup,
+    mixing,
+    near_vectors,
+    piece_counts,
+    quality_rules,
+    repeated_passages,
+    sharding,
+    shingle_join,
+    url_rules,
+)
 from starloom.llm.storage import unused_name
 from starloom.sources.tables import read_table
 
@@ -71,6 +84,7 @@ def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
     return token_digests(read_table(spark, folder, "documents"), tokenizer_file(RANK_FILE))
 
 
@@ -99,6 +113,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL, and name the rule that decided."""
     return url_rules.judge_urls(read_table(spark, folder, "pages"), "page_id")
 
 
@@ -114,15 +129,28 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return near_vectors.link_vectors(read_table(spark, folder, "embeddings"))
 
 
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together, of those found 100 times or more."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank a quarter of the documents, drawn by how much their wording is that of the benchmark."""
+    return importance.rank_by_importance(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts that describe each document, and whether it is kept."""
     return quality_rules.judge_texts(read_table(spark, folder, "documents"))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that are neither too short, nor repetitive, nor outliers for their language and source."""
     return quality_rules.keep_good_texts(docs)
 
 
 def mix_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Repeat or leave out documents so that every source has its share of the words."""
     return mixing.apply_mix(docs)
 
 
