@@ -19,9 +19,11 @@ from starloom.llm.frequent_items import SUMMARY_SCHEMA, build_filter, may_be_fre
 from starloom.llm.storage import materialize
 
 MAX_WORDS = 5
-# Phrases summarized at a time in a task: 64 MB of hashes.
-_AT_ONCE = 8 << 20
-_PART_BYTES = 16 << 20
+# Phrases summarized at a time in a task, and bytes of text looked at: a task needs some 200 MB.
+_AT_ONCE = 3 << 20
+_TEXT_BYTES = 2 << 20
+# Text for each hash partition, whose phrases are summarized together.
+_PART_BYTES = 2 << 20
 
 _IS_BREAK = np.zeros(256, dtype=bool)
 _IS_BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -57,18 +59,18 @@ class _Phrases:
                 hashes.append(value)
                 first.append(at)
         self.hashes, self.first = np.concatenate(hashes), np.concatenate(first)
-        self.length = np.repeat(np.arange(1, MAX_WORDS + 1), [len(h) for h in hashes])
+        self.length = np.repeat(np.arange(1, MAX_WORDS + 1, dtype=np.uint8), [len(h) for h in hashes])
 
     def words_of(self, phrase: int) -> bytes:
         first = self.first[phrase]
-        last = first + self.length[phrase]
+        last = first + int(self.length[phrase])
         return b" ".join(self.data[a:b].tobytes() for a, b in zip(self.begins[first:last], self.ends[first:last]))
 
 
 def _summaries(partitions: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _TEXT_BYTES):
             held.append(_Phrases(batch).hashes)
             if sum(map(len, held)) > _AT_ONCE:
                 yield summarize(np.concatenate(held), partitions)
@@ -81,7 +83,7 @@ def _summaries(partitions: int):
 
 def _counts(partitions: int, wanted):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _TEXT_BYTES):
             found = _Phrases(batch)
             hits = may_be_frequent(found.hashes, partitions, wanted.value)
             _, one, counts = np.unique(found.hashes[hits], return_index=True, return_counts=True)

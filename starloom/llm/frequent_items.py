@@ -31,7 +31,7 @@ def _packed(values: np.ndarray) -> bytes:
     return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
+def _unpacked(data: pa.Buffer) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
 
 
@@ -99,16 +99,18 @@ def survivors(summaries: DataFrame, threshold: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(items, pa.int64())], ["item"])
 
         for batch in batches:
-            for row in batch.to_pylist():
-                if row["part"] != part:
+            parts, steps, masses = (batch.column(i).to_pylist() for i in range(3))
+            for row, (new, step, more) in enumerate(zip(parts, steps, masses)):
+                if new != part:
                     if summary is not None:
                         yield found()
-                    part, mass, summary = row["part"], 0, None
-                if row["step"] == 0:
-                    mass += row["mass"]
+                    part, mass, summary = new, 0, None
+                if step == 0:
+                    mass += more
                 else:
                     summary = summary or Summary(mass, threshold)
-                    summary.add(np.cumsum(_unpacked(row["items"])), _unpacked(row["counts"]))
+                    items, counts = (_unpacked(batch.column(c)[row].as_buffer()) for c in ("items", "counts"))
+                    summary.add(np.cumsum(items), counts)
         if summary is not None:
             yield found()
 

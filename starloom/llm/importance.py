@@ -38,15 +38,19 @@ def ngram_pattern(max_words: int) -> regex.Pattern:
     return regex.compile(rb"(?<![^ ])[^ ]++()" + longer)
 
 
-def ngram_buckets(text: bytes, pattern: regex.Pattern, buckets: int) -> tuple[list[int], int]:
+def ngram_buckets(text: bytes, pattern: regex.Pattern, buckets: int) -> tuple[np.ndarray, int]:
     """The bucket of every n-gram of a UTF-8 text, and its number of words."""
     line = b" ".join(text.translate(_FOLD).split())
     found, words = [], 0
+    shorter = range(1, pattern.groups)
     for match in pattern.finditer(line, overlapped=True):
-        (start, _), *ends = match.regs
-        found += [crc32(line[start:end]) % buckets for _, end in ends if end >= 0]
+        start, end = match.span()
+        found.append(crc32(line[start:end]))
+        for group in shorter:
+            if start < (less := match.end(group)) < end:
+                found.append(crc32(line[start:less]))
         words += 1
-    return found, words
+    return np.array(found, np.uint32) % np.uint32(buckets), words
 
 
 def hashed_texts(docs: DataFrame, id_column: str, text: str, max_words: int, buckets: int) -> DataFrame:
@@ -58,7 +62,7 @@ def hashed_texts(docs: DataFrame, id_column: str, text: str, max_words: int, buc
             found, words = [], []
             for value in batch.column("text"):
                 ids, n = ngram_buckets((value.as_py() or "").encode(), pattern, buckets)
-                found.append(np.array(ids, "<u4").tobytes())
+                found.append(ids.astype("<u4").tobytes())
                 words.append(n)
             columns = [batch.column("id"), pa.array(words, pa.int64()), pa.array(found, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "features"])
