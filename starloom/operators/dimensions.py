@@ -213,6 +213,23 @@ def rekeyed(new_all: DataFrame, taken: DataFrame, attempt: int) -> DataFrame:
     )
 
 
+def with_free_keys(
+    new_all: DataFrame, stored: DataFrame, policy: JoinPolicy = DEFAULT_POLICY, existing_bytes: int | None = None
+) -> tuple[DataFrame, dict[str, int], list[DataFrame]]:
+    """The new rows with keys that no other row of their dimension has.
+
+    A row whose key is taken is hashed again until all keys differ. Also returns
+    how many rows each dimension gains, and what was persisted for the caller to release.
+    """
+    held = [new_all.persist(StorageLevel.MEMORY_AND_DISK)]
+    while True:
+        taken = taken_keys(held[-1], stored, policy, existing_bytes)
+        report = key_report(held[-1], taken).collect()
+        if all(r["distinct_keys"] == r["added"] and not r["taken"] for r in report):
+            return held[-1], {r["dimension"]: r["added"] for r in report}, held
+        held.append(rekeyed(held[-1], taken, len(held)).persist(StorageLevel.MEMORY_AND_DISK))
+
+
 def append_new_rows(
     wh: Warehouse,
     events: DataFrame,
@@ -232,18 +249,10 @@ def append_new_rows(
     existing = {n: wh.read(n) for n in names}
     size = sum(wh.bytes(n) for n in names)
     before = {n: (existing[n].count() if count_before else None) for n in names}
-    new_all = new_rows_all(events, existing, policy, size, order).persist(StorageLevel.MEMORY_AND_DISK)
-    held = [new_all]
-    stored = stored_keys(existing)
+    new_all = new_rows_all(events, existing, policy, size, order)
+    new_all, gained, held = with_free_keys(new_all, stored_keys(existing), policy, size)
     try:
-        while True:
-            taken = taken_keys(new_all, stored, policy, size)
-            report = key_report(new_all, taken).collect()
-            if all(r["distinct_keys"] == r["added"] and not r["taken"] for r in report):
-                break
-            new_all = rekeyed(new_all, taken, len(held)).persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(new_all)
-        added = {n: 0 for n in names} | {r["dimension"]: r["added"] for r in report}
+        added = {n: 0 for n in names} | gained
         appended = {}
         for n in names:
             if added[n]:

@@ -6,8 +6,9 @@ step fails if any expired row remains, so an interrupted run can simply be
 run again.
 
 The purge writes no data and removes none: it records, in one atomic step,
-that rows before the cutoff in the files present are deleted, and every read
-of the table leaves them out. Nothing can be lost by stopping it.
+which appends of the table have lost their rows before the cutoff, and every
+read leaves these out. Appends without a row left, as old landings soon are, are
+not opened again. Nothing can be lost by stopping it.
 """
 
 from __future__ import annotations
@@ -135,16 +136,16 @@ def purge(wh: Warehouse, run: RetentionRun) -> int:
     """Delete expired rows from the raw table once all are archived.
 
     Returns the number of rows deleted. Fails, deleting nothing, when an
-    expired row's id is missing from the archive. Rows landed while the check
-    runs are in newer files, which the deletion does not cover.
+    expired row's id is missing from the archive. Rows that are committed while
+    the check runs are left for the next purge.
     """
-    checked_files = wh.storage_time()
-    check = verify(wh, run).first()
-    if check["unarchived"]:
-        raise RetentionError(f"{check['unarchived']} expired rows are not archived; nothing deleted")
-    if check["remaining"]:
-        wh.delete_before(RAW, "transferred_at", run.cutoff, checked_files)
-    return int(check["remaining"])
+
+    def all_archived(rows: DataFrame) -> None:
+        missing = anti_join(rows.select("id"), wh.read_physical(ARCHIVE), ["id"], existing_bytes=wh.bytes(ARCHIVE)).count()
+        if missing:
+            raise RetentionError(f"{missing} expired rows are not archived; nothing deleted")
+
+    return wh.delete_before(RAW, "transferred_at", run.cutoff, all_archived)
 
 
 def run_retention(wh: Warehouse, run: RetentionRun = RetentionRun(), stop_after_copy: bool = False) -> DataFrame:

@@ -229,13 +229,15 @@ def dim_table_scan_job(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_keys_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every natural key of each dimension, stored or newly seen, with its key.
 
-    Stored keys are reused; unseen natural keys get their hash key. Device
-    labels are shown joined by '|'.
+    Stored keys are reused; unseen natural keys get the key that a load would
+    give them. Device labels are shown joined by '|'.
     """
     existing = {n: read_table(spark, folder, n) for n in DIMENSIONS}
     size = sum(table_bytes(spark, folder, n) for n in DIMENSIONS)
     fresh = dimensions.new_rows_all(enriched(spark, folder), existing, DEFAULT_POLICY, size)
-    both = dimensions.stored_keys(existing).unionByName(fresh.select("dimension", "natural_key", "key"))
+    stored = dimensions.stored_keys(existing)
+    fresh, _, _ = dimensions.with_free_keys(fresh, stored, DEFAULT_POLICY, size)
+    both = stored.unionByName(fresh.select("dimension", "natural_key", "key"))
     shown = F.when(
         F.col("dimension") == "dim_device", F.replace(F.col("natural_key"), F.lit(dimensions.SEP), F.lit("|"))
     ).otherwise(F.col("natural_key"))

@@ -1,8 +1,9 @@
 """The batch landing job: copy new valid messages of the topic into the raw table.
 
-After each append the job records, per topic partition, the offset up to which
-it has looked; the next run starts there. If a run stops between the two steps,
-the next one looks at the same messages again and skips those already landed.
+A run fixes the offsets it will read before it lands anything (see
+``sources.offsets``), and records them after the append; the next run starts
+there. If a run stops between the two steps, the next one looks at the same
+messages again and skips those already landed.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from starloom.operators.landing import ID_SCHEMA, POSITION, landing_rows
 from starloom.operators.retention import ARCHIVE, RAW
 from starloom.schemas import RAW_SCHEMA
 from starloom.session import ntz
+from starloom.sources.offsets import beyond, fixed_ranges, within
 from starloom.sources.tables import Warehouse
 
 PROGRESS = "raw_landing_progress"
@@ -27,29 +29,35 @@ PROGRESS_SCHEMA = T.StructType(
 
 def not_seen(wh: Warehouse) -> Column:
     """Messages that no earlier run has looked at; one bound per topic partition reaches the driver and the scan."""
-    fresh = F.lit(True)
-    if wh.exists(PROGRESS):
-        newest = wh.read(PROGRESS, PROGRESS_SCHEMA).groupBy("topic", "partition").agg(F.max("next_offset").alias("next"))
-        for r in newest.collect():
-            other = (F.col("topic") != r["topic"]) | (F.col("partition") != r["partition"])
-            fresh = fresh & (other | (F.col("offset") >= r["next"]))
-    return fresh
+    if not wh.exists(PROGRESS):
+        return F.lit(True)
+    newest = wh.read(PROGRESS, PROGRESS_SCHEMA).groupBy("topic", "partition").agg(F.max("next_offset").alias("next"))
+    return beyond({(r["topic"], r["partition"]): r["next"] for r in newest.collect()})
 
 
-def land_messages(wh: Warehouse, messages: DataFrame, transferred_at: datetime, max_messages: int | None = None) -> DataFrame:
-    """Append the landable messages that are new, at most ``max_messages``; return exactly those rows."""
-    fresh = messages.filter(not_seen(wh))
+def land_rows(wh: Warehouse, messages: DataFrame, transferred_at: Column, max_messages: int | None = None) -> DataFrame:
+    """Append the landable ``messages`` that are neither in the raw table nor in the archive; return exactly those rows."""
     archive = wh.read(ARCHIVE, ID_SCHEMA) if wh.exists(ARCHIVE) else None
     stored = wh.bytes(RAW) + wh.bytes(ARCHIVE)
     rows = landing_rows(
-        fresh, wh.read(RAW, RAW_SCHEMA), ntz(transferred_at), max_messages, archive=archive, stored_bytes=stored
+        messages, wh.read(RAW, RAW_SCHEMA), transferred_at, max_messages, archive=archive, stored_bytes=stored
     )
-    landed = wh.append(RAW, rows, label="landing", schema=RAW_SCHEMA)
+    return wh.append(RAW, rows, label="landing", schema=RAW_SCHEMA)
+
+
+def land_messages(wh: Warehouse, messages: DataFrame, transferred_at: datetime, max_messages: int | None = None) -> DataFrame:
+    """Append the landable messages that are new, at most ``max_messages``; return exactly those rows.
+
+    ``messages`` may be a topic that grows during the run.
+    """
+    ranges = fixed_ranges(messages.filter(not_seen(wh)))
+    landed = land_rows(wh, messages.filter(within(ranges)), ntz(transferred_at), max_messages)
 
-    seen = fresh.select(*POSITION)
+    seen = {(r.topic, r.partition): r.end for r in ranges}
     if max_messages is not None and landed.count() >= max_messages:
         last = landed.agg(F.max(F.struct(*POSITION)).alias("last")).first()["last"]
-        seen = seen.filter(F.struct(*POSITION) <= F.struct(*[F.lit(v).cast(seen.schema[c].dataType) for c, v in last.asDict().items()]))
-    progress = seen.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+        seen = {at: end for at, end in seen.items() if at < (last["topic"], last["partition"])}
+        seen[last["topic"], last["partition"]] = last["offset"] + 1
+    progress = wh.spark.createDataFrame([(*at, end) for at, end in seen.items()], PROGRESS_SCHEMA)
     wh.append(PROGRESS, progress, label="progress", schema=PROGRESS_SCHEMA)
     return landed

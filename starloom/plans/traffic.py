@@ -29,13 +29,16 @@ def _in_all_groups(rows: DataFrame, *values: str) -> DataFrame:
 def traffic_report(facts: DataFrame) -> DataFrame:
     """Report over facts with ``day`` and the columns of ``GROUPS``.
 
-    Distinct views and visitors are counted in two steps, first one row per id and
-    group, so that no task has to hold the ids of a busy group.
+    Facts are dealt out by day and view id, and visitors by day and address. Each
+    id is then copied into its groups, and counted once in each, where it is.
     """
-    views = _in_all_groups(facts.withColumn("has_product", F.col("product_key").isNotNull()), "view_id", "has_product")
+    per_view = facts.select("day", *GROUPS, "view_id", F.col("product_key").isNotNull().alias("has_product"))
+    views = _in_all_groups(per_view.repartition("day", "view_id"), "view_id", "has_product")
     views = views.groupBy(*_KEYS, "view_id").agg(F.max("has_product").alias("has_product"))
     views = views.groupBy(*_KEYS).agg(F.count("view_id").alias("views"), F.count_if("has_product").alias("product_views"))
-    visitors = _in_all_groups(facts.select("day", *GROUPS, "ip_address").distinct(), "ip_address").distinct()
+    # A busy address is first reduced to its few combinations of values.
+    per_visitor = facts.select("day", *GROUPS, "ip_address").distinct().repartition("day", "ip_address")
+    visitors = _in_all_groups(per_visitor, "ip_address").distinct()
     visitors = visitors.groupBy(*_KEYS).agg(F.count("ip_address").alias("visitors"))
 
     renamed = visitors.withColumnsRenamed({c: f"_{c}" for c in _KEYS})

@@ -10,15 +10,21 @@ Two kinds of location are used:
   one append can be read back without scanning the rest of the table.
   Tables are read with ``recursiveFileLookup`` and an explicit schema, so old
   files that lack a newer column read it as NULL. Rows are deleted by a mark
-  beside the tables that reads obey; the data files stay as they are.
+  beside the tables that names the appends concerned. Reads leave those rows
+  out, and don't open an append without a row left; the data files stay as they are.
 """
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
-from datetime import datetime, timedelta, timezone
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,6 +76,17 @@ def _shaped(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+@dataclass(frozen=True, order=True)
+class Deletion:
+    """Rows whose zoneless time ``column`` lies before ``before``."""
+
+    column: str
+    before: datetime
+
+    def covers(self) -> Column:
+        return F.coalesce(F.col(self.column) < ntz(self.before), F.lit(False))
+
+
 class Warehouse:
     """A folder of tables, each a directory of parquet files.
 
@@ -102,14 +119,102 @@ class Warehouse:
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Read every committed row of ``name`` with its declared schema."""
-        schema = schema or self.schemas[name]
-        rows = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(self.path(name))
-        return self._without_deleted(name, rows)
+        return self._read(name, self.spark.read.schema(schema or self.schemas[name]))
 
     def read_physical(self, name: str) -> DataFrame:
         """Read ``name`` with the union of the column sets of its files."""
+        return self._read(name, self.spark.read.option("mergeSchema", "true"))
+
+    def _read(self, name: str, reader: DataFrameReader) -> DataFrame:
+        reader = reader.option("recursiveFileLookup", "true")
+        deleted = self._deleted(name)
+        if not deleted:
+            return reader.parquet(self.path(name))
+        rows = [part.filter(~gone) for part, gone in self._parts_left(name, reader, list(self._parts(name)), deleted)]
+        if not rows:
+            return reader.parquet(self.path(name)).limit(0)
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+
+    def _parts(self, name: str) -> dict[str, bool]:
+        """Names of the appends that ``name`` consists of, and whether each is complete (or still being written)."""
+        fs, root = _hadoop_fs(self.spark, self.path(name))
+        found = {}
+        for status in fs.listStatus(root):
+            part = status.getPath()
+            if part.getName()[0] not in "_.":
+                done = _hadoop_fs(self.spark, f"{part.toString()}/_SUCCESS")[1]
+                found[part.getName()] = not status.isDirectory() or fs.exists(done)
+        return found
+
+    def _parts_left(
+        self, name: str, reader: DataFrameReader, parts: list[str], deleted: dict[str, Deletion | None]
+    ) -> Iterator[tuple[DataFrame, Column]]:
+        """The rows of ``parts``, and which of them are deleted; parts without a row left are not read."""
+        groups: dict[Deletion | None, list[str]] = {}
+        for part in parts:
+            emptied = part in deleted and deleted[part] is None
+            if not emptied:
+                groups.setdefault(deleted.get(part), []).append(f"{self.path(name)}/{part}")
+        for deletion, paths in groups.items():
+            yield reader.parquet(*paths), F.lit(False) if deletion is None else deletion.covers()
+
+    def delete_before(self, name: str, column: str, cutoff: datetime, check: Callable[[DataFrame], None]) -> int:
+        """Delete the rows of ``name`` whose zoneless time ``column`` is before ``cutoff``; return their number.
+
+        ``check`` gets exactly these rows first, and may raise to keep them. Only
+        complete appends are looked at, and the mark names them, so rows committed
+        meanwhile stay, whatever their time. Creating the mark is one atomic step.
+        """
+        deleted, deletion = self._deleted(name), Deletion(column, cutoff)
+        parts = [part for part, complete in self._parts(name).items() if complete]
         reader = self.spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
-        return self._without_deleted(name, reader.parquet(self.path(name)))
+        left = list(self._parts_left(name, reader, parts, deleted))
+        folder = self.path(name).rsplit("/", 1)[-1]
+        part = F.regexp_extract("_metadata.file_path", f"^.*/{re.escape(folder)}/([^/]+)", 1).alias("part")
+        marked = [rows.filter(~gone).select(part, deletion.covers().alias("gone")) for rows, gone in left]
+        if not marked:
+            return 0
+        counts = reduce(DataFrame.unionByName, marked).groupBy("part").agg(F.count_if("gone").alias("gone"), F.count("*").alias("all"))
+        hit = counts.where("gone > 0").collect()  # one row for each append
+        if not hit:
+            return 0
+        wanted = {r["part"] for r in hit}
+        rows = [rows.filter(~gone & deletion.covers()) for rows, gone in self._parts_left(name, reader, sorted(wanted), deleted)]
+        check(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows))
+        emptied = sorted(r["part"] for r in hit if r["gone"] == r["all"])
+        self._mark(name, {"column": column, "before": cutoff.isoformat(), "emptied": emptied, "thinned": sorted(wanted - set(emptied))})
+        return sum(r["gone"] for r in hit)
+
+    def _mark(self, name: str, mark: dict) -> None:
+        fs, folder = _hadoop_fs(self.spark, f"{self.root}/_deleted/{name}")
+        label = uuid.uuid4().hex
+        _, draft = _hadoop_fs(self.spark, f"{folder.toString()}/_{label}")
+        _, final = _hadoop_fs(self.spark, f"{folder.toString()}/{label}.json")
+        out = fs.create(draft)
+        out.write(bytearray(json.dumps(mark).encode()))
+        out.close()
+        if not fs.rename(draft, final):
+            raise OSError(f"cannot write {final.toString()}")
+
+    def _deleted(self, name: str) -> dict[str, Deletion | None]:
+        """By append: which of its rows are deleted, or None if all are."""
+        fs, folder = _hadoop_fs(self.spark, f"{self.root}/_deleted/{name}")
+        found: dict[str, Deletion | None] = {}
+        if not fs.exists(folder):
+            return found
+        to_text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString
+        for status in fs.listStatus(folder):
+            if not status.getPath().getName().endswith(".json"):
+                continue
+            stream = fs.open(status.getPath())
+            mark = json.loads(to_text(stream, "UTF-8"))
+            stream.close()
+            deletion = Deletion(mark["column"], datetime.fromisoformat(mark["before"]))
+            for part in mark["thinned"]:
+                known = found.get(part, deletion)
+                found[part] = known and max(known, deletion)
+            found |= dict.fromkeys(mark["emptied"])
+        return found
 
     def storage_time(self) -> int:
         """The storage's own clock in milliseconds: no file present now is newer."""
@@ -119,35 +224,6 @@ class Warehouse:
         fs.delete(probe, False)
         return now
 
-    def delete_before(self, name: str, column: str, cutoff: datetime, files_until: int) -> None:
-        """Delete the rows of ``name`` whose zoneless time ``column`` is before ``cutoff``.
-
-        Only rows in files written up to ``files_until`` (see ``storage_time``) are
-        deleted. Creating the mark is one atomic step.
-        """
-        micros = (cutoff - datetime(1970, 1, 1)) // timedelta(microseconds=1)
-        fs, mark = _hadoop_fs(self.spark, f"{self.root}/_deleted/{name}/{column}.{micros}.{files_until}")
-        if not fs.mkdirs(mark):
-            raise OSError(f"cannot write {mark.toString()}")
-
-    def _without_deleted(self, name: str, rows: DataFrame) -> DataFrame:
-        fs, marks = _hadoop_fs(self.spark, f"{self.root}/_deleted/{name}")
-        if not fs.exists(marks):
-            return rows
-        found = [status.getPath().getName().rsplit(".", 2) for status in fs.listStatus(marks)]
-        latest: dict[tuple[str, int], int] = {}
-        for column, micros, files_until in found:
-            key = (column, int(micros))
-            latest[key] = max(latest.get(key, 0), int(files_until))
-        for (column, micros), files_until in latest.items():
-            # A later cutoff for later files covers this one.
-            if any(c == column and m > micros and t >= files_until for (c, m), t in latest.items()):
-                continue
-            before = F.col(column) < ntz(datetime(1970, 1, 1) + timedelta(microseconds=micros))
-            present = F.unix_millis("_metadata.file_modification_time") <= files_until
-            rows = rows.filter(~(F.coalesce(before, F.lit(False)) & present))
-        return rows
-
     def new_part(self, name: str, label: str = "append") -> str:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{self.path(name)}/{label}-{stamp}-{uuid.uuid4().hex[:12]}"

@@ -9,6 +9,8 @@ per-micro-batch cap that ``maxOffsetsPerTrigger`` gives on Kafka.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,21 @@ def kafka_options(
     return opts
 
 
+def kafka_batch_options(options: dict[str, str], since: datetime | None, until: datetime) -> dict[str, str]:
+    """``kafka_options`` for one batch read from the first message at or after ``since`` to the first at or after ``until``."""
+    millis = lambda at: str(int(at.replace(tzinfo=timezone.utc).timestamp() * 1000))
+    ends = {"endingTimestamp": millis(until)}
+    if since is not None:
+        ends |= {"startingTimestamp": millis(since), "startingOffsetsByTimestampStrategy": "latest"}
+    return {k: v for k, v in options.items() if k != "maxOffsetsPerTrigger"} | ends
+
+
+def kafka_batch(spark: SparkSession, options: dict[str, str], since: datetime | None, until: datetime) -> DataFrame:
+    """The topic's messages between two UTC times as a batch, for ``plans.hourly_landing``."""
+    df = spark.read.format("kafka").options(**kafka_batch_options(options, since, until)).load()
+    return df.withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz"))
+
+
 def kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     """The topic from Kafka, with the envelope's timestamp made zoneless."""
     df = spark.readStream.format("kafka").options(**options).load()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 from datetime import datetime, timedelta
 
 import pytest
@@ -218,3 +220,42 @@ def test_archived_messages_are_not_landed_again(spark):
     archive = wh.read_physical("raw_product_view_archive")
     again = landing_rows(msgs, wh.read("raw_product_view", RAW_SCHEMA), ntz(datetime(2026, 4, 2)), archive=archive)
     assert again.count() == 0
+
+
+def test_rows_committed_during_the_check_stay(spark, monkeypatch):
+    wh = retention_wh(spark)
+    run = retention.RetentionRun(datetime(2026, 4, 1), 30)
+    retention.copy_to_archive(wh, run)
+    schema = "id bigint, raw_data string, transferred_at timestamp_ntz"
+    slow = wh.new_part("raw_product_view", "landing")
+    spark.createDataFrame([(30, "late", datetime(2026, 1, 5))], schema).write.parquet(slow)
+    done = os.path.join(slow.removeprefix("file:"), "_SUCCESS")
+    os.remove(done)  # made up: the append has written its files, but is not committed yet
+    assert retention.purge(wh, run) == 3
+    open(done, "w").close()
+    assert sorted(r["id"] for r in wh.read_physical("raw_product_view").collect()) == [3, 4, 5, 30]
+    with pytest.raises(retention.RetentionError, match="not archived"):
+        retention.purge(wh, run)
+
+
+def test_purged_rows_stay_deleted_in_a_copy_of_the_warehouse(spark):
+    wh = retention_wh(spark)
+    retention.run_retention(wh, retention.RetentionRun(datetime(2026, 4, 1), 30))
+    copy = scratch_path(spark, "test-copy")
+    shutil.copytree(wh.root.removeprefix("file:"), copy.removeprefix("file:"), copy_function=shutil.copyfile)
+    rows = Warehouse(spark, copy, wh.schemas).read_physical("raw_product_view")
+    assert sorted(r["id"] for r in rows.collect()) == [3, 4, 5]
+
+
+def test_wholly_purged_appends_are_not_read_again(spark):
+    wh = raw_warehouse(spark, [(1, "a", datetime(2026, 3, 20))], archive_rows=[])
+    schema = "id bigint, raw_data string, transferred_at timestamp_ntz"
+    for day in (1, 2, 3):
+        row = (10 + day, "old", datetime(2026, 1, day))
+        spark.createDataFrame([row], schema).write.parquet(wh.new_part("raw_product_view", "landing"))
+    run = retention.RetentionRun(datetime(2026, 4, 1), 30)
+    assert tuple(retention.run_retention(wh, run).first())[:2] == (3, 3)
+    assert all("/seed/" in f for f in wh.read_physical("raw_product_view").inputFiles())
+    later = retention.RetentionRun(datetime(2026, 5, 1), 30)
+    assert tuple(retention.run_retention(wh, later).first()) == (1, 1, 0, 0, 4)
+    assert wh.read_physical("raw_product_view").columns == ["id", "raw_data", "transferred_at"]

@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators import dimensions
 from starloom.operators.dimensions import taken_keys
 from starloom.operators.joins import JoinPolicy, lookup
 from starloom.plans import message_jobs as mj
 from starloom.plans import report_jobs as rj
+from starloom.plans import traffic
 
 
 def plan_text(df) -> str:
@@ -91,3 +93,20 @@ def test_large_dimension_is_not_shuffled_for_a_small_batch(spark):
     for df in (found, taken):
         text = plan_text(df)
         assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
+
+
+def test_traffic_is_dealt_out_before_it_is_copied_into_groups(spark, data_dir):
+    text = traffic.traffic_report_job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    # Plans are printed from the result down: below each copying step, toward the scan, stands a shuffle.
+    steps = [line.strip(" :+-*()0123456789").split()[0] for line in text.splitlines() if line.strip()]
+    copies = [i for i, step in enumerate(steps) if step == "Generate"]
+    assert len(copies) == 2
+    for i in copies:
+        assert "Exchange" in steps[i + 1 : i + 4]
+
+
+def test_keys_that_collide_are_told_apart_without_a_load(spark, data_dir, monkeypatch):
+    same = lambda dimension, key: F.when(dimension == "dim_date", key.cast("long")).otherwise(F.lit(5).cast("long"))
+    monkeypatch.setattr(dimensions, "new_key", same)
+    rows = mj.surrogate_keys_job(spark, f"{data_dir}/sf0.001").collect()
+    assert len({(r["dimension"], r["surrogate_key"]) for r in rows}) == len(rows) > 100
