@@ -1,10 +1,12 @@
 """Reject texts whose statistics are outliers for their language and source.
 
 Each text is described by four transformed statistics. For every language and
-source, the minimum-covariance-determinant method finds the centre and spread
-of the three quarters of texts that lie closest together, so junk does not
-shift what counts as normal. A text is rejected when its Mahalanobis distance
-from that centre is too large to be chance.
+source, the minimum-covariance-determinant method finds the three quarters of
+texts that lie closest together, so junk does not shift what counts as normal.
+From several starts, it moves to the texts nearest to the last core until the
+determinant of the core's covariance stops falling, and takes the smallest one.
+The core's spread is scaled up to that of normal data. A text is rejected when
+its Mahalanobis distance is too large to be chance.
 
 Everything is computed over all texts by distributed aggregations; only the
 4 x 4 matrix of each group is inverted in Python. Sources with fewer than
@@ -38,7 +40,11 @@ FEATURES = {
     "repeated_share": ("sqrt(n_repeat_words / greatest(n_words, 1))", 0.15),
 }
 CORE_SHARE = 0.75
-STEPS = 3
+# Covariance of four normal variables over that of their closest three quarters: 0.75 / P(chi2(6) <= q) with
+# P(chi2(4) <= q) = 0.75.
+CORE_SCALE = 1.4866
+# A determinant that falls by less than this share has settled.
+SETTLED = 0.001
 MIN_GROUP = 30
 # A chi-square variable of four degrees of freedom exceeds this once in 50,000.
 MAX_DISTANCE = 27.0
@@ -65,42 +71,64 @@ def _join_groups(rows: DataFrame, groups: DataFrame, by: list[str]) -> DataFrame
     return rows.join(groups, same, "left").drop(*[f"_{c}" for c in by])
 
 
-def _inverted(groups: DataFrame, by: list[str], size: int) -> DataFrame:
-    """Turn each group's covariance (with the least spread added) into its inverse."""
+def _inverted(groups: DataFrame, by: list[str], scale: float = 1.0) -> DataFrame:
+    """Add the inverse and the log determinant of each group's covariance, scaled and with the least spread added."""
     least = np.diag([spread**2 for _, spread in FEATURES.values()])
 
     def invert(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            matrices = [np.linalg.inv(np.reshape(m, (size, size)) + least) for m in part.pop("covariance")]
-            yield part.assign(precision=[m.ravel().tolist() for m in matrices])
+            matrices = [scale * np.reshape(m, least.shape) + least for m in part["covariance"]]
+            inverse = [np.linalg.inv(m).ravel().tolist() for m in matrices]
+            yield part.assign(precision=inverse, log_det=[float(np.linalg.slogdet(m)[1]) for m in matrices])
 
+    groups = groups.select(*by, "centre", "covariance")
     keys = ", ".join(f"`{c}` {groups.schema[c].dataType.simpleString()}" for c in by)
-    return groups.mapInPandas(invert, f"{keys}, centre array<double>, precision array<double>")
+    return groups.mapInPandas(
+        invert, f"{keys}, centre array<double>, covariance array<double>, precision array<double>, log_det double"
+    )
 
 
-def robust_groups(rows: DataFrame, by: list[str]) -> DataFrame:
-    """Centre and inverse spread of the core of each group of ``rows``."""
+def _moments(rows: DataFrame, by: list[str], *more: Column) -> DataFrame:
+    """Mean and covariance of the features of each group."""
+    x = list(FEATURES)
+    products = [F.covar_pop(c, d).alias(f"{c}*{d}") for c in x for d in x]
+    groups = rows.groupBy(*by).agg(*[F.avg(c).alias(c) for c in x], *products, *more)
+    return groups.withColumns({"centre": F.array(*x), "covariance": F.array(*[F.col(f"`{c}*{d}`") for c in x for d in x])})
+
+
+def _starts(rows: DataFrame, by: list[str]) -> DataFrame:
+    """First guesses for each group that is large enough: by quartiles, by mean and covariance, and round the median."""
     x = list(FEATURES)
-    quartiles = [F.percentile_approx(c, [0.25, 0.5, 0.75]).alias(c) for c in x]
-    start = rows.groupBy(*by).agg(F.count("*").alias("n"), *quartiles).where(F.col("n") >= MIN_GROUP)
-    spread = [F.pow((F.col(c)[2] - F.col(c)[0]) / 1.349, 2) if c == d else F.lit(0.0) for c in x for d in x]
-    groups = start.select(*by, F.array(*[F.col(c)[1] for c in x]).alias("centre"), F.array(*spread).alias("covariance"))
-    groups = materialize(_inverted(groups, by, len(x)), "quality-groups")
-    for _ in range(STEPS):
-        near = _join_groups(rows, groups, by).where("centre is not null").withColumn("distance", _distance(x))
-        limits = near.groupBy(*by).agg(F.percentile_approx("distance", CORE_SHARE).alias("limit"))
-        core = _join_groups(near, limits, by).where("distance <= limit")
-        means = [F.avg(c).alias(c) for c in x]
-        products = [F.covar_pop(c, d).alias(f"{c}*{d}") for c in x for d in x]
-        groups = core.groupBy(*by).agg(*means, *products).select(
-            *by, F.array(*x).alias("centre"), F.array(*[F.col(f"`{c}*{d}`") for c in x for d in x]).alias("covariance")
-        )
-        groups = materialize(_inverted(groups, by, len(x)), "quality-groups")
-    return groups
+    quartiles = [F.percentile_approx(c, [0.25, 0.5, 0.75]).alias(f"{c}_quartiles") for c in x]
+    whole = _moments(rows, by, F.count("*").alias("n"), *quartiles).where(F.col("n") >= MIN_GROUP)
+    median = F.array(*[F.col(f"{c}_quartiles")[1] for c in x])
+    spread = [F.pow((F.col(f"{c}_quartiles")[2] - F.col(f"{c}_quartiles")[0]) / 1.349, 2) for c in x]
+    apart = F.array(*[spread[i] if i == j else F.lit(0.0) for i in range(len(x)) for j in range(len(x))])
+    guesses = [(median, apart), (F.col("centre"), F.col("covariance")), (median, F.array(*[F.lit(0.0)] * len(x) ** 2))]
+    guesses = [F.struct(F.lit(i).alias("start"), c.alias("centre"), v.alias("covariance")) for i, (c, v) in enumerate(guesses)]
+    return whole.select(*by, F.inline(F.array(*guesses)))
+
+
+def robust_groups(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Centre and inverse spread (``precision``) of each group of ``rows``, judged by its core."""
+    each = [*by, "start"]
+    groups = materialize(_inverted(_starts(rows, by), each), "quality-groups")
+    first = falling = True  # the first guesses are no covariances of a core, so the first step compares nothing
+    while falling:
+        near = _join_groups(rows, groups, by).where("centre is not null").withColumn("distance", _distance(list(FEATURES)))
+        near = near.select(*each, *FEATURES, "distance")
+        limits = near.groupBy(*each).agg(F.percentile_approx("distance", CORE_SHARE).alias("limit"))
+        core = _join_groups(near, limits, each).where("distance <= limit")
+        closer = materialize(_inverted(_moments(core, each), each), "quality-groups")
+        before = groups.select(*each, F.col("log_det").alias("before"))
+        falls = _join_groups(closer, before, each).where(F.col("log_det") < F.col("before") - SETTLED)
+        falling, first, groups = first or not falls.isEmpty(), False, closer
+    best = groups.groupBy(*by).agg(F.min(F.struct("log_det", "start", "centre", "covariance")).alias("best"))
+    return materialize(_inverted(best.select(*by, "best.*"), by, CORE_SCALE), "quality-groups")
 
 
 def judge_texts(docs: DataFrame, id_column: str = "doc_id", by: tuple[str, ...] = ("lang", "source")) -> DataFrame:
-    """One row per text: its counts, ``base_failed``, ``distance`` and ``kept``.
+    """One row per text: its counts, ``base_failed``, ``kept`` and ``distance``.
 
     Texts that fail the base rules (NULL and empty ones among them) are not
     used to learn what is normal. Repeated rows are judged alike.
@@ -117,8 +145,8 @@ def judge_texts(docs: DataFrame, id_column: str = "doc_id", by: tuple[str, ...]
     judged = _join_groups(rows, groups, by)
     distance = F.when(~F.col("base_failed"), _distance(list(FEATURES)))
     return judged.withColumn("distance", distance).select(
-        id_column, *COUNTS, "base_failed", "distance",
-        (~F.col("base_failed") & F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True))).alias("kept"),
+        id_column, *COUNTS, "base_failed",
+        (~F.col("base_failed") & F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True))).alias("kept"), "distance",
     )
 
 
