@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.storage import materialize
+from starloom.llm.storage import materialize, unused_name
 from starloom.operators.joins import DEFAULT_POLICY, small_enough
 
 # Weights of the sources in code point order, repeated as often as needed.
@@ -149,6 +149,7 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
 
 def apply_mix(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """``docs`` with every row repeated as often as the mix takes it; rows that share an id are taken alike."""
-    copies = mix_sources(docs, id_column).groupBy(id_column).agg(F.max("copies").alias("_copies")).where("_copies > 0")
+    number = unused_name(docs, "copies")
+    copies = mix_sources(docs, id_column).groupBy(id_column).agg(F.max("copies").alias(number)).where(F.col(number) > 0)
     taken = docs.join(copies, id_column)
-    return taken.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    return taken.withColumn(number, F.explode(F.sequence(F.lit(1), number))).select(*docs.columns)
