@@ -119,22 +119,24 @@ def _near_earlier(rows: DataFrame, first: DataFrame) -> DataFrame:
     found = _join_rows(rows, wanted, "inner").select(F.split("text", "\n", -1).alias("lines"), "id", "row", "wanted")
     found = found.select("id", "row", "lines", F.inline("wanted")).select(
         "hash", F.struct("id", "row", "pos").alias("at"), F.get("lines", F.col("pos")).alias("line")
-    )
+    ).withColumn("length", F.char_length("line"))
     met = met.join(found, "hash")
     earlier = met.select(*[F.col(c).alias(f"other_{c}") for c in met.columns])
-    shorter = F.least(F.char_length("line"), F.char_length("other_line"))
+    most = max(EDITS.values())
+    # -1, for too many edits, becomes one more than any line allows; a range test would compare the lines twice.
+    edits = F.pmod(F.levenshtein("line", "other_line", most), F.lit(most + 2))
     near = (
         (F.col("key") == F.col("other_key"))
         & (F.col("other_at") < F.col("at"))
         & (F.col("own") | F.col("other_own"))
-        & F.levenshtein("line", "other_line", max(EDITS.values())).between(0, _allowed(shorter))
+        & (edits <= _allowed(F.least("length", "other_length")))
     )
     return met.join(earlier, near, "left_semi").select("hash").distinct()
 
 
 def _join_rows(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """Join on row and id, a NULL id included. Spark deals out ``rows`` once for all joins made here."""
-    found = found.withColumnsRenamed({"id": "_id", "row": "_row"})
+    """Join on row and id, a NULL id included. Spark deals out ``rows`` once for all joins made here, and never sorts their texts."""
+    found = found.withColumnsRenamed({"id": "_id", "row": "_row"}).hint("shuffle_hash")
     return rows.join(found, (rows["row"] == found["_row"]) & rows["id"].eqNullSafe(found["_id"]), how).drop("_id", "_row")
 
 
