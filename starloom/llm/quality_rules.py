@@ -72,7 +72,11 @@ def _join_groups(rows: DataFrame, groups: DataFrame, by: list[str]) -> DataFrame
 
 
 def _inverted(groups: DataFrame, by: list[str], scale: float = 1.0) -> DataFrame:
-    """Add the inverse and the log determinant of each group's covariance, scaled and with the least spread added."""
+    """Add the inverse and the log determinant of each group's covariance, scaled and with the least spread added.
+
+    The groups are written first. Read back, their few rows lie in few partitions,
+    so Python is not started for every partition of a shuffle.
+    """
     least = np.diag([spread**2 for _, spread in FEATURES.values()])
 
     def invert(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,11 +85,10 @@ def _inverted(groups: DataFrame, by: list[str], scale: float = 1.0) -> DataFrame
             inverse = [np.linalg.inv(m).ravel().tolist() for m in matrices]
             yield part.assign(precision=inverse, log_det=[float(np.linalg.slogdet(m)[1]) for m in matrices])
 
-    groups = groups.select(*by, "centre", "covariance")
+    groups = materialize(groups.select(*by, "centre", "covariance"), "quality-cores")
     keys = ", ".join(f"`{c}` {groups.schema[c].dataType.simpleString()}" for c in by)
-    return groups.mapInPandas(
-        invert, f"{keys}, centre array<double>, covariance array<double>, precision array<double>, log_det double"
-    )
+    kinds = f"{keys}, centre array<double>, covariance array<double>, precision array<double>, log_det double"
+    return materialize(groups.mapInPandas(invert, kinds), "quality-groups")
 
 
 def _moments(rows: DataFrame, by: list[str], *more: Column) -> DataFrame:
@@ -112,19 +115,19 @@ def _starts(rows: DataFrame, by: list[str]) -> DataFrame:
 def robust_groups(rows: DataFrame, by: list[str]) -> DataFrame:
     """Centre and inverse spread (``precision``) of each group of ``rows``, judged by its core."""
     each = [*by, "start"]
-    groups = materialize(_inverted(_starts(rows, by), each), "quality-groups")
+    groups = _inverted(_starts(rows, by), each)
     first = falling = True  # the first guesses are no covariances of a core, so the first step compares nothing
     while falling:
         near = _join_groups(rows, groups, by).where("centre is not null").withColumn("distance", _distance(list(FEATURES)))
         near = near.select(*each, *FEATURES, "distance")
         limits = near.groupBy(*each).agg(F.percentile_approx("distance", CORE_SHARE).alias("limit"))
         core = _join_groups(near, limits, each).where("distance <= limit")
-        closer = materialize(_inverted(_moments(core, each), each), "quality-groups")
+        closer = _inverted(_moments(core, each), each)
         before = groups.select(*each, F.col("log_det").alias("before"))
         falls = _join_groups(closer, before, each).where(F.col("log_det") < F.col("before") - SETTLED)
         falling, first, groups = first or not falls.isEmpty(), False, closer
     best = groups.groupBy(*by).agg(F.min(F.struct("log_det", "start", "centre", "covariance")).alias("best"))
-    return materialize(_inverted(best.select(*by, "best.*"), by, CORE_SCALE), "quality-groups")
+    return _inverted(best.select(*by, "best.*"), by, CORE_SCALE)
 
 
 def judge_texts(docs: DataFrame, id_column: str = "doc_id", by: tuple[str, ...] = ("lang", "source")) -> DataFrame:
