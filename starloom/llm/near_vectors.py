@@ -26,7 +26,8 @@ from starloom.llm.small_world import SmallWorld
 from starloom.llm.storage import materialize
 
 MIN_SHARDS = 8
-SHARD_VECTORS = 200_000
+# Components of all vectors in a shard: 100 MB in double precision, however long the vectors are.
+SHARD_VALUES = 12_800_000
 START_BEAM = 16
 AUDITED = 256
 MIN_RECALL = 0.98
@@ -145,7 +146,8 @@ def link_vectors(rows: DataFrame, id_column: str = "vec_id", vector: str = "embe
     values = F.col(vector).cast("array<double>")
     usable = F.forall(values, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists(values, lambda x: x != 0)
     vectors = rows.where(usable).select(F.col(id_column).alias("id"), values.alias("vector"), F.size(vector).alias("size"))
-    shards = max(MIN_SHARDS, -(-rows.count() // SHARD_VECTORS))
+    values = vectors.agg(F.sum("size")).first()[0] or 0
+    shards = max(MIN_SHARDS, -(-values // SHARD_VALUES))
     indexed = vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).withColumn("asks", F.lit(0))
     asking = vectors.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).withColumn("asks", F.lit(1))
     order = ["size", "shard", "asks"]
