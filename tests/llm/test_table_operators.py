@@ -109,7 +109,9 @@ def test_rules_without_a_path_or_with_a_cut_segment(spark):
     assert [r["verdict"] for r in found] == ["block", "block", "allow", "block", "allow"]
 
 
-def test_vector_links_equal_brute_force(spark, small_batches):
+@pytest.mark.parametrize("shard_values", [near_vectors.SHARD_VALUES, 500])
+def test_vector_links_equal_brute_force(spark, small_batches, monkeypatch, shard_values):
+    monkeypatch.setattr(near_vectors, "SHARD_VALUES", shard_values)
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(40, 16))
     near = centres[rng.integers(0, 40, 300)] + rng.normal(size=(300, 16)) * 0.15
