@@ -88,3 +88,16 @@ def test_replays_land_and_count_once(spark):
     assert sorted(r["offset"] for r in landed) == list(range(9))
     assert {r["raw_data"].encode() for r in landed} == set(values()[:9])
     assert sorted(r["messages"] for r in wh.read(star_stream.BATCH_SIZES).collect()) == [3, 4, 4]
+
+
+def test_batch_sizes_are_logged_without_reading_the_log(spark, monkeypatch):
+    topic = segments(spark, values(), 4)
+    wh = new_warehouse(spark)
+
+    def read(*_):
+        raise AssertionError("every batch would read the records of all others")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(wh, "read", read)
+        star_stream.start_batch_size_log(segment_stream(spark, topic), wh, scratch_path(spark, "test-cp")).awaitTermination()
+    assert sorted(r["messages"] for r in wh.read(star_stream.BATCH_SIZES).collect()) == [3, 4, 4]
