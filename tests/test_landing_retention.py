@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators import retention
 from starloom.operators.landing import landing_rows
-from starloom.plans.raw_landing import land_messages, not_seen
+from starloom.plans import raw_landing
+from starloom.plans.raw_landing import land_messages, land_runs, not_seen
 from starloom.schemas import RAW_SCHEMA
 from starloom.session import ntz, scratch_path
 from starloom.sources.tables import Warehouse
@@ -112,6 +113,25 @@ def test_landing_runs_start_where_the_last_one_ended(spark, monkeypatch):
     assert first.filter(not_seen(wh)).count() == 0
 
 
+def test_runs_done_in_one_pass_equal_single_runs(spark, monkeypatch):
+    monkeypatch.setattr(raw_landing, "BLOCK", 3)
+    values = [f'{{"n":{i}}}' for i in range(10)] + ["{bad", "[1]"]
+    msgs = messages_df(spark, values).unionByName(messages_df(spark, values, partition=1, first_offset=50))
+    start, hour = datetime(2026, 3, 1), timedelta(hours=1)
+    landed = lambda wh: sorted(
+        (r["partition"], r["offset"], r["raw_data"], r["transferred_at"]) for r in wh.read("raw_product_view", RAW_SCHEMA).collect()
+    )
+    single, together = raw_warehouse(spark), raw_warehouse(spark)
+    for wh in (single, together):
+        assert land_messages(wh, msgs, start, 4).count() == 4
+    at = start
+    while land_messages(single, msgs, at := at + hour, 5).count() == 5:
+        pass
+    assert land_runs(together, msgs, start + hour, hour, 5).count() == 18
+    assert landed(together) == landed(single) and len(landed(single)) == 22
+    assert land_runs(together, msgs, at + hour, hour, 5).count() == 0
+
+
 def retention_wh(spark):
     cutoff = datetime(2026, 3, 2)
     raw = [
