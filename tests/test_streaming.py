@@ -101,3 +101,20 @@ def test_batch_sizes_are_logged_without_reading_the_log(spark, monkeypatch):
         patch.setattr(wh, "read", read)
         star_stream.start_batch_size_log(segment_stream(spark, topic), wh, scratch_path(spark, "test-cp")).awaitTermination()
     assert sorted(r["messages"] for r in wh.read(star_stream.BATCH_SIZES).collect()) == [3, 4, 4]
+
+
+def test_landing_opens_as_many_files_for_the_last_batch_as_for_the_first(spark, monkeypatch):
+    topic = segments(spark, values(), 2)
+    wh = new_warehouse(spark)
+    wh.schemas["raw_product_view"] = RAW_SCHEMA
+    wh.append("raw_product_view", spark.createDataFrame([], RAW_SCHEMA))
+    searched = []
+
+    def landing_rows(batch, raw, *args, _rows=star_stream.landing_rows, **options):
+        searched.append(len(raw.inputFiles()))
+        return _rows(batch, raw, *args, **options)
+
+    monkeypatch.setattr(star_stream, "landing_rows", landing_rows)
+    star_stream.start_raw_landing(segment_stream(spark, topic), wh, scratch_path(spark, "test-cp")).awaitTermination()
+    assert len(searched) >= 6 and len(set(searched)) == 1
+    assert sorted(r["offset"] for r in wh.read("raw_product_view").collect()) == list(range(9))
