@@ -26,6 +26,7 @@ from starloom.operators.joins import DEFAULT_POLICY, JoinPolicy, anti_join, smal
 from starloom.sources.tables import Warehouse
 
 SEP = keys.KEY_SEPARATOR
+FEW_ROWS = 100_000  # new dimension rows that one task may write
 
 
 @dataclass(frozen=True)
@@ -135,10 +136,11 @@ def new_rows_all(
     policy: JoinPolicy = DEFAULT_POLICY,
     existing_bytes: int | None = None,
     order: Sequence[str] = ("partition", "offset"),
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """(dimension, natural_key, domain, key) for natural keys no dimension stores yet."""
     seen = observations(events, list(existing), order)
-    stored = stored_keys(existing)
+    stored = stored_keys(existing) if stored is None else stored
     unseen = anti_join(seen, stored, ["dimension", "natural_key"], policy, existing_bytes=existing_bytes)
     return unseen.withColumn("key", new_key(F.col("dimension"), F.col("natural_key")))
 
@@ -237,28 +239,27 @@ def append_new_rows(
     policy: JoinPolicy = DEFAULT_POLICY,
     count_before: bool = False,
     order: Sequence[str] = ("partition", "offset"),
+    stored: DataFrame | None = None,
 ) -> tuple[dict[str, DataFrame], dict[str, int | None], dict[str, int]]:
     """Append unseen natural keys of ``events`` to each dimension in ``names``.
 
     One job finds and checks the new rows of every dimension; a new row whose
     key is taken gets another one, stored keys never change. Then only
     dimensions with new rows are written, one append each. Returns (appended
-    rows, rows before or None, rows added) per dimension.
+    rows, rows before or None, rows added) per dimension. ``stored`` holds the
+    ``stored_keys`` of these dimensions, if the caller has persisted them.
     """
     names = list(names or SPECS)
     existing = {n: wh.read(n) for n in names}
     size = sum(wh.bytes(n) for n in names)
     before = {n: (existing[n].count() if count_before else None) for n in names}
-    new_all = new_rows_all(events, existing, policy, size, order)
-    new_all, gained, held = with_free_keys(new_all, stored_keys(existing), policy, size)
+    stored = stored_keys(existing) if stored is None else stored
+    new_all = new_rows_all(events, existing, policy, size, order, stored)
+    new_all, gained, held = with_free_keys(new_all, stored, policy, size)
     try:
         added = {n: 0 for n in names} | gained
-        appended = {}
-        for n in names:
-            if added[n]:
-                appended[n] = wh.append(n, rows_for(n, new_all), label="dim")
-            else:
-                appended[n] = wh.spark.createDataFrame([], wh.schema(n))
+        appended = wh.append_each({n: rows_for(n, new_all) for n in names if added[n]}, "dim", sum(added.values()) <= FEW_ROWS)
+        appended |= {n: wh.spark.createDataFrame([], wh.schema(n)) for n in names if not added[n]}
         return appended, before, added
     finally:
         for rows in held:

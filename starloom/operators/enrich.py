@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import timeparts, urls, useragent
@@ -20,23 +22,27 @@ ENRICHED_COLUMNS = [
 ]
 
 
+@cache
+def _labels() -> dict[str, Column]:
+    """Built once, since hundreds of calls to the JVM take longer than a micro-batch's job."""
+    ua = F.col("user_agent")
+    return {
+        "browser": useragent.browser(ua),
+        "os": useragent.os_family(ua),
+        "device_type": useragent.device_type(ua),
+        "domain": urls.url_domain(F.col("current_url")),
+        "referrer_domain": urls.url_domain(F.col("referrer_url")),
+        "event_ts": timeparts.event_timestamp(F.col("local_time")),
+    }
+
+
 def enrich_events(events: DataFrame) -> DataFrame:
     """Add device labels, page and referrer domains, country and event time.
 
     ``events`` needs ``user_agent``, ``current_url``, ``referrer_url`` and
     ``local_time``; every input column is kept.
     """
-    ua = F.col("user_agent")
-    first = events.withColumns(
-        {
-            "browser": useragent.browser(ua),
-            "os": useragent.os_family(ua),
-            "device_type": useragent.device_type(ua),
-            "domain": urls.url_domain(F.col("current_url")),
-            "referrer_domain": urls.url_domain(F.col("referrer_url")),
-            "event_ts": timeparts.event_timestamp(F.col("local_time")),
-        }
-    )
+    first = events.withColumns(_labels())
     return first.withColumns(
         {
             "country_code": urls.domain_country(F.col("domain")),

@@ -3,11 +3,12 @@
 The same function serves a batch DataFrame and each micro-batch of the
 streaming load (``foreachBatch``). Order within a batch:
 
-1. parse and classify every message once, and persist that;
+1. parse, classify and enrich every message once, and write the narrow rows
+   that the rest needs to a scratch folder, removed at the end: every later
+   step is planned from these files, not from the messages;
 2. quarantine rejected messages not quarantined before (by position);
-3. enrich valid events once and persist the narrow projection the rest needs;
-4. append unseen natural keys to the six dimensions;
-5. keep the first message per view id, drop ids already stored, look up the
+3. append unseen natural keys to the six dimensions;
+4. keep the first message per view id, drop ids already stored, look up the
    five foreign keys in the dimensions as they now stand, append the facts.
 
 Every write is insert-if-absent, so re-running a batch after a failure at any
@@ -24,6 +25,7 @@ from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.operators import dimensions, facts, quarantine
 from starloom.operators.enrich import enrich_events
@@ -32,9 +34,12 @@ from starloom.operators.lookups import fact_columns, with_all_keys, with_all_key
 from starloom.operators.parse import bad_messages, parse_messages, valid_events
 from starloom.schemas import DIMENSIONS
 from starloom.session import ntz
-from starloom.sources.tables import Warehouse
+from starloom.sources.tables import Warehouse, written_once
 from starloom.sources.topic import spread
 
+# Up to this size one task works through a batch, so that no step shuffles it: for
+# a micro-batch, starting another stage takes longer than the stage's work.
+SMALL_BATCH_BYTES = 8 * 1024 * 1024
 POSITION = ("partition", "offset")
 LOAD_COLUMNS = [*POSITION, *facts.EVENT_COLUMNS, "domain"]
 
@@ -50,6 +55,13 @@ class LoadResult:
     rows_added: dict[str, int] = field(default_factory=dict)
 
 
+def prepared(messages: DataFrame, on_mismatch: str = "quarantine") -> DataFrame:
+    """Messages parsed, classified and enriched; only rejected ones keep their payload."""
+    rows = enrich_events(parse_messages(messages, on_mismatch=on_mismatch))
+    payload = F.when(F.col("error_class").isNotNull(), F.col("payload")).alias("payload")
+    return rows.select("topic", *LOAD_COLUMNS, payload, "error_class")
+
+
 def load_dimensions(
     wh: Warehouse, enriched: DataFrame, policy: JoinPolicy = DEFAULT_POLICY, count_before: bool = False
 ) -> tuple[dict[str, DataFrame], dict[str, int | None], dict[str, int]]:
@@ -71,32 +83,52 @@ def load_events(
     columns ``order`` counts. Returns the facts added, and what
     ``load_dimensions`` returns.
     """
-    columns = [*order, *facts.EVENT_COLUMNS, "domain"]
-    enriched = enrich_events(events).select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
-    firsts = None
+    enriched = enrich_events(events).select(*order, *facts.EVENT_COLUMNS, "domain").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        loaded = dimensions.append_new_rows(wh, enriched, DIMENSIONS, policy, order=order)
+        return load_enriched(wh, enriched, ingested_at, label, policy, order)
+    finally:
+        enriched.unpersist()
+
 
-        firsts = facts.first_per_id(enriched, order).persist(StorageLevel.MEMORY_AND_DISK)
+def load_enriched(
+    wh: Warehouse,
+    enriched: DataFrame,
+    ingested_at: datetime,
+    label: str,
+    policy: JoinPolicy = DEFAULT_POLICY,
+    order: Sequence[str] = POSITION,
+    small: bool = False,
+) -> tuple[DataFrame, tuple[dict[str, DataFrame], dict[str, int | None], dict[str, int]]]:
+    """``load_events`` for events that are enriched and stored already; ``small`` if one task can take them."""
+    limit = policy.max_broadcast_bytes
+    stored = None
+    if sum(wh.bytes(n) for n in DIMENSIONS) <= limit:
+        stored = dimensions.stored_keys({n: wh.read(n) for n in DIMENSIONS}).persist(StorageLevel.MEMORY_AND_DISK)
+    loaded = dimensions.append_new_rows(wh, enriched, DIMENSIONS, policy, order=order, stored=stored)
+    firsts = facts.first_per_id(enriched, order)
+    if not small:
+        firsts = firsts.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
         history_bytes = wh.bytes("fact_product_view")
         # prune history to the batch's id ranges only when it is too big to ship
-        ranges = None if history_bytes <= policy.max_broadcast_bytes else facts.id_ranges(firsts)
+        ranges = None if history_bytes <= limit else facts.id_ranges(firsts)
         fresh = facts.unseen_views(
             firsts, wh.read("fact_product_view"), policy, existing_bytes=history_bytes, id_ranges=ranges
         )
-        dim_tables = {n: wh.read(n) for n in DIMENSIONS}
         dim_bytes = {n: wh.bytes(n) for n in DIMENSIONS}
-        if sum(dim_bytes.values()) <= policy.max_broadcast_bytes:
-            keyed = with_all_keys_from(fresh, dimensions.stored_keys(dim_tables))
+        if stored is not None and sum(dim_bytes.values()) <= limit:
+            new = {n: rows for n, rows in loaded[0].items() if loaded[2][n]}
+            keyed = with_all_keys_from(fresh, stored.unionByName(dimensions.stored_keys(new)) if new else stored)
         else:
-            keyed = with_all_keys(fresh, dim_tables, policy, dim_bytes=dim_bytes)
+            keyed = with_all_keys(fresh, {n: wh.read(n) for n in DIMENSIONS}, policy, dim_bytes=dim_bytes)
         # sorted by id within each file, so later batches can skip row groups
-        added = wh.append("fact_product_view", fact_columns(keyed, ntz(ingested_at)), label=label, sort_by="view_id")
+        rows = fact_columns(keyed, ntz(ingested_at))
+        added = wh.append("fact_product_view", rows, label=label, sort_by="view_id", few=small)
         return added, loaded
     finally:
-        for df in (firsts, enriched):
-            if df is not None:
-                df.unpersist()
+        firsts.unpersist()
+        if stored is not None:
+            stored.unpersist()
 
 
 def load_batch(
@@ -112,8 +144,9 @@ def load_batch(
     ``on_mismatch="keep"`` loads objects with a wrongly typed field (that
     field NULL) instead of quarantining them.
     """
-    parsed = parse_messages(spread(messages), on_mismatch=on_mismatch).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with written_once(prepared(spread(messages), on_mismatch), "star-batch") as (parsed, size):
+        small = size <= SMALL_BATCH_BYTES
+        parsed = parsed.coalesce(1) if small else parsed
         quarantine_bytes = wh.bytes("bad_product_view_records")
         # read only the batch's positions of the quarantine once it is too big to ship
         ranges = None
@@ -128,11 +161,9 @@ def load_batch(
             stored_bytes=quarantine_bytes,
             offset_ranges=ranges,
         )
-        quarantined = wh.append("bad_product_view_records", q_rows, label=f"batch-{batch_id}")
-        added, loaded = load_events(wh, valid_events(parsed), ingested_at, f"batch-{batch_id}", policy)
+        quarantined = wh.append("bad_product_view_records", q_rows, label=f"batch-{batch_id}", few=small)
+        added, loaded = load_enriched(wh, valid_events(parsed), ingested_at, f"batch-{batch_id}", policy, small=small)
         return LoadResult(batch_id, ingested_at, quarantined, added, *loaded)
-    finally:
-        parsed.unpersist()
 
 
 def table_counts(wh: Warehouse, names: list[str]) -> dict[str, int]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from datetime import datetime
 
 import pytest
@@ -9,10 +10,12 @@ from sample_messages import event, messages_df, payload
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import hash_key
+from starloom.plans import star_load
 from starloom.plans.star_load import load_batch
 from starloom.plans.star_schema import create_star_schema
 from starloom.schemas import DIMENSIONS, STAR_SCHEMAS
 from starloom.session import scratch_path
+from starloom.sources import tables
 from starloom.sources.tables import Warehouse
 
 T0 = datetime(2026, 3, 1, 12, 0)
@@ -183,3 +186,29 @@ def test_large_quarantine_reads_only_the_batch_ranges(spark):
     assert again.quarantined.count() == 0 and again.facts.count() == 0
     more = load_batch(wh, messages_df(spark, ["{x"], first_offset=50), 2, T1, policy=tiny)
     assert [r["offset"] for r in more.quarantined.collect()] == [50]
+
+
+def test_dimensions_are_written_at_the_same_time(spark, monkeypatch):
+    wh = new_warehouse(spark)
+    all_there = threading.Barrier(len(DIMENSIONS), timeout=60)  # breaks if one append waits for another
+
+    def append(name, *args, _append=wh.append, **options):
+        if name in DIMENSIONS:
+            all_there.wait()
+        return _append(name, *args, **options)
+
+    monkeypatch.setattr(wh, "append", append)
+    result = load_batch(wh, messages_df(spark, sample_values()), 0, T0)
+    assert set(result.rows_added) == set(DIMENSIONS) and all(result.rows_added.values())
+
+
+def test_batches_of_any_size_load_alike_and_leave_no_scratch_files(spark, monkeypatch):
+    scratch, loads = [], []
+    monkeypatch.setattr(tables, "scratch_path", lambda *a: scratch.append(scratch_path(*a)) or scratch[-1])
+    for most in (star_load.SMALL_BATCH_BYTES, 0):
+        monkeypatch.setattr(star_load, "SMALL_BATCH_BYTES", most)
+        wh = new_warehouse(spark)
+        load_batch(wh, messages_df(spark, sample_values()), 0, T0)
+        loads.append(snapshot(wh))
+    assert loads[0] == loads[1]
+    assert len(scratch) == 2 and not any(tables.stored_bytes(spark, path) for path in scratch)
