@@ -10,6 +10,8 @@ from sample_messages import event, messages_df, payload
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import hash_key
+from starloom.operators.dimensions import stored_keys
+from starloom.operators.lookups import with_all_keys_from
 from starloom.plans import star_load
 from starloom.plans.star_load import load_batch
 from starloom.plans.star_schema import create_star_schema
@@ -212,3 +214,31 @@ def test_batches_of_any_size_load_alike_and_leave_no_scratch_files(spark, monkey
         loads.append(snapshot(wh))
     assert loads[0] == loads[1]
     assert len(scratch) == 2 and not any(tables.stored_bytes(spark, path) for path in scratch)
+
+
+def test_lookups_read_the_keys_held_in_memory_not_their_files(spark, loaded):
+    wh, _ = loaded
+    stored = stored_keys({n: wh.read(n) for n in DIMENSIONS}).persist()
+    new = spark.createDataFrame([("dim_store", "new", 5)], stored.schema).persist()
+    columns = ["product_id", "store_id", "ip", "browser", "os", "device_type", "referrer_domain"]
+    events = spark.createDataFrame([("2", "new", None, "a", "b", "c", "d")], ", ".join(f"{c} string" for c in columns))
+    found = with_all_keys_from(events, stored, new)
+    leaves = found._jdf.queryExecution().optimizedPlan().collectLeaves()
+    kinds = [leaves.apply(i).nodeName() for i in range(leaves.size())]
+    row = found.first()
+    stored.unpersist()
+    new.unpersist()
+    assert "InMemoryRelation" in kinds and not [k for k in kinds if k.startswith("LogicalRelation") or "parquet" in k]
+    assert row["store_key"] == 5 and row["product_key"] == spark.range(1).select(hash_key("dim_product", F.lit("2"))).first()[0]
+    assert row["location_key"] is None and row["device_key"] is None
+
+
+def test_nothing_else_is_written_when_the_quarantine_fails(spark, monkeypatch):
+    def fails(*args, **options):
+        raise ValueError("no quarantine")
+
+    monkeypatch.setattr(star_load.quarantine, "new_quarantine_rows", fails)
+    wh = new_warehouse(spark)
+    with pytest.raises(ValueError, match="no quarantine"):
+        load_batch(wh, messages_df(spark, sample_values()), 0, T0)
+    assert not any(snapshot(wh).values())
