@@ -242,3 +242,18 @@ def test_nothing_else_is_written_when_the_quarantine_fails(spark, monkeypatch):
     with pytest.raises(ValueError, match="no quarantine"):
         load_batch(wh, messages_df(spark, sample_values()), 0, T0)
     assert not any(snapshot(wh).values())
+
+
+def test_stored_keys_are_shipped_in_one_task_however_many_appends_hold_them(spark, monkeypatch):
+    wh, partitions = new_warehouse(spark), []
+
+    def keyed(views, stored, new, _keyed=star_load.with_all_keys_from):
+        partitions.append(stored.rdd.getNumPartitions())
+        return _keyed(views, stored, new)
+
+    monkeypatch.setattr(star_load, "with_all_keys_from", keyed)
+    for n in range(2):
+        values = [payload(event(id=f"v{n}", product_id=str(n), ip=f"10.0.0.{n}"))]
+        load_batch(wh, messages_df(spark, values, first_offset=n), n, datetime(2026, 3, 1 + n))
+    assert partitions == [1, 1]
+    assert {r["view_id"] for r in wh.read("fact_product_view").collect()} == {"v0", "v1"}
